@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,28 @@ OUTER_NON_ALNUM = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 # Everything that is not a letter, a combining mark, a decimal digit or white space.
 NOT_WORD_OR_SPACE = r"(?U)[^\p{L}\p{M}\p{Nd}\s]"
 
-# Emoji code points: the Extended_Pictographic property, skin-tone modifiers,
-# variation selector 16, the zero-width joiner and the combining keycap.
-EMOJI = r"[\p{IsExtended_Pictographic}\x{1F3FB}-\x{1F3FF}\x{FE0F}\x{200D}\x{20E3}]"
+# Code points that travel with emoji: skin-tone modifiers, variation selector 16,
+# the zero-width joiner and the combining keycap.
+EMOJI_COMPANIONS = [(0x1F3FB, 0x1F3FF), (0xFE0F, 0xFE0F), (0x200D, 0x200D), (0x20E3, 0x20E3)]
+
+
+@functools.lru_cache(maxsize=1)
+def emoji_pattern() -> str:
+    """A Java character class of the Unicode Extended_Pictographic code points and
+    their companions. The JVM regex engine of Java 17 lacks that property, so the
+    class is derived once from the Unicode database of the ``regex`` package."""
+    import regex
+
+    prop = regex.compile(r"\p{Extended_Pictographic}")
+    ranges: list[tuple[int, int]] = []
+    for cp in range(0x110000):
+        if prop.match(chr(cp)):
+            if ranges and ranges[-1][1] == cp - 1:
+                ranges[-1] = (ranges[-1][0], cp)
+            else:
+                ranges.append((cp, cp))
+    parts = [f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges + EMOJI_COMPANIONS]
+    return "[" + "".join(parts) + "]"
 
 
 def strip_unicode(col: Column) -> Column:
@@ -48,7 +69,7 @@ def clean_special_chars(col: Column) -> Column:
 
 def remove_emoji(col: Column) -> Column:
     """Remove emoji code points and their joiners and modifiers."""
-    return F.regexp_replace(col, EMOJI, "")
+    return F.regexp_replace(col, emoji_pattern(), "")
 
 
 def whole_word(word: str) -> str:
