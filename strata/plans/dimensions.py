@@ -87,6 +87,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def scd_special(dim: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Add special members that are not there yet."""
+    return scd.add_special_members(dim, members, key)
+
+
 # ---------------------------------------------------------------- employees
 
 

@@ -113,3 +113,25 @@ def employee_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in EMPLOYEE_TRACKED])
     changed = F.filter(flags, lambda x: x.isNotNull())
     return prev.select("snapshot_at", "employee_id", changed.alias("changed")).where(F.size("changed") > 0)
+
+
+# Columns landed as text for the product extracts, in file order.
+PRODUCT_TEXT_COLUMNS = ["product_id", "snapshot_at", "name", "color", "list_price", "subcategory_id", "model_id"]
+
+
+def product_extract_roundtrip(spark: SparkSession, data_dir: str, workdir: str) -> DataFrame:
+    """Land the product extracts as delimited text under ``workdir`` and read them
+    back by position; malformed lines go to ``workdir``/quarantine."""
+    from strata.sources.delimited import land_and_read
+
+    extracts = read_table(spark, data_dir, "product_snapshots").select(*PRODUCT_TEXT_COLUMNS)
+    return land_and_read(spark, extracts, f"{workdir}/text", f"{workdir}/quarantine")
+
+
+def product_extract_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text round trip in a fresh folder next to the session's checkpoints."""
+    import uuid
+
+    from strata.session import scratch_path
+
+    return product_extract_roundtrip(spark, data_dir, scratch_path(spark, f"product-text-{uuid.uuid4().hex}"))

@@ -1,0 +1,73 @@
+"""Warehouse tables: a namespace in the session catalog, tables written under a
+root folder per load run, and a load log that records finished steps.
+
+A step writes its table with overwrite (clearing any partial output of an
+interrupted attempt) and only then appends its row to the log, so a step is
+finished exactly when the log says so and a restarted run skips it.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("step", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("finished_at", T.TimestampNTZType()),
+])
+
+
+class LoadLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/_load_log"
+        spark.createDataFrame([], LOG).write.mode("append").parquet(self.path)
+
+    def finished(self, run_id: str) -> dict[str, str]:
+        """Finished steps of a run and their table paths (a handful of rows)."""
+        rows = self.spark.read.schema(LOG).parquet(self.path).where(F.col("run_id") == run_id).select("step", "path").collect()
+        return {r.step: r.path for r in rows}
+
+    def record(self, run_id: str, step: str, path: str, rows: int) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(run_id, step, path, rows, now)], LOG).write.mode("append").parquet(self.path)
+
+
+def ensure_database(spark: SparkSession, database: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+
+def write_files(df: DataFrame, path: str, fmt: str = "orc", bucket_by: str | None = None, buckets: int = 2,
+                table: str | None = None) -> None:
+    """Write ``df`` to ``path``; with ``bucket_by``, hashed into ``buckets`` files
+    per task by that column and registered as ``table``."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if bucket_by is None:
+        writer.save(path)
+        return
+    writer.option("path", path).bucketBy(buckets, bucket_by).sortBy(bucket_by).saveAsTable(table)
+
+
+def register(spark: SparkSession, table: str, path: str, fmt: str = "orc", bucket_by: str | None = None,
+             buckets: int = 2) -> None:
+    """Point a catalog table at files written by ``write_files``."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    clustered = f" CLUSTERED BY ({bucket_by}) SORTED BY ({bucket_by}) INTO {buckets} BUCKETS" if bucket_by else ""
+    schema = spark.read.format(fmt).load(path).schema
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING {fmt}{clustered} LOCATION '{path}'")
+
+
+def inventory(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """Row counts of the given tables, one aggregate per table."""
+    parts = [spark.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t.split(".")[-1]).alias("table_name"), "row_count") for t in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
