@@ -78,14 +78,17 @@ def monthly_units(star: DataFrame, level: str = "category") -> DataFrame:
     lo = d.agg(F.min("__m")).scalar()
     hi = d.agg(F.max("__m")).scalar()
     members = d.select(level).distinct()
-    grid = members.select(level, F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("__m"))
+    grid = members.select(level, F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("__m")).alias("g")
+    t = totals.alias("t")
+    # NULL is a member of its own, so members match null-safely.
+    on = F.col(f"g.{level}").eqNullSafe(F.col(f"t.{level}")) & (F.col("g.__m") == F.col("t.__m"))
     return (
-        grid.join(totals, [level, "__m"], "left")
+        grid.join(t, on, "left")
         .select(
-            level,
-            F.col("__m").alias("month_start"),
-            F.month("__m").alias("month"),
-            F.months_between("__m", lo).cast("int").alias("x"),
+            F.col(f"g.{level}").alias(level),
+            F.col("g.__m").alias("month_start"),
+            F.month("g.__m").alias("month"),
+            F.months_between("g.__m", lo).cast("int").alias("x"),
             F.coalesce(F.col("units"), F.lit(0)).alias("units"),
         )
     )
@@ -93,10 +96,11 @@ def monthly_units(star: DataFrame, level: str = "category") -> DataFrame:
 
 def sales_seasonality_of(star: DataFrame, level: str = "category") -> DataFrame:
     m = monthly_units(star, level)
-    overall = m.groupBy(level).agg(F.avg("units").alias("__all"))
-    by_month = m.groupBy(level, "month").agg(F.avg("units").alias("__m"))
-    return by_month.join(overall, level).select(
-        level,
+    overall = m.groupBy(level).agg(F.avg("units").alias("__all")).alias("o")
+    by_month = m.groupBy(level, "month").agg(F.avg("units").alias("__m")).alias("b")
+    on = F.col(f"b.{level}").eqNullSafe(F.col(f"o.{level}"))
+    return by_month.join(overall, on).select(
+        F.col(f"b.{level}").alias(level),
         F.col("month").cast("int").alias("month"),
         F.when(F.col("__all") != 0, F.col("__m") / F.col("__all")).alias("index"),
     )
