@@ -136,7 +136,9 @@ def polarity(df: DataFrame, id_col: str, tokens_col: str, lexicon: DataFrame, te
     def step(acc: Column, pair: Column) -> Column:
         p = pair["v"]["p"]
         f = acc["prev"]
-        score = F.when(f.isNotNull(), F.least(one, F.greatest(-one, (p * f).cast(dec)))).otherwise(p).cast(dec)
+        # least/greatest skip NULLs, so the clamp only runs for a scoring token.
+        clamped = F.least(one, F.greatest(-one, (p * f).cast(dec)))
+        score = F.when(p.isNull(), F.lit(None)).when(f.isNotNull(), clamped).otherwise(p).cast(dec)
         return F.struct(
             F.when(score.isNotNull(), (acc["sum"] + score).cast(dec)).otherwise(acc["sum"]).alias("sum"),
             (acc["n"] + F.when(score.isNotNull(), 1).otherwise(0)).alias("n"),
