@@ -134,8 +134,8 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     """Equal-width histogram over [min, max]; the last bin includes max; empty bins
     are kept; a constant column gives one bin."""
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    lo = values.agg(F.min("v")).scalar()
-    hi = values.agg(F.max("v")).scalar()
+    bounds = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     w = (hi - lo) / F.lit(bins)
 
     def lower(b: Column) -> Column:

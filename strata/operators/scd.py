@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import global_row_number
@@ -191,3 +191,54 @@ def add_special_members(dim: DataFrame, members: DataFrame, key: str) -> DataFra
     them up."""
     missing = members.join(dim.select(key), key, "left_anti")
     return dim.unionByName(missing.select(*dim.columns))
+
+
+# ---------------------------------------------------------------- history replay
+
+
+def _history(staged: DataFrame, extract_col: str, key: str, tracked: Sequence[str], null_safe: bool) -> DataFrame:
+    """Staged rows with a flag telling whether a key's tracked values differ from
+    its previous staged extract. The window holds one key's extracts only."""
+    w = Window.partitionBy(key).orderBy(extract_col)
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | differs(F.col(c), F.lag(c).over(w), null_safe)
+    first = F.row_number().over(w) == 1
+    return staged.select(key, extract_col, *tracked, first.alias("__first"), (~first & changed).alias("__changed"))
+
+
+def scd1_replay(staged: DataFrame, extract_col: str, key: str, tracked: Sequence[str], sk: str,
+                loaded_col: str = "loaded_at", updated_col: str = "updated_at", null_safe: bool = True) -> DataFrame:
+    """The type 1 dimension that loading every extract in time order produces,
+    computed in one pass over the staged history: latest values, first load
+    time, time of the last change, and surrogate keys numbered by (first load,
+    key), which is the order in which loads insert keys."""
+    hist = _history(staged, extract_col, key, tracked, null_safe)
+    per = hist.groupBy(key).agg(
+        F.min(extract_col).alias(loaded_col),
+        F.max(F.when(F.col("__changed"), F.col(extract_col))).alias(updated_col),
+        F.max(F.struct(F.col(extract_col), *[F.col(c) for c in tracked])).alias("__last"),
+    ).select(key, *[F.col(f"__last.{c}").alias(c) for c in tracked], loaded_col, updated_col)
+    return global_row_number(per, [F.col(loaded_col).asc(), F.col(key).asc()], sk)
+
+
+def scd2_replay(staged: DataFrame, extract_col: str, key: str, tracked: Sequence[str], sk: str,
+                null_safe: bool = True) -> DataFrame:
+    """The versioned dimension that loading every extract in time order produces,
+    in one pass: a version starts at each extract where a key is new or its
+    values changed, and ends where the key's next version starts. Surrogate keys
+    follow (version start, key), the order in which loads insert versions."""
+    hist = _history(staged, extract_col, key, tracked, null_safe)
+    starts = hist.where(F.col("__first") | F.col("__changed"))
+    w = Window.partitionBy(key).orderBy(extract_col)
+    versions = starts.select(
+        key, *tracked,
+        F.col(extract_col).alias("valid_from"),
+        F.lead(extract_col).over(w).alias("valid_to"),
+    ).select(
+        key, *tracked, "valid_from", "valid_to",
+        F.when(F.col("valid_to").isNull(), 1).otherwise(0).cast("int").alias("is_current"),
+        F.col("valid_from").alias("loaded_at"),
+        F.col("valid_to").alias("updated_at"),
+    )
+    return global_row_number(versions, [F.col("valid_from").asc(), F.col(key).asc()], sk)

@@ -112,7 +112,8 @@ def load_employee_extract(dim: DataFrame, staged_extract: DataFrame, t: dt.datet
     return merged.unionByName(special)
 
 
-def build_employee_dimension(spark: SparkSession, raw: DataFrame) -> DataFrame:
+def build_employee_dimension_by_loads(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Load extract after extract with the incremental merge (the nightly path)."""
     staged, _ = stage_staff(raw)
     times = extract_times(raw)
     dim = spark.createDataFrame([], EMPLOYEE_DIM)
@@ -123,6 +124,22 @@ def build_employee_dimension(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return dim
 
 
+def build_employee_dimension(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """The same dimension from the whole extract history in one pass (a backfill):
+    one shuffle on the key and one numbering instead of one merge per extract."""
+    staged, _ = stage_staff(raw)
+    first = raw.agg(F.min("snapshot_at")).scalar()
+    dim = scd.scd1_replay(staged, "snapshot_at", "employee_id", EMPLOYEE_TRACKED, "employee_sk")
+    members = spark.createDataFrame(
+        [(-1, -1, NOT_APPLICABLE), (-2, -2, NOT_REGISTERED)], "employee_sk long, employee_id long, title string"
+    ).select(
+        "employee_sk", "employee_id", "title", F.lit(None).cast("date").alias("birth_date"),
+        F.lit(None).cast("string").alias("marital_status"), F.lit(None).cast("string").alias("gender"),
+        first.alias("loaded_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+    ).where(first.isNotNull())
+    return dim.select(*EMPLOYEE_DIM.fieldNames()).unionByName(members)
+
+
 def employee_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee dimension after loading every extract in time order."""
     return build_employee_dimension(spark, read_table(spark, data_dir, "staff_snapshots"))
@@ -172,7 +189,8 @@ def load_product_extract(dim: DataFrame, flat_extract: DataFrame, t: dt.datetime
     return merged.unionByName(special)
 
 
-def build_product_dimension(spark: SparkSession, raw: DataFrame, flat: DataFrame) -> DataFrame:
+def build_product_dimension_by_loads(spark: SparkSession, raw: DataFrame, flat: DataFrame) -> DataFrame:
+    """Load extract after extract with the incremental merge (the nightly path)."""
     times = extract_times(raw)
     dim = spark.createDataFrame([], PRODUCT_DIM)
     for t in times:
@@ -182,6 +200,21 @@ def build_product_dimension(spark: SparkSession, raw: DataFrame, flat: DataFrame
     return dim
 
 
+def build_product_dimension(spark: SparkSession, raw: DataFrame, flat: DataFrame) -> DataFrame:
+    """The same versions from the whole extract history in one pass (a backfill)."""
+    first = raw.agg(F.min("snapshot_at")).scalar()
+    dim = scd.scd2_replay(flat, "snapshot_at", "product_id", PRODUCT_TRACKED, "product_sk")
+    labels = [(-1, NOT_APPLICABLE), (-2, NOT_REGISTERED)]
+    members = spark.createDataFrame(labels, "product_sk long, label string").select(
+        "product_sk", F.col("product_sk").alias("product_id"),
+        *[F.col("label").alias(c) for c in PRODUCT_TRACKED],
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(None).cast("int").alias("is_current"), first.alias("loaded_at"),
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+    ).where(first.isNotNull())
+    return dim.select(*PRODUCT_DIM.fieldNames()).unionByName(members)
+
+
 def product_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every product after loading every extract in time order."""
     raw, flat = product_source(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.dimensions import DATE_NOT_REGISTERED
 from strata.plans.facts import sales_star
+from strata.session import checkpoint_dir
 
 TIME_GRAINS = ["year", "month", "day"]
 PRODUCT_LEVELS = ["model", "category", "subcategory"]
@@ -74,10 +75,13 @@ def monthly_units(star: DataFrame, level: str = "category") -> DataFrame:
     """Units per (member, month) over the whole span of dated lines, with 0 for
     months without lines; x is the month's position in the span from 0."""
     d = dated(star).withColumn("__m", F.trunc("order_date", "month"))
-    totals = d.groupBy(level, "__m").agg(F.sum("quantity").cast("long").alias("units"))
-    lo = d.agg(F.min("__m")).scalar()
-    hi = d.agg(F.max("__m")).scalar()
-    members = d.select(level).distinct()
+    # The totals (members x months) are small; materialising them once keeps the
+    # star join from running again for the span bounds and the member list.
+    checkpoint_dir(star.sparkSession)
+    totals = d.groupBy(level, "__m").agg(F.sum("quantity").cast("long").alias("units")).checkpoint(eager=True)
+    bounds = totals.agg(F.struct(F.min("__m").alias("lo"), F.max("__m").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
+    members = totals.select(level).distinct()
     grid = members.select(level, F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("__m")).alias("g")
     t = totals.alias("t")
     # NULL is a member of its own, so members match null-safely.
