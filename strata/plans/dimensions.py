@@ -145,6 +145,12 @@ def employee_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_employee_dimension(spark, read_table(spark, data_dir, "staff_snapshots"))
 
 
+def employee_member_history(spark: SparkSession, data_dir: str, employee_id: int = 1) -> DataFrame:
+    """The stored row of one employee after all loads (the overwrite dimension
+    keeps one row per employee)."""
+    return employee_dim_load(spark, data_dir).where(F.col("employee_id") == employee_id)
+
+
 def employee_dim_scd1_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension built from the first extract, updated (not extended) with the
     second."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import month_abbrev, parse_iso_date
 from strata.functions.text import strip_unicode
 from strata.operators import cleaning, profiling
+from strata.sources.delimited import NULL_TOKEN
 from strata.sources.schemas import BUS_INCIDENT, INCIDENT_COLUMNS
 from strata.sources.tables import read_table
 
@@ -73,12 +74,14 @@ def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rename_columns(read_table(spark, data_dir, "bus_incidents"), INCIDENT_COLUMNS)
 
 
-def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_incident_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """An incident CSV file with a header row; its twelve columns are bound by
-    position to the declared names and types, whatever the header says."""
+    position to the declared names and types, whatever the header says. Source
+    files mark NULL with an empty field; exports written here use NULL_TOKEN."""
     return (
         spark.read.schema(BUS_INCIDENT)
         .option("header", True)
+        .option("nullValue", null_value)
         .option("enforceSchema", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -90,10 +93,13 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header and no row-index column; values are
-    quoted when needed and written as they are (no whitespace trimming)."""
+    quoted and written as they are (no whitespace trimming), NULL as NULL_TOKEN
+    so empty text stays empty."""
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("nullValue", NULL_TOKEN)
+        .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -134,7 +140,7 @@ def clean_incident_file(spark: SparkSession, csv_path: str, export_path: str) ->
     """The file-to-file job: read the incident CSV with a header, clean it, export
     it as CSV with a header, and return the exported rows."""
     export_csv(clean(read_incident_csv(spark, csv_path)), export_path)
-    return read_incident_csv(spark, export_path)
+    return read_incident_csv(spark, export_path, NULL_TOKEN)
 
 
 def _copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import text as TF
 from strata.operators import profiling
 from strata.operators import text as TX
+from strata.sources.delimited import NULL_TOKEN
 from strata.sources.tables import read_table
 
 # The tracked keyword, language and result size of the keyword search.
@@ -149,7 +150,7 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_labeled_posts(scored: DataFrame, path: str) -> None:
     """Write (id, text, sentiment) as CSV with a header; texts are quoted so commas,
-    quotes and newlines survive."""
+    quotes and newlines survive, and empty text stays distinct from NULL."""
     (
         scored.where(F.col("text").isNotNull())
         .select("id", "text", "sentiment")
@@ -157,6 +158,7 @@ def export_labeled_posts(scored: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("nullValue", NULL_TOKEN)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -169,6 +171,7 @@ def read_labeled_posts(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", NULL_TOKEN)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
