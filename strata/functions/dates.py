@@ -37,3 +37,23 @@ def month_name(col: Column) -> Column:
 def month_abbrev(col: Column) -> Column:
     """Three-letter English month name: Jan ... Dec."""
     return F.date_format(col, "MMM")
+
+
+def date_of(col: Column) -> Column:
+    """The calendar date of a timestamp (time of day dropped)."""
+    return F.to_date(col)
+
+
+def date_parts(col: Column) -> dict[str, Column]:
+    """Day, month, year and quarter of a date, as integer columns."""
+    return {
+        "day": F.dayofmonth(col).cast("int"),
+        "month": F.month(col).cast("int"),
+        "year": F.year(col).cast("int"),
+        "quarter": F.quarter(col).cast("int"),
+    }
+
+
+def to_second(col: Column) -> Column:
+    """A timestamp cut to whole seconds, as stamped on audit columns."""
+    return F.date_trunc("second", col).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import date_of, date_parts, to_second
 from strata.operators import scd
 from strata.plans.staging import (
     EMPLOYEE_TRACKED,
@@ -72,8 +73,9 @@ DATE_DIM = T.StructType([
 
 
 def ts_literal(t: dt.datetime) -> Column:
-    """A zone-free timestamp literal (built from text, so no time zone applies)."""
-    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    """A zone-free load-time literal cut to whole seconds (built from text, so no
+    time zone applies)."""
+    return to_second(F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def extract_times(raw: DataFrame) -> list[dt.datetime]:
@@ -269,13 +271,11 @@ def date_special_members(spark: SparkSession, loaded_at: dt.datetime) -> DataFra
 def append_dates(dim: DataFrame, headers: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Append the order dates not yet in the dimension, with their calendar parts;
     dates without orders are not filled in."""
-    dates = headers.select(F.to_date("order_date").alias("date_sk")).where(F.col("date_sk").isNotNull()).distinct()
+    dates = headers.select(date_of(F.col("order_date")).alias("date_sk")).where(F.col("date_sk").isNotNull()).distinct()
+    parts = date_parts(F.col("date_sk"))
     new = dates.join(dim.select("date_sk"), "date_sk", "left_anti").select(
         "date_sk",
-        F.dayofmonth("date_sk").alias("day"),
-        F.month("date_sk").alias("month"),
-        F.year("date_sk").alias("year"),
-        F.quarter("date_sk").alias("quarter"),
+        *[parts[p].alias(p) for p in ("day", "month", "year", "quarter")],
         ts_literal(load_ts).alias("loaded_at"),
     )
     return dim.unionByName(new)
