@@ -134,8 +134,10 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     """Equal-width histogram over [min, max]; the last bin includes max; empty bins
     are kept; a constant column gives one bin."""
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    bounds = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    # Counting per distinct value first keeps the binning pass small.
+    per_value = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    bounds = per_value.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = F.col("b.lo"), F.col("b.hi")
     w = (hi - lo) / F.lit(bins)
 
     def lower(b: Column) -> Column:
@@ -150,14 +152,16 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
         .when((guess < bins - 1) & (v >= lower(guess + 1)), guess + 1)
         .otherwise(guess)
     )
-    counted = values.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    # The bounds are a scalar subquery, projected once and read as columns.
+    counted = per_value.withColumn("b", bounds).select(fixed.alias("bin"), "c").groupBy("bin").agg(F.sum("c").alias("n"))
     all_bins = (
-        df.sparkSession.range(bins)
-        .select(F.col("id").cast("int").alias("bin"))
-        .where(lo.isNotNull() & ((hi != lo) | (F.col("bin") == 0)))
+        df.sparkSession.range(1)
+        .select(bounds.alias("b"))
+        .select("b", F.explode(F.when(hi == lo, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))).alias("bin"))
+        .where(lo.isNotNull())
     )
     return all_bins.join(counted, "bin", "left").select(
-        "bin",
+        F.col("bin").cast("int").alias("bin"),
         lower(F.col("bin")).alias("lower"),
         F.when(hi == lo, lo).otherwise(lower(F.col("bin") + 1)).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),

@@ -4,7 +4,7 @@ dated lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans.dimensions import DATE_NOT_REGISTERED
@@ -55,16 +55,21 @@ def units_by_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_employee_extremes_of(star: DataFrame) -> DataFrame:
-    """Per month, the buyers with the most and the fewest units, ties kept."""
+    """Per month, the buyers with the most and the fewest units, ties kept. The
+    month window holds one row per buyer active that month (already
+    aggregated)."""
     per = (
         dated(star).where(F.col("employee_id") != -2)
         .groupBy("year", "month", "employee_id").agg(F.sum("quantity").cast("long").alias("units"))
     )
-    bounds = per.groupBy("year", "month").agg(F.max("units").alias("__max"), F.min("units").alias("__min"))
-    joined = per.join(bounds, ["year", "month"])
-    top = joined.where(F.col("units") == F.col("__max")).select("year", "month", F.lit("max").alias("extreme"), "employee_id", "units")
-    low = joined.where(F.col("units") == F.col("__min")).select("year", "month", F.lit("min").alias("extreme"), "employee_id", "units")
-    return top.unionByName(low)
+    month = Window.partitionBy("year", "month")
+    ranked = per.withColumn("__max", F.max("units").over(month)).withColumn("__min", F.min("units").over(month))
+    extremes = F.array(
+        F.when(F.col("units") == F.col("__max"), F.lit("max")),
+        F.when(F.col("units") == F.col("__min"), F.lit("min")),
+    )
+    return ranked.select("year", "month", F.explode(F.filter(extremes, lambda x: x.isNotNull())).alias("extreme"),
+                         "employee_id", "units")
 
 
 def monthly_employee_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
