@@ -92,11 +92,12 @@ def read_incident_csv(spark: SparkSession, path: str, null_value: str = "") -> D
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header and no row-index column; values are
+    """Write a table as CSV with a header and no row-index column into a new folder
+    (an existing one is never replaced); values are
     quoted and written as they are (no whitespace trimming), NULL as NULL_TOKEN
     so empty text stays empty."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", NULL_TOKEN)
         .option("quoteAll", True)

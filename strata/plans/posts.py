@@ -154,7 +154,7 @@ def export_labeled_posts(scored: DataFrame, path: str) -> None:
     (
         scored.where(F.col("text").isNotNull())
         .select("id", "text", "sentiment")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')

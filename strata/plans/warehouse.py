@@ -10,6 +10,7 @@ rerun of a finished run changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +44,16 @@ class Refresh:
         self.run_id = newest.strftime("%Y%m%dT%H%M%S")
         self.done = self.log.finished(self.run_id)
 
-    def path(self, step: str) -> str:
-        return f"{self.root}/run={self.run_id}/{step}"
+    def path(self, step: str, attempt: str) -> str:
+        return f"{self.root}/run={self.run_id}/{step}/attempt={attempt}"
 
     def step(self, name: str, build, fmt: str = "orc", bucket_by: str | None = None) -> DataFrame:
-        """Run a step unless the log has it; either way return its table."""
+        """Run a step unless the log has it; either way return its table. Every
+        attempt writes a new folder, so an interrupted one is never reused."""
         if name not in self.done:
-            path = self.path(name)
-            table = f"{self.db}.{name}__{self.run_id}" if bucket_by else None
+            attempt = uuid.uuid4().hex
+            path = self.path(name, attempt)
+            table = f"{self.db}.{name}__{self.run_id}_{attempt[:12]}" if bucket_by else None
             write_files(build(), path, fmt, bucket_by, table=table)
             rows = self.spark.read.format(fmt).load(path).count()
             self.log.record(self.run_id, name, path, rows)

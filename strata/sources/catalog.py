@@ -1,9 +1,10 @@
 """Warehouse tables: a namespace in the session catalog, tables written under a
 root folder per load run, and a load log that records finished steps.
 
-A step writes its table with overwrite (clearing any partial output of an
-interrupted attempt) and only then appends its row to the log, so a step is
-finished exactly when the log says so and a restarted run skips it.
+Each attempt at a step writes its table into a new folder and only then appends
+its row to the log, so a step is finished exactly when the log says so, a
+restarted run skips it, and the output of an interrupted attempt is left
+unread rather than deleted.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def write_files(df: DataFrame, path: str, fmt: str = "orc", bucket_by: str | Non
                 table: str | None = None) -> None:
     """Write ``df`` to ``path``; with ``bucket_by``, hashed into ``buckets`` files
     per task by that column and registered as ``table``."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if bucket_by is None:
         writer.save(path)
         return
@@ -56,8 +57,14 @@ def write_files(df: DataFrame, path: str, fmt: str = "orc", bucket_by: str | Non
 
 def register(spark: SparkSession, table: str, path: str, fmt: str = "orc", bucket_by: str | None = None,
              buckets: int = 2) -> None:
-    """Point a catalog table at files written by ``write_files``."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    """Point a catalog table at files written by ``write_files``. An existing entry
+    is replaced only when it is an external table, whose files a drop leaves in
+    place; a managed table of the same name is an error."""
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{table} exists as a {kind} table; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
     clustered = f" CLUSTERED BY ({bucket_by}) SORTED BY ({bucket_by}) INTO {buckets} BUCKETS" if bucket_by else ""
     schema = spark.read.format(fmt).load(path).schema
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -27,6 +27,6 @@ def jdbc_read(spark: SparkSession, url: str, table: str, split_col: str, partiti
 
 def jdbc_import(spark: SparkSession, url: str, table: str, dest: str, split_col: str, partitions: int,
                 properties: dict[str, str] | None = None) -> DataFrame:
-    """Copy a whole table to Parquet at ``dest`` and return the copy."""
-    jdbc_read(spark, url, table, split_col, partitions, properties).write.mode("overwrite").parquet(dest)
+    """Copy a whole table to Parquet at a new folder ``dest`` and return the copy."""
+    jdbc_read(spark, url, table, split_col, partitions, properties).write.mode("errorifexists").parquet(dest)
     return spark.read.parquet(dest)

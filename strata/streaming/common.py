@@ -1,7 +1,15 @@
-"""Shared pieces of the streaming jobs: batch-partitioned sinks and runners."""
+"""Shared pieces of the streaming jobs: committed batch outputs and runners.
+
+A micro-batch writes its rows into a new folder of its own and then appends a
+commit record naming that folder. Readers see only committed folders, the latest
+commit of each batch id, so a batch replayed after a failure simply commits a
+fresh folder; nothing already written is deleted or rewritten.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,35 +18,57 @@ from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 
+COMMIT = T.StructType([
+    T.StructField(BATCH_COL, T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+])
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+
+
+def _commits(sink: str) -> str:
+    return f"{sink.rstrip('/')}/_commits"
+
 
 def ensure_sink(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty batch-partitioned Parquet sink if none exists (an append of
-    nothing leaves an existing sink untouched)."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
-    spark.createDataFrame([], full).write.mode("append").partitionBy(BATCH_COL).parquet(path)
+    """Create the sink's commit log if absent (appending nothing leaves an existing
+    log untouched)."""
+    spark.createDataFrame([], COMMIT).write.mode("append").parquet(_commits(path))
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
-    return spark.read.schema(full).parquet(path)
+def committed_paths(spark: SparkSession, sink: str, before: int | None = None) -> list[str]:
+    """The folder of the latest commit of each batch (one path per batch)."""
+    log = spark.read.schema(COMMIT).parquet(_commits(sink))
+    if before is not None:
+        log = log.where(F.col(BATCH_COL) < before)
+    latest = log.groupBy(BATCH_COL).agg(F.max_by("path", "committed_at").alias("path"))
+    return [r.path for r in latest.collect()]
+
+
+def read_sink(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    full = _with_batch(schema)
+    paths = committed_paths(spark, path, before)
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*paths)
 
 
 def emitted_before(spark: SparkSession, path: str, schema: T.StructType, key: str, batch_id: int) -> DataFrame:
-    """Keys written by batches before ``batch_id`` (partition pruning skips the
-    rest)."""
-    return read_sink(spark, path, schema).where(F.col(BATCH_COL) < batch_id).select(key)
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id``, replacing only that
-    partition."""
-    (
-        df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(path)
-    )
+    """Keys committed by batches before ``batch_id``."""
+    return read_sink(spark, path, schema, before=batch_id).select(key)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write one micro-batch's rows into a new folder, then commit it."""
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}/batches/{batch_id:012d}-{uuid.uuid4().hex}"
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(folder)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(batch_id, folder, now)], COMMIT).write.mode("append").parquet(_commits(path))
+    return folder
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

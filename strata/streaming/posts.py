@@ -65,8 +65,8 @@ def sentiment_window_counts(spark: SparkSession, landing: str, seen_sink: str, c
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = new_first_fetches(spark, batch, seen_sink, batch_id)
-        write_batch(firsts, seen_sink, batch_id)
-        fresh = read_sink(spark, seen_sink, POST).where(F.col("batch_id") == batch_id)
+        folder = write_batch(firsts, seen_sink, batch_id)
+        fresh = spark.read.parquet(folder)
         shaped = fresh.where(F.col("full_text").isNotNull()).select(
             F.col("post_id").alias("id"), "created_at", F.col("full_text").alias("text")
         )
