@@ -34,7 +34,9 @@ def emoji_pattern() -> str:
 
     prop = regex.compile(r"\p{Extended_Pictographic}")
     ranges: list[tuple[int, int]] = []
-    for cp in range(0x110000):
+    # Unicode assigns the property only in the basic and supplementary
+    # multilingual planes (including reserved pictographic blocks).
+    for cp in range(0x20000):
         if prop.match(chr(cp)):
             if ranges and ranges[-1][1] == cp - 1:
                 ranges[-1] = (ranges[-1][0], cp)

@@ -58,10 +58,13 @@ def sentiment_window_counts(spark: SparkSession, landing: str, seen_sink: str, c
                             stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame,
                             files_per_batch: int = 1) -> DataFrame:
     """Count posts per hour of creation and sentiment as fetches stream in. Each
-    batch scores its new first fetches and writes its count increments; the
-    current counts are the sums of all increments."""
+    batch scores its new first fetches, commits its count increments, then
+    commits the updated counts of every window (a small table: windows times
+    labels) to ``counts_sink``/current, the table readers query."""
+    current_sink = f"{counts_sink.rstrip('/')}/current"
     ensure_sink(spark, seen_sink, POST)
     ensure_sink(spark, counts_sink, WINDOW_COUNTS)
+    ensure_sink(spark, current_sink, WINDOW_COUNTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = new_first_fetches(spark, batch, seen_sink, batch_id)
@@ -79,13 +82,24 @@ def sentiment_window_counts(spark: SparkSession, landing: str, seen_sink: str, c
             "sentiment", "n",
         )
         write_batch(counts, counts_sink, batch_id)
+        totals = read_sink(spark, counts_sink, WINDOW_COUNTS, before=batch_id + 1)
+        write_batch(summed_counts(totals), current_sink, batch_id)
 
     run_to_end(read_fetch_stream(spark, landing, files_per_batch), handle, checkpoint)
-    return current_window_counts(spark, counts_sink)
+    return latest_window_counts(spark, current_sink)
+
+
+def summed_counts(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("window_start", "window_end", "sentiment").agg(F.sum("n").cast("long").alias("n"))
+
+
+def latest_window_counts(spark: SparkSession, current_sink: str) -> DataFrame:
+    """The counts committed by the latest batch."""
+    snapshots = read_sink(spark, current_sink, WINDOW_COUNTS)
+    last = snapshots.agg(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def current_window_counts(spark: SparkSession, counts_sink: str) -> DataFrame:
-    """Counts per (hour window, sentiment) summed over all batches."""
-    return read_sink(spark, counts_sink, WINDOW_COUNTS).groupBy("window_start", "window_end", "sentiment").agg(
-        F.sum("n").cast("long").alias("n")
-    )
+    """Counts per (hour window, sentiment) summed over all committed increments."""
+    return summed_counts(read_sink(spark, counts_sink, WINDOW_COUNTS))
