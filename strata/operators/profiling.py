@@ -210,3 +210,24 @@ def mean_of_counts(df: DataFrame, key: str, period: str) -> DataFrame:
         (F.sum("n") / F.count(F.lit(1))).alias("mean_per_year"),
         F.count(F.lit(1)).cast("int").alias("years"),
     )
+
+
+def table_shape(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """(stage, row_count, column_count) for named versions of a table, one
+    aggregate per stage."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("stage"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count")
+        )
+        for name, df in stages
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def first_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
+    """A preview: the first n rows in a total order (each task keeps its own first
+    n before the final merge)."""
+    return df.orderBy(*order).limit(n)

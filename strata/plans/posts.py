@@ -56,6 +56,12 @@ def posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested(spark, data_dir).select(*POST_COLUMNS)
 
 
+def ingest_posts(spark: SparkSession, data_dir: str, dest: str) -> DataFrame:
+    """Write the shaped posts as Parquet into a new folder and return them."""
+    posts_ingest(spark, data_dir).write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)
+
+
 def posts_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text length statistics with approximate quartiles."""
     out = profiling.approx_summary(ingested(spark, data_dir), "len")

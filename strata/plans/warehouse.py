@@ -65,10 +65,15 @@ class Refresh:
         ensure_database(spark, self.db)
         staff_raw = read_table(spark, self.data_dir, "staff_snapshots")
         prod_raw = read_table(spark, self.data_dir, "product_snapshots")
-        staged_staff = self.step("stg_staff", lambda: stage_staff(staff_raw)[0], "parquet")
+        staged_staff = self.step("stg_staff_history", lambda: stage_staff(staff_raw)[0], "parquet")
         self.step("stg_staff_quarantine", lambda: stage_staff(staff_raw)[1], "parquet")
-        staged_prod = self.step("stg_product", lambda: stage_products(prod_raw)[0], "parquet")
+        staged_prod = self.step("stg_product_history", lambda: stage_products(prod_raw)[0], "parquet")
         self.step("stg_product_quarantine", lambda: stage_products(prod_raw)[1], "parquet")
+        # The staging tables hold the latest extract.
+        latest_staff = D.ts_literal(self.staff_times[-1])
+        latest_prod = D.ts_literal(self.product_times[-1])
+        self.step("stg_staff", lambda: staged_staff.where(F.col("snapshot_at") == latest_staff), "parquet")
+        self.step("stg_product", lambda: staged_prod.where(F.col("snapshot_at") == latest_prod), "parquet")
         flat = flatten_hierarchy(
             staged_prod,
             read_table(spark, self.data_dir, "product_models"),
@@ -93,17 +98,21 @@ class Refresh:
         products = self.step("dim_product", lambda: prod_final, bucket_by="product_sk")
 
         headers = read_table(spark, self.data_dir, "po_headers")
-        dates = self.step("dim_date", lambda: D.build_date_dimension(spark, headers, self.load_ts))
+        published_dates = f"{self.db}.dim_date"
+        existing = spark.table(published_dates) if spark.catalog.tableExists(published_dates) else None
+        # Dates already published keep their rows; only unseen order dates are added.
+        self.step("dim_date", lambda: D.build_date_dimension(spark, headers, self.load_ts, existing))
         resolved = resolve_lines(order_lines(read_table(spark, self.data_dir, "po_lines"), headers), employees, products,
                                  "as_of", self.load_ts)
         resolved_saved = self.step("fact_resolved", lambda: resolved, "parquet")
         self.step("fact_sales", lambda: resolved_saved.drop("employee_id", "product_id"))
         self.step("audit_orphans", lambda: orphan_audit(resolved_saved), "parquet")
-        del dates
 
-        # Publish all four only now that the audit ran.
+        # Publish all four only now that the audit ran, with the staging tables.
         for name, bucket in PUBLISHED.items():
             register(spark, f"{self.db}.{name}", self.done[name], "orc", bucket)
+        for name in ("stg_staff", "stg_staff_quarantine", "stg_product", "stg_product_quarantine", "audit_orphans"):
+            register(spark, f"{self.db}.{name}", self.done[name], "parquet")
         return inventory(spark, [f"{self.db}.{name}" for name in PUBLISHED])
 
 

@@ -157,3 +157,10 @@ def test_text_roundtrip_keeps_odd_values(spark, scratch):
     df = spark.createDataFrame(rows, "product_id long, snapshot_at timestamp_ntz, name string, color string, list_price double")
     back = land_and_read(spark, df, os.path.join(scratch, "text"), os.path.join(scratch, "bad"))
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+
+
+def test_table_shape_and_first_rows(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (2, "b")], "k int, v string")
+    shape = {r.stage: (r.row_count, r.column_count) for r in profiling.table_shape([("raw", df), ("distinct", df.distinct())]).collect()}
+    assert shape == {"raw": (4, 2), "distinct": (3, 2)}
+    assert [tuple(r) for r in profiling.first_rows(df, 2, ["k", "v"]).collect()] == [(1, "a"), (2, "b")]
