@@ -4,8 +4,11 @@
 counts as valid since the beginning of time; an undated row takes the current
 version), ``current`` the current version whatever the date, and ``all_versions``
 every version, which repeats rows of keys with several versions. A miss gets the
-"not registered" member. Each lookup is one left join on the business key;
-adaptive execution broadcasts a small dimension and splits a skewed key.
+"not registered" member. Each lookup is one left join on the business key.
+A dimension whose row count is under a checked bound is broadcast, so the large
+side is never shuffled and a key holding a large share of the rows costs
+nothing extra; a larger dimension is joined by shuffle, where adaptive
+execution splits the hot key's partition across tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.keys import broadcast_if_small
+
+# Dimensions up to this many rows (a few columns each) are broadcast.
+BROADCAST_DIMENSION_ROWS = 1_000_000
+
 NOT_REGISTERED_KEY = -2
 POLICIES = ("as_of", "current", "all_versions")
 
@@ -20,7 +28,7 @@ POLICIES = ("as_of", "current", "all_versions")
 def lookup_key(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str) -> DataFrame:
     """Type 1 lookup: one member per key."""
     d = dim.where(F.col(sk) > 0).select(F.col(key).alias("__k"), F.col(sk).alias("__sk"))
-    joined = rows.join(d, rows[key] == F.col("__k"), "left")
+    joined = rows.join(broadcast_if_small(d, BROADCAST_DIMENSION_ROWS), rows[key] == F.col("__k"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__sk"), F.lit(NOT_REGISTERED_KEY)).cast("long")).drop("__k", "__sk")
 
 
@@ -44,7 +52,7 @@ def lookup_version(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str,
     elif policy == "as_of":
         dated = (F.col("__first") | (F.col("__from") <= at)) & (F.col("__to").isNull() | (at < F.col("__to")))
         cond = cond & F.when(at.isNull(), F.col("__cur") == 1).otherwise(dated)
-    joined = rows.join(versions, cond, "left")
+    joined = rows.join(broadcast_if_small(versions, BROADCAST_DIMENSION_ROWS), cond, "left")
     return joined.withColumn(out, F.coalesce(F.col("__sk"), F.lit(NOT_REGISTERED_KEY)).cast("long")).drop(
         "__k", "__sk", "__from", "__to", "__cur", "__first"
     )

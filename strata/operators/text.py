@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import token_key
-from strata.operators.keys import has_at_most
+from strata.operators.keys import broadcast_if_small, has_at_most
 
 # Dictionaries up to this many entries are shipped to tasks (a shipped map is
 # searched linearly); larger ones are joined.
@@ -35,6 +35,9 @@ SUFFIX_RULES = [
 ]
 MIN_STEM = 3
 
+# Vocabularies up to this many terms are broadcast when weighting terms.
+BROADCAST_VOCABULARY_ROWS = 2_000_000
+
 
 def annotate_tokens(
     df: DataFrame,
@@ -194,14 +197,15 @@ def tfidf(docs: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     """(id, term, tf, df, tfidf) with tfidf = tf * ln((N + 1) / (df + 1)), N the
     number of documents, those without terms included.
 
-    Document frequencies are one partially aggregated count per term. Joining
-    them back is a shuffle on the term; adaptive execution splits a term that
-    occurs in most documents across tasks.
+    Document frequencies are one partially aggregated count per term. A
+    vocabulary under the checked bound is broadcast back to the term rows, so a
+    term occurring in most documents causes no skew; a larger one is joined by
+    shuffle, where adaptive execution splits the hot term across tasks.
     """
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     tf = term_frequencies(docs, id_col, terms_col)
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return tf.join(df_, "term").select(
+    return tf.join(broadcast_if_small(df_, BROADCAST_VOCABULARY_ROWS), "term").select(
         id_col, "term", F.col("tf").cast("long").alias("tf"), F.col("df").cast("long").alias("df"),
         (F.col("tf") * F.ln((n_docs + 1) / (F.col("df") + 1))).alias("tfidf"),
     )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import dates as D
 from strata.functions.money import round_money
-from strata.operators.lookups import lookup_key, lookup_version
+from strata.operators.keys import broadcast_if_small
+from strata.operators.lookups import BROADCAST_DIMENSION_ROWS, lookup_key, lookup_version
 from strata.plans.dimensions import (
     DATE_NOT_REGISTERED,
     DEFAULT_LOAD_TS,
@@ -155,9 +156,11 @@ def fact_version_trace(spark: SparkSession, data_dir: str, product_id: int = 100
 
 def star_view(fact: DataFrame, employees: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """One wide row per fact line with business keys and descriptions."""
-    e = employees.select("employee_sk", "employee_id", "title")
-    p = products.select("product_sk", "product_id", "name", "model", "category", "subcategory")
-    d = dates.select("date_sk", "year", "month")
+    e = broadcast_if_small(employees.select("employee_sk", "employee_id", "title"), BROADCAST_DIMENSION_ROWS)
+    p = broadcast_if_small(
+        products.select("product_sk", "product_id", "name", "model", "category", "subcategory"), BROADCAST_DIMENSION_ROWS
+    )
+    d = broadcast_if_small(dates.select("date_sk", "year", "month"), BROADCAST_DIMENSION_ROWS)
     return (
         fact.join(e, "employee_sk").join(p, "product_sk").join(d, "date_sk")
         .select(

@@ -95,3 +95,15 @@ def test_incident_export_keeps_empty_labels(spark, scratch):
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(src))
     out = incidents.clean_incident_file(spark, src, os.path.join(scratch, "out"))
     assert sorted((r.route, r.operator) for r in out.collect()) == [("", "Op"), ("R1", "")]
+
+
+def test_fact_is_the_same_without_broadcast(spark, sf001, monkeypatch):
+    from strata.operators import lookups
+
+    broadcast = _rows(facts.sales_fact_load(spark, sf001))
+    monkeypatch.setattr(lookups, "BROADCAST_DIMENSION_ROWS", 0)
+    monkeypatch.setattr(facts, "BROADCAST_DIMENSION_ROWS", 0)
+    shuffled = facts.sales_fact_load(spark, sf001)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert _rows(shuffled) == broadcast
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "AdaptiveSparkPlan" in plan
