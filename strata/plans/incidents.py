@@ -112,7 +112,8 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def _nullified(c: str) -> Column:
-    """Column ``c`` after stripping and placeholder removal."""
+    """Column ``c`` after stripping and placeholder removal, as one expression (so
+    NULL counts before and after share one scan)."""
     col = F.col(c)
     if c in STRIPPED_COLUMNS:
         col = strip_unicode(col)
@@ -124,7 +125,8 @@ def _nullified(c: str) -> Column:
 def nullify(raw: DataFrame) -> DataFrame:
     """Strip outer white space from the ten label columns, then turn placeholders
     into NULL in the five columns where they mean "missing"."""
-    return raw.select(*[_nullified(c) for c in INCIDENT_COLUMNS])
+    stripped = cleaning.strip_strings(raw, STRIPPED_COLUMNS)
+    return cleaning.nullify_placeholders(stripped, PLACEHOLDER_COLUMNS, PLACEHOLDERS)
 
 
 def clean(raw: DataFrame) -> DataFrame:
