@@ -65,3 +65,37 @@ def global_row_number(
         .withColumn(out_col, (F.col("__offset") + F.col(idx) + start_col).cast("long"))
         .drop(pid, idx, "__offset")
     )
+
+
+def hot_keys(big: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Keys holding more rows than one task's fair share (total / partitions),
+    with the number of salts that splits each into fair shares. There are fewer
+    than ``partitions`` such keys, so the result is safe to broadcast."""
+    p = partitions or _partitions(big)
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).scalar()
+    return counts.where(F.col("__n") * p > total).select(
+        key, F.ceil(F.col("__n") * p / total).cast("int").alias("__salts")
+    )
+
+
+def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, extra: Column | None = None,
+                     salt_source: Column | None = None, partitions: int | None = None) -> DataFrame:
+    """Left join of ``big`` to ``small`` on ``big_key = small_key`` (and ``extra``)
+    that splits hot keys: a hot key's rows on the big side are spread over its
+    salts by a hash of ``salt_source`` (a row id), and the small side's rows of
+    that key are repeated once per salt. Other keys join as usual."""
+    hot = F.broadcast(hot_keys(big, big_key, partitions))
+    source = salt_source if salt_source is not None else F.monotonically_increasing_id()
+    b = big.join(hot, big_key, "left").withColumn(
+        "__salt", F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(source), F.col("__salts")))
+    ).drop("__salts")
+    hot_small = hot.withColumnRenamed(big_key, "__hot_key")
+    s = small.join(hot_small, small[small_key] == F.col("__hot_key"), "left").select(
+        *[small[c] for c in small.columns],
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)).alias("__salt_s"),
+    )
+    cond = (b[big_key] == s[small_key]) & (F.col("__salt") == F.col("__salt_s"))
+    if extra is not None:
+        cond = cond & extra
+    return b.join(s, cond, "left").drop("__salt", "__salt_s")

@@ -7,8 +7,9 @@ every version, which repeats rows of keys with several versions. A miss gets the
 "not registered" member. Each lookup is one left join on the business key.
 A dimension whose row count is under a checked bound is broadcast, so the large
 side is never shuffled and a key holding a large share of the rows costs
-nothing extra; a larger dimension is joined by shuffle, where adaptive
-execution splits the hot key's partition across tasks.
+nothing extra. A larger dimension is joined by shuffle with hot keys salted:
+each key holding more than a task's fair share of rows is spread over several
+tasks, and its dimension rows are repeated once per salt.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.keys import broadcast_if_small
+from strata.operators.keys import has_at_most, salted_left_join
 
 # Dimensions up to this many rows (a few columns each) are broadcast.
 BROADCAST_DIMENSION_ROWS = 1_000_000
@@ -25,15 +26,25 @@ NOT_REGISTERED_KEY = -2
 POLICIES = ("as_of", "current", "all_versions")
 
 
-def lookup_key(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str) -> DataFrame:
+def _join(rows: DataFrame, dim: DataFrame, key: str, extra: Column | None, salt_source: Column | None) -> DataFrame:
+    """Left join rows to dimension rows keyed by ``__k``: broadcast when the
+    dimension is small enough, salted shuffle join otherwise."""
+    if has_at_most(dim, BROADCAST_DIMENSION_ROWS):
+        cond = rows[key] == F.col("__k")
+        return rows.join(F.broadcast(dim), cond & extra if extra is not None else cond, "left")
+    return salted_left_join(rows, dim, key, "__k", extra, salt_source)
+
+
+def lookup_key(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str,
+               salt_source: Column | None = None) -> DataFrame:
     """Type 1 lookup: one member per key."""
     d = dim.where(F.col(sk) > 0).select(F.col(key).alias("__k"), F.col(sk).alias("__sk"))
-    joined = rows.join(broadcast_if_small(d, BROADCAST_DIMENSION_ROWS), rows[key] == F.col("__k"), "left")
+    joined = _join(rows, d, key, None, salt_source)
     return joined.withColumn(out, F.coalesce(F.col("__sk"), F.lit(NOT_REGISTERED_KEY)).cast("long")).drop("__k", "__sk")
 
 
 def lookup_version(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str, at: Column,
-                   policy: str = "as_of") -> DataFrame:
+                   policy: str = "as_of", salt_source: Column | None = None) -> DataFrame:
     """Versioned lookup by ``policy`` (see the module notes)."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
@@ -46,13 +57,13 @@ def lookup_version(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str,
         F.col("is_current").alias("__cur"),
         (F.col("valid_from") == F.min("valid_from").over(first)).alias("__first"),
     )
-    cond = rows[key] == F.col("__k")
+    extra = None
     if policy == "current":
-        cond = cond & (F.col("__cur") == 1)
+        extra = F.col("__cur") == 1
     elif policy == "as_of":
         dated = (F.col("__first") | (F.col("__from") <= at)) & (F.col("__to").isNull() | (at < F.col("__to")))
-        cond = cond & F.when(at.isNull(), F.col("__cur") == 1).otherwise(dated)
-    joined = rows.join(broadcast_if_small(versions, BROADCAST_DIMENSION_ROWS), cond, "left")
+        extra = F.when(at.isNull(), F.col("__cur") == 1).otherwise(dated)
+    joined = _join(rows, versions, key, extra, salt_source)
     return joined.withColumn(out, F.coalesce(F.col("__sk"), F.lit(NOT_REGISTERED_KEY)).cast("long")).drop(
         "__k", "__sk", "__from", "__to", "__cur", "__first"
     )

@@ -47,8 +47,10 @@ def order_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def resolve_lines(joined: DataFrame, employees: DataFrame, products: DataFrame, policy: str = "as_of",
                   load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Fact rows plus the business keys they carried (for the audit)."""
-    with_emp = lookup_key(joined, employees, "employee_id", "employee_sk", "employee_sk")
-    with_prod = lookup_version(with_emp, products, "product_id", "product_sk", "product_sk", F.col("order_date"), policy)
+    line = F.col("purchase_order_detail_id")
+    with_emp = lookup_key(joined, employees, "employee_id", "employee_sk", "employee_sk", salt_source=line)
+    with_prod = lookup_version(with_emp, products, "product_id", "product_sk", "product_sk", F.col("order_date"), policy,
+                               salt_source=line)
     return with_prod.select(
         F.col("purchase_order_detail_id").alias("line_id"),
         F.col("purchase_order_id").alias("order_id"),

@@ -97,13 +97,30 @@ def test_incident_export_keeps_empty_labels(spark, scratch):
     assert sorted((r.route, r.operator) for r in out.collect()) == [("", "Op"), ("R1", "")]
 
 
-def test_fact_is_the_same_without_broadcast(spark, sf001, monkeypatch):
-    from strata.operators import lookups
+def test_fact_is_the_same_with_salted_shuffle_joins(spark, sf001, monkeypatch):
+    from strata.operators import keys, lookups
 
     broadcast = _rows(facts.sales_fact_load(spark, sf001))
     monkeypatch.setattr(lookups, "BROADCAST_DIMENSION_ROWS", 0)
     monkeypatch.setattr(facts, "BROADCAST_DIMENSION_ROWS", 0)
-    shuffled = facts.sales_fact_load(spark, sf001)
-    plan = shuffled._jdf.queryExecution().executedPlan().toString()
-    assert _rows(shuffled) == broadcast
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "AdaptiveSparkPlan" in plan
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        lines = spark.read.parquet(os.path.join(sf001, "po_lines.parquet"))
+        hot = {r["product_id"]: r["__salts"] for r in keys.hot_keys(lines, "product_id").collect()}
+        assert 1000 in hot and hot[1000] > 1
+        salted = facts.sales_fact_load(spark, sf001)
+        assert _rows(salted) == broadcast
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_salted_left_join_matches_plain_join(spark):
+    from strata.operators.keys import salted_left_join
+
+    # made-up rows: key 1 holds most rows, key 9 has no match, NULL key
+    big = spark.createDataFrame([(i, 1 if i % 10 else i % 7) for i in range(500)] + [(900, None), (901, 9)], "id long, k long")
+    small = spark.createDataFrame([(1, "one"), (0, "zero"), (3, "three"), (1, "uno")], "k2 long, name string")
+    got = salted_left_join(big, small, "k", "k2", salt_source=F.col("id"), partitions=16)
+    plain = big.join(small, big["k"] == small["k2"], "left")
+    assert _rows(got.select("id", "k", "name")) == _rows(plain.select("id", "k", "name"))
