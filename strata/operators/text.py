@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import token_key
-from strata.operators.keys import broadcast_if_small, has_at_most
+from strata.operators.keys import has_at_most, salted_left_join
 
 # Dictionaries up to this many entries are shipped to tasks (a shipped map is
 # searched linearly); larger ones are joined.
@@ -200,12 +200,17 @@ def tfidf(docs: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     Document frequencies are one partially aggregated count per term. A
     vocabulary under the checked bound is broadcast back to the term rows, so a
     term occurring in most documents causes no skew; a larger one is joined by
-    shuffle, where adaptive execution splits the hot term across tasks.
+    shuffle with hot terms salted across tasks.
     """
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     tf = term_frequencies(docs, id_col, terms_col)
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return tf.join(broadcast_if_small(df_, BROADCAST_VOCABULARY_ROWS), "term").select(
+    if has_at_most(df_, BROADCAST_VOCABULARY_ROWS):
+        weighted = tf.join(F.broadcast(df_), "term")
+    else:
+        weighted = salted_left_join(tf, df_.withColumnRenamed("term", "__term"), "term", "__term",
+                                    salt_source=F.col(id_col))
+    return weighted.select(
         id_col, "term", F.col("tf").cast("long").alias("tf"), F.col("df").cast("long").alias("df"),
         (F.col("tf") * F.ln((n_docs + 1) / (F.col("df") + 1))).alias("tfidf"),
     )

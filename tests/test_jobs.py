@@ -124,3 +124,16 @@ def test_salted_left_join_matches_plain_join(spark):
     got = salted_left_join(big, small, "k", "k2", salt_source=F.col("id"), partitions=16)
     plain = big.join(small, big["k"] == small["k2"], "left")
     assert _rows(got.select("id", "k", "name")) == _rows(plain.select("id", "k", "name"))
+
+
+def test_tfidf_is_the_same_with_salted_join(spark, sf001, monkeypatch):
+    from strata.operators import text
+
+    shipped = _rows(posts.term_tfidf(spark, sf001))
+    monkeypatch.setattr(text, "BROADCAST_VOCABULARY_ROWS", 0)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert _rows(posts.term_tfidf(spark, sf001)) == shipped
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
