@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import month_abbrev, parse_iso_date
 from strata.functions.text import strip_unicode
 from strata.operators import cleaning, profiling
+from strata.session import fresh_scratch
 from strata.sources.delimited import NULL_TOKEN
 from strata.sources.schemas import BUS_INCIDENT, INCIDENT_COLUMNS
 from strata.sources.tables import read_table
@@ -146,6 +147,15 @@ def clean_incident_file(spark: SparkSession, csv_path: str, export_path: str) ->
     return read_incident_csv(spark, export_path, NULL_TOKEN)
 
 
+def clean_incidents_exported(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
+    """Clean the landed incidents, export them as CSV with a header (to a new
+    folder, by default next to the checkpoints) and return the exported rows,
+    read back by position."""
+    path = export_path or fresh_scratch(spark, "incidents-clean")
+    export_csv(clean_incidents(spark, data_dir), path)
+    return read_incident_csv(spark, path, NULL_TOKEN)
+
+
 def _copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct nullified rows with their number of copies and completeness; one
     partially aggregated shuffle serves shape, duplicate and NULL-row reports."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import text as TF
 from strata.operators import profiling
 from strata.operators import text as TX
+from strata.session import fresh_scratch
 from strata.sources.delimited import NULL_TOKEN
 from strata.sources.tables import read_table
 
@@ -62,6 +63,11 @@ def ingest_posts(spark: SparkSession, data_dir: str, dest: str) -> DataFrame:
     return spark.read.parquet(dest)
 
 
+def posts_ingest_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest job: shaped posts written to a new folder and read back."""
+    return ingest_posts(spark, data_dir, fresh_scratch(spark, "posts"))
+
+
 def posts_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text length statistics with approximate quartiles."""
     out = profiling.approx_summary(ingested(spark, data_dir), "len")
@@ -192,6 +198,11 @@ def sentiment_job(spark: SparkSession, data_dir: str, export_path: str) -> DataF
     return sentiment_counts(read_labeled_posts(spark, export_path))
 
 
+def sentiment_distribution_exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole sentiment job with its CSV export in a new folder."""
+    return sentiment_job(spark, data_dir, fresh_scratch(spark, "labeled-posts"))
+
+
 def clean_special_chars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested(spark, data_dir).select("id", TF.clean_special_chars(F.col("text")).alias("text_clean"))
 

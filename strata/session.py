@@ -51,3 +51,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
+
+
+def fresh_scratch(spark: SparkSession, prefix: str) -> str:
+    """A new, unused folder next to the checkpoints for one run of a job."""
+    import uuid
+
+    return scratch_path(spark, f"{prefix}-{uuid.uuid4().hex}")

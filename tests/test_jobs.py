@@ -137,3 +137,15 @@ def test_tfidf_is_the_same_with_salted_join(spark, sf001, monkeypatch):
         assert _rows(posts.term_tfidf(spark, sf001)) == shipped
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_writing_jobs_return_what_the_pure_queries_return(spark, folder):
+    from strata.plans import staging
+
+    d = os.path.join(data_root(), folder)
+    assert _rows(incidents.clean_incidents_exported(spark, d)) == _rows(incidents.clean_incidents(spark, d))
+    assert _rows(staging.staff_staging_job(spark, d)) == _rows(staging.staff_snapshot_staging(spark, d))
+    assert _rows(staging.product_staging_job(spark, d)) == _rows(staging.product_snapshot_staging(spark, d))
+    assert _rows(posts.posts_ingest_table(spark, d)) == _rows(posts.posts_ingest(spark, d))
+    assert _rows(posts.sentiment_distribution_exported(spark, d)) == _rows(posts.sentiment_distribution(spark, d))
