@@ -2,14 +2,16 @@
 extract by extract in time order, rebuild the fact, audit it, then publish the
 four tables together and report their sizes.
 
-A run is named by its newest extract time, so rerunning on the same extracts
-finds the finished steps in the load log and resumes after the last one, and a
-rerun of a finished run changes nothing.
+A run is named by its newest extract time and a fingerprint of the landed input
+files, so rerunning on the same extracts finds the finished steps in the load
+log and resumes after the last one, a rerun of a finished run changes nothing,
+and different inputs never share a run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,17 @@ PUBLISHED = {
 }
 
 
+SOURCES = ["staff_snapshots", "product_snapshots", "product_models", "product_subcategories",
+           "product_categories", "po_headers", "po_lines"]
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A short digest of the landed files the refresh reads (names only, taken
+    from the file listing)."""
+    files = sorted(f for name in SOURCES for f in read_table(spark, data_dir, name).inputFiles())
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:12]
+
+
 class Refresh:
     def __init__(self, spark: SparkSession, data_dir: str, root: str, database: str = DATABASE,
                  load_ts: dt.datetime = D.DEFAULT_LOAD_TS):
@@ -41,7 +54,7 @@ class Refresh:
         self.staff_times = D.extract_times(staff)
         self.product_times = D.extract_times(products)
         newest = max(self.staff_times + self.product_times)
-        self.run_id = newest.strftime("%Y%m%dT%H%M%S")
+        self.run_id = f"{newest.strftime('%Y%m%dT%H%M%S')}_{input_fingerprint(spark, data_dir)}"
         self.done = self.log.finished(self.run_id)
 
     def path(self, step: str, attempt: str) -> str:

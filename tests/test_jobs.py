@@ -149,3 +149,11 @@ def test_writing_jobs_return_what_the_pure_queries_return(spark, folder):
     assert _rows(staging.product_staging_job(spark, d)) == _rows(staging.product_snapshot_staging(spark, d))
     assert _rows(posts.posts_ingest_table(spark, d)) == _rows(posts.posts_ingest(spark, d))
     assert _rows(posts.sentiment_distribution_exported(spark, d)) == _rows(posts.sentiment_distribution(spark, d))
+
+
+def test_refresh_keeps_inputs_apart(spark, scratch):
+    root = os.path.join(scratch, "wh")
+    small = {r.table_name: r.row_count for r in warehouse.refresh(spark, os.path.join(data_root(), "sf0.001"), root, "dw_a").collect()}
+    other = {r.table_name: r.row_count for r in warehouse.refresh(spark, os.path.join(data_root(), "odd"), root, "dw_a").collect()}
+    assert small != other
+    assert other["fact_sales"] == facts.sales_fact_load(spark, os.path.join(data_root(), "odd")).count()
