@@ -26,28 +26,38 @@ NOT_REGISTERED_KEY = -2
 POLICIES = ("as_of", "current", "all_versions")
 
 
-def _join(rows: DataFrame, dim: DataFrame, key: str, extra: Column | None, salt_source: Column | None) -> DataFrame:
+def dimension_is_small(dim: DataFrame) -> bool:
+    """Whether a dimension is under the broadcast bound (reads at most bound + 1
+    rows)."""
+    return has_at_most(dim, BROADCAST_DIMENSION_ROWS)
+
+
+def _join(rows: DataFrame, dim: DataFrame, key: str, extra: Column | None, salt_source: Column | None,
+          small: bool) -> DataFrame:
     """Left join rows to dimension rows keyed by ``__k``: broadcast when the
     dimension is small enough, salted shuffle join otherwise."""
-    if has_at_most(dim, BROADCAST_DIMENSION_ROWS):
+    if small:
         cond = rows[key] == F.col("__k")
         return rows.join(F.broadcast(dim), cond & extra if extra is not None else cond, "left")
     return salted_left_join(rows, dim, key, "__k", extra, salt_source)
 
 
 def lookup_key(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str,
-               salt_source: Column | None = None) -> DataFrame:
-    """Type 1 lookup: one member per key."""
+               salt_source: Column | None = None, small: bool | None = None) -> DataFrame:
+    """Type 1 lookup: one member per key. ``small`` is the caller's size check of
+    ``dim``, made here when not given."""
+    small = dimension_is_small(dim) if small is None else small
     d = dim.where(F.col(sk) > 0).select(F.col(key).alias("__k"), F.col(sk).alias("__sk"))
-    joined = _join(rows, d, key, None, salt_source)
+    joined = _join(rows, d, key, None, salt_source, small)
     return joined.withColumn(out, F.coalesce(F.col("__sk"), F.lit(NOT_REGISTERED_KEY)).cast("long")).drop("__k", "__sk")
 
 
 def lookup_version(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str, at: Column,
-                   policy: str = "as_of", salt_source: Column | None = None) -> DataFrame:
+                   policy: str = "as_of", salt_source: Column | None = None, small: bool | None = None) -> DataFrame:
     """Versioned lookup by ``policy`` (see the module notes)."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
+    small = dimension_is_small(dim) if small is None else small
     first = Window.partitionBy(key)
     versions = dim.where(F.col(sk) > 0).select(
         F.col(key).alias("__k"),
@@ -63,7 +73,7 @@ def lookup_version(rows: DataFrame, dim: DataFrame, key: str, sk: str, out: str,
     elif policy == "as_of":
         dated = (F.col("__first") | (F.col("__from") <= at)) & (F.col("__to").isNull() | (at < F.col("__to")))
         extra = F.when(at.isNull(), F.col("__cur") == 1).otherwise(dated)
-    joined = _join(rows, versions, key, extra, salt_source)
+    joined = _join(rows, versions, key, extra, salt_source, small)
     return joined.withColumn(out, F.coalesce(F.col("__sk"), F.lit(NOT_REGISTERED_KEY)).cast("long")).drop(
         "__k", "__sk", "__from", "__to", "__cur", "__first"
     )

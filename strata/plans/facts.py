@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import dates as D
 from strata.functions.money import round_money
-from strata.operators.keys import broadcast_if_small
-from strata.operators.lookups import BROADCAST_DIMENSION_ROWS, lookup_key, lookup_version
+from strata.operators.lookups import dimension_is_small, lookup_key, lookup_version
 from strata.plans.dimensions import (
     DATE_NOT_REGISTERED,
     DEFAULT_LOAD_TS,
@@ -45,12 +44,15 @@ def order_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def resolve_lines(joined: DataFrame, employees: DataFrame, products: DataFrame, policy: str = "as_of",
-                  load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Fact rows plus the business keys they carried (for the audit)."""
+                  load_ts: dt.datetime = DEFAULT_LOAD_TS, small_dims: tuple[bool, bool] | None = None) -> DataFrame:
+    """Fact rows plus the business keys they carried (for the audit).
+    ``small_dims`` holds the size checks of the two dimensions when known."""
     line = F.col("purchase_order_detail_id")
-    with_emp = lookup_key(joined, employees, "employee_id", "employee_sk", "employee_sk", salt_source=line)
+    emp_small, prod_small = small_dims if small_dims is not None else (None, None)
+    with_emp = lookup_key(joined, employees, "employee_id", "employee_sk", "employee_sk", salt_source=line,
+                          small=emp_small)
     with_prod = lookup_version(with_emp, products, "product_id", "product_sk", "product_sk", F.col("order_date"), policy,
-                               salt_source=line)
+                               salt_source=line, small=prod_small)
     return with_prod.select(
         F.col("purchase_order_detail_id").alias("line_id"),
         F.col("purchase_order_id").alias("order_id"),
@@ -79,6 +81,7 @@ class WarehouseInputs:
         self._employees = None
         self._products = None
         self._dates = None
+        self._small: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -102,9 +105,20 @@ class WarehouseInputs:
             self._dates = build_date_dimension(self.spark, self.table("po_headers"))
         return self._dates
 
+    def is_small(self, name: str) -> bool:
+        """Size check of one dimension ('employees', 'products', 'dates'), made once."""
+        if name not in self._small:
+            self._small[name] = dimension_is_small(getattr(self, name))
+        return self._small[name]
+
+    @property
+    def small_dims(self) -> tuple[bool, bool, bool]:
+        return self.is_small("employees"), self.is_small("products"), self.is_small("dates")
+
     def resolved(self, policy: str = "as_of") -> DataFrame:
         joined = order_lines(self.table("po_lines"), self.table("po_headers"))
-        return resolve_lines(joined, self.employees, self.products, policy)
+        small = (self.is_small("employees"), self.is_small("products"))
+        return resolve_lines(joined, self.employees, self.products, policy, small_dims=small)
 
     def fact(self, policy: str = "as_of") -> DataFrame:
         return self.resolved(policy).select(*FACT_COLUMNS)
@@ -156,13 +170,18 @@ def fact_version_trace(spark: SparkSession, data_dir: str, product_id: int = 100
     return version_trace(w.fact("as_of"), w.products, product_id)
 
 
-def star_view(fact: DataFrame, employees: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
-    """One wide row per fact line with business keys and descriptions."""
-    e = broadcast_if_small(employees.select("employee_sk", "employee_id", "title"), BROADCAST_DIMENSION_ROWS)
-    p = broadcast_if_small(
-        products.select("product_sk", "product_id", "name", "model", "category", "subcategory"), BROADCAST_DIMENSION_ROWS
-    )
-    d = broadcast_if_small(dates.select("date_sk", "year", "month"), BROADCAST_DIMENSION_ROWS)
+def star_view(fact: DataFrame, employees: DataFrame, products: DataFrame, dates: DataFrame,
+              small_dims: tuple[bool, bool, bool] | None = None) -> DataFrame:
+    """One wide row per fact line with business keys and descriptions. Each
+    dimension is broadcast when its size check allows."""
+    small = small_dims or tuple(dimension_is_small(x) for x in (employees, products, dates))
+
+    def side(df: DataFrame, ok: bool) -> DataFrame:
+        return F.broadcast(df) if ok else df
+
+    e = side(employees.select("employee_sk", "employee_id", "title"), small[0])
+    p = side(products.select("product_sk", "product_id", "name", "model", "category", "subcategory"), small[1])
+    d = side(dates.select("date_sk", "year", "month"), small[2])
     return (
         fact.join(e, "employee_sk").join(p, "product_sk").join(d, "date_sk")
         .select(
@@ -174,7 +193,7 @@ def star_view(fact: DataFrame, employees: DataFrame, products: DataFrame, dates:
 
 def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, data_dir)
-    return star_view(w.fact("as_of"), w.employees, w.products, w.dates)
+    return star_view(w.fact("as_of"), w.employees, w.products, w.dates, w.small_dims)
 
 
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,6 @@ def test_fact_is_the_same_with_salted_shuffle_joins(spark, sf001, monkeypatch):
 
     broadcast = _rows(facts.sales_fact_load(spark, sf001))
     monkeypatch.setattr(lookups, "BROADCAST_DIMENSION_ROWS", 0)
-    monkeypatch.setattr(facts, "BROADCAST_DIMENSION_ROWS", 0)
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
