@@ -2,9 +2,12 @@
 detection, overwrite-in-place (type 1) and versioned (type 2) merges, and special
 members.
 
-A merge is one full outer join of the dimension's current rows with the staged
-extract on the business key (a shuffle on the key, which both sides share), and a
-global numbering of the new rows that never gathers them into one task.
+A nightly merge joins the dimension with one staged extract on the business key
+(a left join to update or close changed rows, an anti-join or a left join from
+the extract side to find the rows to insert, all shuffled on the key), then
+numbers the inserted rows with a global numbering that never gathers them into
+one task. A backfill over many extracts replays the whole history in one pass
+instead (``scd1_replay``, ``scd2_replay``) and yields the same table.
 """
 
 from __future__ import annotations
