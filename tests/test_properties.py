@@ -75,10 +75,11 @@ def test_overwrite_replay_equals_loads(spark, history):
 
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(data=st.lists(st.tuples(st.integers(0, 5), st.text(max_size=3)), unique=True, max_size=60),
-       partitions=st.integers(1, 9))
-def test_numbering_does_not_depend_on_partitioning(spark, data, partitions):
+       partitions=st.integers(1, 9), single=st.sampled_from([0, 1000]))
+def test_numbering_does_not_depend_on_partitioning(spark, data, partitions, single):
     df = spark.createDataFrame(data, "n int, v string")
-    got = keys.global_row_number(df, [F.col("n").desc(), F.col("v").asc()], "r", partitions=partitions)
+    got = keys.global_row_number(df, [F.col("n").desc(), F.col("v").asc()], "r", partitions=partitions,
+                                 single_task_rows=single)
     ranked = sorted((r.r, r.n, r.v) for r in got.collect())
     assert [(n, v) for _, n, v in ranked] == sorted(data, key=lambda x: (-x[0], x[1].encode("utf-8")))
     assert [r for r, _, _ in ranked] == list(range(1, len(data) + 1))
