@@ -14,8 +14,7 @@ def components(links: DataFrame) -> DataFrame:
 
     Every pass links the neighbours of a node that are larger than it to its smallest
     neighbour, then the smaller ones likewise. That keeps the components, roughly halves
-    their depth, and ends in stars around the smallest nodes. Sums of the links tell when
-    nothing changes any more."""
+    their depth, and ends in stars around the smallest nodes."""
 
     def stars(links: DataFrame, larger: bool) -> DataFrame:
         """Attach each node's larger (or its smaller) neighbours to the smallest one."""
@@ -33,12 +32,12 @@ def components(links: DataFrame) -> DataFrame:
             )
         return out.where("a <> b").distinct()
 
-    links, before = links.select("a", "b").where("a <> b").distinct(), None
+    links = links.select("a", "b").where("a <> b").distinct()
     while True:
         links = stored(stars(stars(links, True), False), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # done when every node has one link, to a node without a smaller neighbour
+        chained = links.join(links.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
+        if chained.isEmpty() and links.groupBy("a").count().where("count > 1").isEmpty():
             break
-        before = state
     leaves = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     return leaves.unionByName(leaves.select(F.col("component").alias("node"), "component").distinct())

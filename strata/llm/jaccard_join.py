@@ -138,8 +138,7 @@ def similar_documents(
     typical = stored(members.groupBy("id").agg(F.sum("holders").alias("fame")), "typical-sets")
     groups = stored(members.select("mark", "id", "size").join(typical, "id"), "signature-groups")
 
-    links = _links(groups, texts, words, similarity)
-    roots = components(links)
+    roots = _connected(groups, texts, words, similarity)
     of_set = sets.join(roots, sets["first"] == roots["node"], "left").select(
         F.col("set").alias("of_set"), F.coalesce("component", "first").alias("component")
     )
@@ -149,20 +148,21 @@ def similar_documents(
     )
 
 
-def _links(groups: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links `(a, b)` that connect all similar sets of the signature groups
+def _connected(groups: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """`(node, component)` of all sets that are similar to others in their signature groups
     `(mark, id, size, fame)`.
 
     Each pass compares every group's members with its most typical ones, its hubs: one in the
-    first pass, then twice as many each time. Hubs leave the group, having met all members.
+    first pass, then up to 32, 1024 and so on. Hubs leave the group, having met all members.
     What is left needs no comparison once it lies in one component, so a group that is alike
     takes one pass, and only sets that stay apart meet each other one by one."""
     links, compared, hubs_each = None, None, 1
+    roots = groups.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     while not groups.isEmpty():
         best = F.max(F.struct("fame", (-F.col("id")).alias("id"), "size"))
         hubs = groups.groupBy("mark", F.pmod(F.xxhash64("id"), F.lit(hubs_each)).alias("part")).agg(best.alias("best"))
         hubs = hubs.select(F.col("mark").alias("hub_mark"), (-F.col("best.id")).alias("hub"), F.col("best.size").alias("hub_size"))
-        hubs, hubs_each = stored(hubs, "hubs"), hubs_each * 2
+        hubs, hubs_each = stored(hubs, "hubs"), hubs_each * 32
         same = F.col("mark") == F.col("hub_mark")
         fits = F.least("size", "hub_size") >= F.lit(similarity) * F.greatest("size", "hub_size") - 1e-6
         pairs = groups.join(hubs, same).where((F.col("id") != F.col("hub")) & fits)
@@ -172,11 +172,10 @@ def _links(groups: DataFrame, texts: DataFrame, words: int, similarity: float) -
         met = stored(_verified(pairs, texts, words, similarity), "compared-pairs")
         compared = met.select("a", "b") if compared is None else compared.unionByName(met.select("a", "b"))
         found = met.where("alike").select("a", "b")
-        links = found if links is None else links.unionByName(found)
-
-        roots = components(links)
+        roots = components(found if links is None else links.unionByName(found))
+        links = roots.select(F.col("node").alias("a"), F.col("component").alias("b"))
         left = groups.join(hubs, same & (F.col("id") == F.col("hub")), "left_anti")
         left = left.join(roots, left["id"] == roots["node"], "left").withColumn("root", F.coalesce("component", "id"))
         several = left.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         groups = stored(left.join(several.select("mark"), "mark").select("mark", "id", "size", "fame"), "signature-groups")
-    return links if links is not None else groups.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    return roots
