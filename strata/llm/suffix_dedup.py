@@ -9,8 +9,9 @@ strings with one anchor:
 
 1. equal sections are repeats of the earliest of them as a whole;
 2. sections that share an anchor but differ can still repeat in part. Tasks sort the suffixes
-   of many of them at once; neighbours with a common prefix of `length` bytes are equal strings,
-   and the earliest of each of these meets those of other tasks by its hash.
+   of many of them at once; neighbours with a common prefix of `length` bytes are equal strings.
+   The sections of very frequent anchors are spread over tasks, and the earliest of their equal
+   strings then meet those of other tasks by their hashes.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.kernels import RangeHashes, Texts, blocks
+from strata.llm.kernels import BLOCK_BYTES, RangeHashes, Texts, blocks
 from strata.llm.storage import matching, stored
 from strata.llm.suffix_arrays import common_prefixes, suffix_array
 
+#: An anchor with more different sections than this is compared by several tasks.
+COMMON_ANCHOR = 1000
+
 
 def _sections(texts: Texts, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """(document, first string, last string, hash of the anchor, hash of the section) of all
@@ -88,52 +92,87 @@ def _places(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return texts.mapInArrow(task, "anchor long, content long, id long, first int, strings int")
 
 
+def _equal_strings(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """(content hash, document id, start, whether it starts later than an equal one) of all
+    strings in some pieces `(anchor, id, first, piece)`, from their sorted suffixes."""
+    t, ids, firsts = Texts.of(batch.column(3)), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+    order = suffix_array(t.data, length)
+    equal = common_prefixes(t.data, order, length) >= length
+    piece = np.searchsorted(t.offsets, order, side="right") - 1
+    whole = order + length <= t.offsets[piece + 1]  # else it runs into the next piece
+    group, order, piece = np.cumsum(~equal)[whole], order[whole], piece[whole]
+    start = firsts[piece] + order - t.offsets[piece]
+    by = np.lexsort((start, ids[piece], group))
+    later = np.append(False, group[by][1:] == group[by][:-1]) if len(by) else np.zeros(0, bool)
+    content = RangeHashes(t.data).of(order[by], order[by] + length).view(np.int64)
+    return content, ids[piece[by]], start[by], later
+
+
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join and cut sorted batches so that the pieces of one anchor stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in blocks(batches, 3):
+        held.append(batch)
+        if sum(b.column(3).nbytes for b in held) < BLOCK_BYTES:
+            continue
+        rows = pa.concat_batches(held)
+        anchors = rows.column(0).to_numpy()
+        cut = int(np.searchsorted(anchors, anchors[-1]))
+        if cut:
+            yield rows.slice(0, cut)
+        held = [rows.slice(cut)]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _partial_repeats(texts: DataFrame, open_sections: DataFrame, length: int) -> DataFrame:
-    """Runs `(id, first, strings)` of repeated strings among sections that share an anchor."""
+    """Runs `(id, first, strings)` of repeated strings among sections `(anchor, id, first,
+    strings, common)` that share an anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            t = Texts.of(batch.column(1))
-            lists = batch.column(2)
+            t, lists = Texts.of(batch.column(1)), batch.column(2)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-            place = lists.flatten()
-            anchor, first, strings = (place.field(k).to_numpy() for k in range(3))
-            begin = t.offsets[owner] + first
-            pieces = [t.data[a : a + n + length - 1].tobytes() for a, n in zip(begin, strings, strict=True)]
+            anchor, first, strings, common = (lists.flatten().field(k) for k in range(4))
+            begin = t.offsets[owner] + first.to_numpy()
+            pieces = [t.data[a : a + n + length - 1].tobytes() for a, n in zip(begin, strings.to_numpy(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [anchor, batch.column(0).take(pa.array(owner)), first, pa.array(pieces, pa.binary()), common], names=["anchor", "id", "first", "piece", "common"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All strings of an anchor are here: give out the repeated ones as runs."""
+        for batch in _whole_anchors(batches):
+            _, ids, starts, later = _equal_strings(batch, length)
+            ids, starts = ids[later], starts[later]
+            by = np.lexsort((starts, ids))
+            ids, starts = ids[by], starts[by]
+            new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1))) if len(ids) else by
+            runs = starts[np.append(new[1:], len(starts)) - 1] - starts[new] + 1 if len(ids) else starts
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), batch.column(0).take(pa.array(owner)), pa.array(first), pa.array(pieces, pa.binary())], names=["anchor", "id", "first", "piece"])
+                [pa.array(ids[new]), pa.array(starts[new].astype(np.int32)), pa.array(runs.astype(np.int32))], names=["id", "first", "strings"])
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Other tasks hold strings of the same anchor: give out all, with their hashes."""
         for batch in blocks(batches, 3):
-            t, ids, firsts = Texts.of(batch.column(3)), batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            order = suffix_array(t.data, length)
-            equal = common_prefixes(t.data, order, length) >= length
-            piece = np.searchsorted(t.offsets, order, side="right") - 1
-            whole = order + length <= t.offsets[piece + 1]  # else it runs into the next piece
-            group = np.cumsum(~equal)[whole]
-            order, piece = order[whole], piece[whole]
-            start = firsts[piece] + order - t.offsets[piece]
-            by = np.lexsort((start, ids[piece], group))
-            earliest = np.append(True, group[by][1:] != group[by][:-1]) if len(by) else np.zeros(0, bool)
-            order, piece, start = order[by], piece[by], start[by]
-            hashes = RangeHashes(t.data)
-            content = hashes.of(order, order + length).view(np.int64)
+            content, ids, starts, later = _equal_strings(batch, length)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(content), pa.array(ids[piece]), pa.array(start.astype(np.int32)), pa.array(~earliest)], names=["content", "id", "start", "repeat"])
+                [pa.array(content), pa.array(ids), pa.array(starts.astype(np.int32)), pa.array(later)], names=["content", "id", "start", "repeat"])
 
-    per_document = stored(open_sections.groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "strings")).alias("places")), "open-sections")
+    per_document = stored(open_sections.groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "strings", "common")).alias("places")), "open-sections")
     held = matching(texts, per_document, "id").join(per_document, "id").select("id", "text", "places")
-    pieces = held.mapInArrow(cut, "anchor long, id long, first int, piece binary")
-    # equal strings have one anchor: bring them together, a frequent anchor over several tasks
-    pieces = pieces.repartition("anchor", F.pmod(F.xxhash64("id"), F.lit(8)))
-    strings = stored(pieces.mapInArrow(sort, "content long, id long, start int, repeat boolean"), "strings")
+    pieces = stored(held.mapInArrow(cut, "anchor long, id long, first int, piece binary, common boolean"), "pieces")
+    rare = pieces.where("NOT common").repartition("anchor").sortWithinPartitions("anchor")
+    settled = rare.mapInArrow(settle, "id long, first int, strings int")
+
+    frequent = pieces.where("common").repartition("anchor", "id")
+    strings = stored(frequent.mapInArrow(compare, "content long, id long, start int, repeat boolean"), "strings")
     fresh = strings.where("NOT repeat")
     earliest = fresh.groupBy("content").agg(F.min(F.struct("id", "start")).alias("at")).select("at.id", "at.start")
     later = fresh.join(earliest, ["id", "start"], "left_anti")
-    return strings.where("repeat").unionByName(later).select("id", F.col("start").alias("first"), F.lit(1).alias("strings"))
+    return settled.unionByName(strings.where("repeat").unionByName(later).select("id", F.col("start").alias("first"), F.lit(1).alias("strings")))
 
 
-def repeated_passages(docs: DataFrame, length: int = 100, gram: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 100, gram: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of strings of `length` bytes that also start earlier, in a document with a smaller
     id or earlier in the same one: `(id, first, strings)`, where `strings` of them start one
     byte after the other from byte `first` on. Runs may overlap."""
@@ -146,8 +185,9 @@ def repeated_passages(docs: DataFrame, length: int = 100, gram: int = 24, id_col
     contents = places.groupBy("anchor", "content", "strings").agg(first.alias("at"))
     contents = stored(contents.select("anchor", "strings", "at.id", "at.first"), "distinct-sections")
     whole = places.join(contents.select("id", "first"), ["id", "first"], "left_anti").select("id", "first", "strings")
-    several = contents.groupBy("anchor").count().where("count > 1").select("anchor")
-    open_sections = contents.join(several, "anchor", "left_semi")
+    several = contents.groupBy("anchor").count().where("count > 1")
+    several = several.select("anchor", (F.col("count") > COMMON_ANCHOR).alias("common"))
+    open_sections = contents.join(several, "anchor")
     return whole.unionByName(_partial_repeats(texts, open_sections, length))
 
 
