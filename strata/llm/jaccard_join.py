@@ -26,6 +26,7 @@ from strata.llm.kernels import RangeHashes, Texts, blocks, mix
 from strata.llm.storage import matching, stored
 
 _BAND_GROWTH = 1.4
+PARITIES = [f"odd{k}" for k in range(4)]
 
 
 def shingles(texts: Texts, words: int) -> list[np.ndarray]:
@@ -81,21 +82,30 @@ def signatures(features: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parities(features: np.ndarray) -> np.ndarray:
+    """For each of 256 parts of the feature domain, whether the set has an odd number of its
+    features, as four 64-bit numbers. Every feature in which two sets differ flips one bit, so
+    they differ in at least as many features as bits."""
+    odd = np.bincount((mix(features, 14) >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Per row: id, set size, a 128-bit key of the set, and its signatures."""
+    """Per row: id, set size, a 128-bit key of the set, its parities and its signatures."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             sets = shingles(Texts.of(batch.column(1)), words)
             keys = [mix(s, 21).sum(dtype=np.uint64).tobytes() + mix(s, 22).sum(dtype=np.uint64).tobytes() for s in sets]
             marks = [signatures(s, similarity).view(np.int64) for s in sets]
+            odd = np.stack([parities(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), *map(pa.array, odd.T),
                  pa.ListArray.from_arrays(np.cumsum([0] + [len(m) for m in marks]).astype(np.int32), np.concatenate(marks))],
-                names=["id", "size", "set", "signatures"],
+                names=["id", "size", "set", *PARITIES, "signatures"],
             )
 
-    return docs.mapInArrow(task, "id long, size long, set binary, signatures array<long>")
+    return docs.mapInArrow(task, f"id long, size long, set binary, {' long, '.join(PARITIES)} long, signatures array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -135,8 +145,10 @@ def similar_documents(
     held = rows.join(sets, (rows["set"] == sets["set"]) & (rows["id"] == sets["first"])).select("id", "size", F.explode("signatures").alias("mark"))
     shared = held.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
     members = stored(held.join(shared, "mark"), "shared-signatures")
-    typical = stored(members.groupBy("id").agg(F.sum("holders").alias("fame")), "typical-sets")
-    groups = stored(members.select("mark", "id", "size").join(typical, "id"), "signature-groups")
+    typical = members.groupBy("id").agg(F.sum("holders").alias("fame"))
+    typical = stored(typical.join(rows.groupBy("id").agg(*(F.first(k).alias(k) for k in PARITIES)), "id"), "typical-sets")
+    groups = members.select("mark", "id", "size", F.col("id").alias("root")).join(typical, "id")
+    groups = stored(groups.select("mark", "id", "size", "fame", "root", *PARITIES), "signature-groups")
 
     roots = _connected(groups, texts, words, similarity)
     of_set = sets.join(roots, sets["first"] == roots["node"], "left").select(
@@ -150,22 +162,26 @@ def similar_documents(
 
 def _connected(groups: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """`(node, component)` of all sets that are similar to others in their signature groups
-    `(mark, id, size, fame)`.
+    `(mark, id, size, fame, root)`; `root` is the component known so far. Only pairs whose
+    sizes and parities allow the similarity are compared.
 
     Each pass compares every group's members with its most typical ones, its hubs: one in the
-    first pass, then up to 32, 1024 and so on. Hubs leave the group, having met all members.
+    first pass, then up to 64, 4096 and so on, and only with sets that aren't connected to them yet. Hubs leave the group, having met all members.
     What is left needs no comparison once it lies in one component, so a group that is alike
     takes one pass, and only sets that stay apart meet each other one by one."""
     links, compared, hubs_each = None, None, 1
     roots = groups.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     while not groups.isEmpty():
-        best = F.max(F.struct("fame", (-F.col("id")).alias("id"), "size"))
+        best = F.max(F.struct("fame", (-F.col("id")).alias("id"), "size", "root", *PARITIES))
         hubs = groups.groupBy("mark", F.pmod(F.xxhash64("id"), F.lit(hubs_each)).alias("part")).agg(best.alias("best"))
-        hubs = hubs.select(F.col("mark").alias("hub_mark"), (-F.col("best.id")).alias("hub"), F.col("best.size").alias("hub_size"))
-        hubs, hubs_each = stored(hubs, "hubs"), hubs_each * 32
+        hubs = hubs.select(F.col("mark").alias("hub_mark"), (-F.col("best.id")).alias("hub"), F.col("best.size").alias("hub_size"), F.col("best.root").alias("hub_root"),
+                           *(F.col(f"best.{k}").alias(f"hub_{k}") for k in PARITIES))
+        hubs, hubs_each = stored(hubs, "hubs"), hubs_each * 64
         same = F.col("mark") == F.col("hub_mark")
         fits = F.least("size", "hub_size") >= F.lit(similarity) * F.greatest("size", "hub_size") - 1e-6
-        pairs = groups.join(hubs, same).where((F.col("id") != F.col("hub")) & fits)
+        bits = sum((F.bit_count(F.col(k).bitwiseXOR(F.col(f"hub_{k}"))) for k in PARITIES), F.lit(0))
+        near = bits <= F.lit((1 - similarity) / (1 + similarity)) * (F.col("size") + F.col("hub_size")) + 1e-6
+        pairs = groups.join(hubs, same & (F.col("root") != F.col("hub_root")) & fits & near)
         pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -175,7 +191,7 @@ def _connected(groups: DataFrame, texts: DataFrame, words: int, similarity: floa
         roots = components(found if links is None else links.unionByName(found))
         links = roots.select(F.col("node").alias("a"), F.col("component").alias("b"))
         left = groups.join(hubs, same & (F.col("id") == F.col("hub")), "left_anti")
-        left = left.join(roots, left["id"] == roots["node"], "left").withColumn("root", F.coalesce("component", "id"))
+        left = left.drop("root").join(roots, left["id"] == roots["node"], "left").withColumn("root", F.coalesce("component", "id"))
         several = left.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        groups = stored(left.join(several.select("mark"), "mark").select("mark", "id", "size", "fame"), "signature-groups")
+        groups = stored(left.join(several.select("mark"), "mark").select("mark", "id", "size", "fame", "root", *PARITIES), "signature-groups")
     return roots
