@@ -96,9 +96,9 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
     that key are repeated once per salt. Other keys join as usual."""
     hot = F.broadcast(hot_keys(big, big_key, partitions))
     source = salt_source if salt_source is not None else F.monotonically_increasing_id()
-    b = big.join(hot, big_key, "left").withColumn(
-        "__salt", F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(source), F.col("__salts")))
-    ).drop("__salts")
+    # NULL keys match nothing, so their rows may lie anywhere: spread them over all partitions
+    salts = F.when(F.col(big_key).isNull(), F.lit(partitions or _partitions(big))).otherwise(F.coalesce("__salts", F.lit(1)))
+    b = big.join(hot, big_key, "left").withColumn("__salt", F.pmod(F.xxhash64(source), salts)).drop("__salts")
     hot_small = hot.withColumnRenamed(big_key, "__hot_key")
     s = small.join(hot_small, small[small_key] == F.col("__hot_key"), "left").select(
         *[small[c] for c in small.columns],

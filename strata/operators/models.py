@@ -42,8 +42,8 @@ def tabular_stages(numeric: Sequence[str], categorical: Sequence[str], one_hot:
 
 
 def word_count_stages(terms_col: str, min_df: float = 1.0) -> list:
-    """Term-count vectors over the training vocabulary."""
-    return [CountVectorizer(inputCol=terms_col, outputCol="features", minDF=min_df)]
+    """Term-count vectors over the whole training vocabulary, however large it is."""
+    return [CountVectorizer(inputCol=terms_col, outputCol="features", minDF=min_df, vocabSize=2**31 - 1)]
 
 
 def fit(stages: list, estimator, train: DataFrame) -> PipelineModel:

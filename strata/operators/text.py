@@ -125,15 +125,16 @@ def polarity(df: DataFrame, id_col: str, tokens_col: str, lexicon: DataFrame, te
     entries = lexicon.groupBy("word").agg(
         F.first("polarity", ignorenulls=True).alias("polarity"), F.first("factor", ignorenulls=True).alias("factor")
     )
-    dec = "decimal(38,18)"
+    # the product of two numbers with 16 decimals is exact in 32, so its sign is too
+    entry, dec = "decimal(18,16)", "decimal(38,32)"
     value = F.struct(
-        F.col("polarity").cast("string").cast(dec).alias("p"),
-        F.col("factor").cast("string").cast(dec).alias("f"),
+        F.col("polarity").cast("string").cast(entry).alias("p"),
+        F.col("factor").cast("string").cast(entry).alias("f"),
     )
     looked = annotate_tokens(df, id_col, tokens_col, entries, "word", value, "__lex", key_fn=token_key)
     one = F.lit(1).cast(dec)
     start = F.struct(
-        F.lit(0).cast(dec).alias("sum"), F.lit(0).alias("n"), F.lit(None).cast(dec).alias("prev")
+        F.lit(0).cast(dec).alias("sum"), F.lit(0).alias("n"), F.lit(None).cast(entry).alias("prev")
     )
 
     def step(acc: Column, pair: Column) -> Column:

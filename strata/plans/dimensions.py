@@ -78,6 +78,16 @@ def ts_literal(t: dt.datetime) -> Column:
     return to_second(F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
+def at_time(t: dt.datetime) -> Column:
+    """A zone-free time with its fraction of a second, to find the rows of one extract."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def first_two(times: list[dt.datetime]) -> list[dt.datetime]:
+    """The first two extract times; a single extract follows itself, unchanged."""
+    return (times + times[-1:])[:2]
+
+
 def extract_times(raw: DataFrame) -> list[dt.datetime]:
     """The extract times present, oldest first (one value per extract)."""
     return [r[0] for r in raw.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]
@@ -120,7 +130,7 @@ def build_employee_dimension_by_loads(spark: SparkSession, raw: DataFrame) -> Da
     times = extract_times(raw)
     dim = spark.createDataFrame([], EMPLOYEE_DIM)
     for t in times:
-        dim = _cut(load_employee_extract(dim, staged.where(F.col("snapshot_at") == ts_literal(t)), t))
+        dim = _cut(load_employee_extract(dim, staged.where(F.col("snapshot_at") == at_time(t)), t))
     if times:
         dim = scd.add_special_members(dim, employee_special_members(spark, times[0]), "employee_id")
     return dim
@@ -158,11 +168,11 @@ def employee_dim_scd1_update(spark: SparkSession, data_dir: str) -> DataFrame:
     second."""
     raw = read_table(spark, data_dir, "staff_snapshots")
     staged, _ = stage_staff(raw)
-    t1, t2 = extract_times(raw)[:2]
+    t1, t2 = first_two(extract_times(raw))
     empty = spark.createDataFrame([], EMPLOYEE_DIM)
-    first = _cut(scd.scd1_merge(empty, staged.where(F.col("snapshot_at") == ts_literal(t1)), "employee_id",
+    first = _cut(scd.scd1_merge(empty, staged.where(F.col("snapshot_at") == at_time(t1)), "employee_id",
                                 EMPLOYEE_TRACKED, ts_literal(t1), "employee_sk"))
-    second = staged.where(F.col("snapshot_at") == ts_literal(t2))
+    second = staged.where(F.col("snapshot_at") == at_time(t2))
     return scd.scd1_update(first, second, "employee_id", EMPLOYEE_TRACKED, ts_literal(t2))
 
 
@@ -202,7 +212,7 @@ def build_product_dimension_by_loads(spark: SparkSession, raw: DataFrame, flat:
     times = extract_times(raw)
     dim = spark.createDataFrame([], PRODUCT_DIM)
     for t in times:
-        dim = _cut(load_product_extract(dim, flat.where(F.col("snapshot_at") == ts_literal(t)), t))
+        dim = _cut(load_product_extract(dim, flat.where(F.col("snapshot_at") == at_time(t)), t))
     if times:
         dim = scd.add_special_members(dim, product_special_members(spark, times[0]), "product_id")
     return dim
@@ -231,11 +241,11 @@ def product_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_product_load(spark: SparkSession, data_dir: str):
     raw, flat = product_source(spark, data_dir)
-    t1, t2 = extract_times(raw)[:2]
+    t1, t2 = first_two(extract_times(raw))
     empty = spark.createDataFrame([], PRODUCT_DIM)
-    first = _cut(scd.scd2_merge(empty, flat.where(F.col("snapshot_at") == ts_literal(t1)), "product_id",
+    first = _cut(scd.scd2_merge(empty, flat.where(F.col("snapshot_at") == at_time(t1)), "product_id",
                                 PRODUCT_TRACKED, ts_literal(t1), "product_sk"))
-    return first, flat.where(F.col("snapshot_at") == ts_literal(t2)), t2
+    return first, flat.where(F.col("snapshot_at") == at_time(t2)), t2
 
 
 def product_dim_expire(spark: SparkSession, data_dir: str) -> DataFrame:

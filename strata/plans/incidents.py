@@ -333,3 +333,13 @@ def incidents_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidents_by_month_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.group_count(_with_month(clean_incidents(spark, data_dir)), ["month", "victim_sex"])
+
+
+def incidents_month_year_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per calendar month in rows and reporting year in columns, the table behind
+    the month-by-year chart."""
+    years = [2015, 2016, 2017, 2018]
+    count = lambda keep: F.count(F.when(keep, 1))
+    return _with_month(clean_incidents(spark, data_dir)).groupBy("month").agg(
+        *(count(F.col("year") == y).alias(f"y{y}") for y in years), count(~F.col("year").isin(years)).alias("other_years")
+    )

@@ -48,8 +48,10 @@ def favorites_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 def favorites_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded random forest of regression trees over the same features."""
+    clients, languages = ingested(spark, data_dir).agg(F.countDistinct("source"), F.countDistinct("lang")).first()
+    # a tree needs a bin for each category, NULL and unseen values included
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8,
-                                   maxBins=64, seed=SEED)
+                                   maxBins=max(64, clients + 2, languages + 2), seed=SEED)
     return _regress(spark, data_dir, forest, one_hot=False)
 
 

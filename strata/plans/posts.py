@@ -160,6 +160,12 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_counts(scored.where(F.col("text").isNotNull()))
 
 
+def posts_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per calendar day of creation and sentiment label."""
+    scored = score_posts(ingested(spark, data_dir), *_dictionaries(spark, data_dir)).where(F.col("text").isNotNull())
+    return scored.groupBy(F.to_date("created_at").alias("day"), "sentiment").agg(F.count("*").alias("n"))
+
+
 def export_labeled_posts(scored: DataFrame, path: str) -> None:
     """Write (id, text, sentiment) as CSV with a header; texts are quoted so commas,
     quotes and newlines survive, and empty text stays distinct from NULL."""

@@ -38,10 +38,12 @@ SOURCES = ["staff_snapshots", "product_snapshots", "product_models", "product_su
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A short digest of the landed files the refresh reads (names only, taken
-    from the file listing)."""
-    files = sorted(f for name in SOURCES for f in read_table(spark, data_dir, name).inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:12]
+    """A short digest of the landed files the refresh reads: their names, sizes and
+    modification times, summed on the cluster. A file replaced in place counts as new."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    sums = [read_table(spark, data_dir, name).select(file.alias("file")).distinct()
+            .agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first() for name in SOURCES]
+    return hashlib.sha1(repr([tuple(s) for s in sums]).encode()).hexdigest()[:12]
 
 
 class Refresh:
@@ -83,8 +85,8 @@ class Refresh:
         staged_prod = self.step("stg_product_history", lambda: stage_products(prod_raw)[0], "parquet")
         self.step("stg_product_quarantine", lambda: stage_products(prod_raw)[1], "parquet")
         # The staging tables hold the latest extract.
-        latest_staff = D.ts_literal(self.staff_times[-1])
-        latest_prod = D.ts_literal(self.product_times[-1])
+        latest_staff = D.at_time(self.staff_times[-1])
+        latest_prod = D.at_time(self.product_times[-1])
         self.step("stg_staff", lambda: staged_staff.where(F.col("snapshot_at") == latest_staff), "parquet")
         self.step("stg_product", lambda: staged_prod.where(F.col("snapshot_at") == latest_prod), "parquet")
         flat = flatten_hierarchy(
@@ -97,7 +99,7 @@ class Refresh:
         employees = spark.createDataFrame([], D.EMPLOYEE_DIM)
         for i, t in enumerate(self.staff_times):
             prev = employees
-            extract = staged_staff.where(F.col("snapshot_at") == D.ts_literal(t))
+            extract = staged_staff.where(F.col("snapshot_at") == D.at_time(t))
             employees = self.step(f"dim_employee_load{i}", lambda: D.load_employee_extract(prev, extract, t), "parquet")
         emp_final = D.scd_special(employees, D.employee_special_members(spark, self.staff_times[0]), "employee_id")
         employees = self.step("dim_employee", lambda: emp_final, bucket_by="employee_sk")
@@ -105,7 +107,7 @@ class Refresh:
         products = spark.createDataFrame([], D.PRODUCT_DIM)
         for i, t in enumerate(self.product_times):
             prev = products
-            extract = flat.where(F.col("snapshot_at") == D.ts_literal(t))
+            extract = flat.where(F.col("snapshot_at") == D.at_time(t))
             products = self.step(f"dim_product_load{i}", lambda: D.load_product_extract(prev, extract, t), "parquet")
         prod_final = D.scd_special(products, D.product_special_members(spark, self.product_times[0]), "product_id")
         products = self.step("dim_product", lambda: prod_final, bucket_by="product_sk")
