@@ -22,7 +22,7 @@ class WordCache:
     """Ids of words, from `encode`, which takes a list of words and returns a list of ids for
     each. The memory is bounded: after `limit` words it starts afresh."""
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 1_000_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
