@@ -72,7 +72,7 @@ def fit(texts: list[str], labels: np.ndarray, buckets: int = 1 << 18, width: int
     for text in texts:
         ids, _, sizes = features(Texts.of(pa.array([text], pa.string())), buckets)
         distinct, counts = np.unique(ids, return_counts=True)
-        rows.append((distinct, (counts / max(1, sizes[0])).astype(np.float32)))
+        rows.append((distinct.astype(np.int32), (counts / max(1, sizes[0])).astype(np.float32)))
     steps, step = epochs * -(-len(rows) // batch), 0
     for _ in range(epochs):
         order = random.permutation(len(rows))

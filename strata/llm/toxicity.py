@@ -87,22 +87,35 @@ def fit(texts: list[str], labels: np.ndarray, buckets: int = 1 << 18, evidence:
 
     Only features whose documents differ in toxicity from the rest by a log-likelihood
     ratio of `evidence` get a weight: a rare word explains its own document but no other."""
-    s = Sentences.of(Texts.of(pa.array(texts, pa.string())), buckets)
     labels = np.asarray(labels, float)
-    sentence = np.repeat(np.arange(len(s.words) - 1), np.diff(s.words))
-    document = np.repeat(np.arange(len(labels)), np.diff(s.first))
-    rows, column = np.repeat(sentence, s.features.shape[1]), s.features.ravel()
-    pairs = np.unique(document[rows] * buckets + column)
-    seen = np.bincount(pairs % buckets, minlength=buckets)
-    toxic = np.bincount(pairs % buckets, labels[pairs // buckets], buckets)
+    rows_in = pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), pa.array(texts, pa.string())], names=["row", "text"])
+    seen, toxic = np.zeros(buckets), np.zeros(buckets)
+    for part in blocks([rows_in]):
+        s = Sentences.of(Texts.of(part.column(1)), buckets)
+        owner = np.repeat(part.column(0).to_numpy(), np.diff(s.words[s.first]))
+        pairs = np.unique(owner[:, None] * buckets + s.features)
+        seen += np.bincount(pairs % buckets, minlength=buckets)
+        toxic += np.bincount(pairs % buckets, labels[pairs // buckets], buckets)
     known = _likelihood_ratio(toxic, seen, labels.mean()) >= evidence
-    rows, column = rows[known[column]], column[known[column]]
+
+    # the telling features of each sentence; the many others needn't be held
+    found, sizes, total = [], [], 0
+    for part in blocks([rows_in]):
+        s = Sentences.of(Texts.of(part.column(1)), buckets)
+        sentence = total + np.repeat(np.arange(len(s.words) - 1), np.diff(s.words))
+        word, place = np.nonzero(known[s.features])
+        found.append((sentence[word], s.features[word, place]))
+        sizes.append(np.diff(s.first))
+        total += len(s.words) - 1
+    rows, column = (np.concatenate(x) for x in zip(*found, strict=True))
+    first = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    document = np.repeat(np.arange(len(labels)), np.diff(first))
 
     weights, squares, bias, bias_square = np.zeros(buckets), np.full(buckets, 1e-8), -5.0, 1e-8
     for _ in range(epochs):
-        logits = np.bincount(rows, weights[column], len(s.words) - 1) + bias
+        logits = np.bincount(rows, weights[column], total) + bias
         offends = np.exp(-np.logaddexp(0, -logits))
-        none = segment_sums(np.logaddexp(0, logits), s.first)  # minus log of: no sentence offends
+        none = segment_sums(np.logaddexp(0, logits), first)  # minus log of: no sentence offends
         pull = labels / np.maximum(np.expm1(np.minimum(none, 50)), 1e-6) - (1 - labels)
         by_sentence = pull[document] * offends / max(1, len(labels))
         gradient = np.bincount(column, by_sentence[rows], buckets) - decay * weights
