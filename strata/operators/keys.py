@@ -1,11 +1,10 @@
 """Global numbering and sized broadcasts.
 
-``global_row_number`` numbers rows 1..N in a total order. Inputs with at most
-``SINGLE_TASK_ROWS`` rows (checked by reading at most one row more) are numbered
-by one ordered window. Larger inputs never move into one task: rows are
-range-partitioned on the order and sorted within each range, the result is
-checkpointed so the sampled range bounds are fixed, and each range adds the
-sizes of the ranges before it (a table with one row per range).
+``global_row_number`` numbers rows 1..N in a total order without moving them into
+one task: the input is stored once, its rows are range-partitioned on the order and
+sorted within each range, the result is checkpointed so the sampled range bounds are
+fixed, and each range adds the sizes of the ranges before it (a table with one row
+per range).
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_dir
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# Inputs up to this many rows are numbered in a single task.
-SINGLE_TASK_ROWS = 100_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -45,22 +42,18 @@ def global_row_number(
     out_col: str,
     start: Column | int = 1,
     partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the given total order.
 
     The order must be total (unique) for the numbering to be reproducible.
     """
-    spark = df.sparkSession
+    checkpoint_dir(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     start_col = start if isinstance(start, Column) else F.lit(start)
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    if limit > 0 and has_at_most(df, limit):
-        ordered = F.row_number().over(Window.orderBy(*order_cols))
-        return df.withColumn(out_col, (ordered - 1 + start_col).cast("long"))
-    checkpoint_dir(spark)
     n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    # Sampling the range bounds reads the rows once more than sorting them does.
+    rows = df.checkpoint(eager=True)
+    ranged = rows.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
     pid = "__range"
     idx = "__index"
     numbered = ranged.withColumn(pid, F.spark_partition_id()).withColumn(

@@ -115,13 +115,17 @@ class WarehouseInputs:
     def small_dims(self) -> tuple[bool, bool, bool]:
         return self.is_small("employees"), self.is_small("products"), self.is_small("dates")
 
-    def resolved(self, policy: str = "as_of") -> DataFrame:
-        joined = order_lines(self.table("po_lines"), self.table("po_headers"))
+    def resolved(self, policy: str = "as_of", product_id: int | None = None) -> DataFrame:
+        """Resolved lines, of one product only when it is given (its filter reaches the scan)."""
+        lines = self.table("po_lines")
+        if product_id is not None:
+            lines = lines.where(F.col("product_id") == product_id)
+        joined = order_lines(lines, self.table("po_headers"))
         small = (self.is_small("employees"), self.is_small("products"))
         return resolve_lines(joined, self.employees, self.products, policy, small_dims=small)
 
-    def fact(self, policy: str = "as_of") -> DataFrame:
-        return self.resolved(policy).select(*FACT_COLUMNS)
+    def fact(self, policy: str = "as_of", product_id: int | None = None) -> DataFrame:
+        return self.resolved(policy, product_id).select(*FACT_COLUMNS)
 
 
 def sales_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +171,7 @@ def version_trace(fact: DataFrame, products: DataFrame, product_id: int) -> Data
 
 def fact_version_trace(spark: SparkSession, data_dir: str, product_id: int = 1000) -> DataFrame:
     w = WarehouseInputs(spark, data_dir)
-    return version_trace(w.fact("as_of"), w.products, product_id)
+    return version_trace(w.fact("as_of", product_id), w.products, product_id)
 
 
 def star_view(fact: DataFrame, employees: DataFrame, products: DataFrame, dates: DataFrame,

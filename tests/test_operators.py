@@ -19,9 +19,8 @@ def test_global_row_number_matches_sorted_order(spark):
     rows = [(i % 7, f"v{i:03d}") for i in range(200)] + [(3, "v000x")]
     df = spark.createDataFrame(rows, "n int, value string").repartition(5)
     expected = sorted(rows, key=lambda r: (-r[0], r[1]))
-    for single in (0, 1000):
-        got = keys.global_row_number(df, [F.col("n").desc(), F.col("value").asc()], "rank", partitions=4,
-                                     single_task_rows=single)
+    for partitions in (1, 4):
+        got = keys.global_row_number(df, [F.col("n").desc(), F.col("value").asc()], "rank", partitions=partitions)
         numbered = sorted((r.rank, r.n, r.value) for r in got.collect())
         assert [(n, v) for _, n, v in numbered] == expected
         assert [r for r, _, _ in numbered] == list(range(1, len(rows) + 1))
@@ -29,10 +28,8 @@ def test_global_row_number_matches_sorted_order(spark):
 
 def test_global_row_number_start_and_empty(spark):
     df = spark.createDataFrame([(5,), (1,), (3,)], "k long")
-    for single in (0, 10):
-        got = sorted((r.k, r.sk) for r in keys.global_row_number(df, ["k"], "sk", start=F.lit(11),
-                                                                 single_task_rows=single).collect())
-        assert got == [(1, 11), (3, 12), (5, 13)]
+    got = sorted((r.k, r.sk) for r in keys.global_row_number(df, ["k"], "sk", start=F.lit(11)).collect())
+    assert got == [(1, 11), (3, 12), (5, 13)]
     empty = spark.createDataFrame([], "k long")
     assert keys.global_row_number(empty, ["k"], "sk").count() == 0
 
