@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from strata.llm.storage import matching, stored
 
 _BAND_GROWTH = 1.4
 PARITIES = [f"odd{k}" for k in range(4)]
+_SIEVE_WORDS = 1 << 21  # of 64 bits
 
 
 def shingles(texts: Texts, words: int) -> list[np.ndarray]:
@@ -82,30 +84,89 @@ def signatures(features: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(out)
 
 
-def parities(features: np.ndarray) -> np.ndarray:
-    """For each of 256 parts of the feature domain, whether the set has an odd number of its
-    features, as four 64-bit numbers. Every feature in which two sets differ flips one bit, so
-    they differ in at least as many features as bits."""
-    odd = np.bincount((mix(features, 14) >> np.uint64(56)).astype(np.int64), minlength=256) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def parities(features: np.ndarray, parts: int = 256) -> np.ndarray:
+    """For each of some parts of the feature domain (a power of two, at least 8), whether the
+    set has an odd number of its features, packed into bytes. Every feature in which two sets
+    differ flips one bit, so they differ in at least as many features as bits."""
+    part = (mix(features, 14) & np.uint64(parts - 1)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=parts) & 1).astype(np.uint8))
 
 
-def _describe(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Per row: id, set size, a 128-bit key of the set, its parities and its signatures."""
+def _sketch(features: np.ndarray) -> bytes:
+    """Parities in proportion to the size, for sets in which 256 of them tell too little."""
+    return parities(features, 1 << (len(features).bit_length() - 1)).tobytes() if len(features) >= 512 else b""
+
+
+def _apart(x: bytes, y: bytes) -> int:
+    """In how many features two sets differ at least, by their sketches. The longer one is
+    folded to the length of the other."""
+    one, two = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    if not len(one):
+        return 0
+    while len(two) > len(one):
+        two = two[: len(two) // 2] ^ two[len(two) // 2 :]
+    return int(np.bitwise_count(one ^ two).sum())
+
+
+def _describe(docs: DataFrame, words: int) -> DataFrame:
+    """Per row: id, set size, a 128-bit key of the set, its parities and its sketch."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             sets = shingles(Texts.of(batch.column(1)), words)
             keys = [mix(s, 21).sum(dtype=np.uint64).tobytes() + mix(s, 22).sum(dtype=np.uint64).tobytes() for s in sets]
-            marks = [signatures(s, similarity).view(np.int64) for s in sets]
-            odd = np.stack([parities(s) for s in sets])
+            odd = np.stack([parities(s).view(np.int64) for s in sets])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()), *map(pa.array, odd.T),
-                 pa.ListArray.from_arrays(np.cumsum([0] + [len(m) for m in marks]).astype(np.int32), np.concatenate(marks))],
-                names=["id", "size", "set", *PARITIES, "signatures"],
+                 pa.array([_sketch(s) for s in sets], pa.binary())],
+                names=["id", "size", "set", *PARITIES, "sketch"],
             )
 
-    return docs.mapInArrow(task, f"id long, size long, set binary, {' long, '.join(PARITIES)} long, signatures array<long>")
+    return docs.mapInArrow(task, f"id long, size long, set binary, {' long, '.join(PARITIES)} long, sketch binary")
+
+
+def _signed(docs: DataFrame, words: int, similarity: float, sieve: Broadcast | None = None) -> DataFrame:
+    """`(mark, id)` for every signature of every text. A sieve leaves out most marks that
+    only one set has, before they reach a shuffle."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            # 48 bits of a signature shuffle in fewer bytes; marks that clash only add a comparison
+            marks = [signatures(s, similarity) >> np.uint64(16) for s in shingles(Texts.of(batch.column(1)), words)]
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(m) for m in marks])
+            found = np.concatenate(marks).view(np.int64)
+            if sieve is not None:
+                held = sieve.value[found % _SIEVE_WORDS] >> (found // _SIEVE_WORDS % 64) & 1 == 1
+                ids, found = ids[held], found[held]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(ids, pa.int64())], names=["mark", "id"])
+
+    return docs.mapInArrow(task, "mark long, id long")
+
+
+def _sieve(marks: DataFrame) -> Broadcast:
+    """A bitmap of the slots of some marks. It takes 16 MB however many marks there are; with
+    very many it lets more of the others through, but it never holds back one of its own."""
+    bit = F.expr(f"shiftleft(1L, CAST(mark DIV {_SIEVE_WORDS} % 64 AS INT))")
+    words = marks.groupBy((F.col("mark") % _SIEVE_WORDS).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(_SIEVE_WORDS, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return marks.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs `(a, b)` whose sketches allow the similarity."""
+    most = (1 - similarity) / (1 + similarity)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.array([_apart(x, y) for x, y in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)], np.int64)
+            near = apart <= most * batch.column(2).to_numpy() + 1e-6
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    one = sets.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("x"))
+    two = sets.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("y"))
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "x", "y")
+    return both.mapInArrow(task, "a long, b long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -119,7 +180,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
             alike = common * 1000 >= np.round(similarity * 1000) * union
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike)], names=["a", "b", "alike"])
 
-    pairs = stored(pairs.distinct(), "pairs")
     ends = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "pair-ends")
     texts = matching(docs, ends, "id")
     one, two = texts.select(F.col("id").alias("a"), F.col("text").alias("x")), texts.select(F.col("id").alias("b"), F.col("text").alias("y"))
@@ -138,19 +198,17 @@ def similar_documents(
     Equal sets are one set from the start, so copies cost nothing further. Ids are integers;
     rows that repeat an id are taken for one document. Other columns are ignored."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = stored(_describe(texts, words, similarity), "shingle-sets")
-    sets = rows.where("size > 0").groupBy("set").agg(F.min("id").alias("first"))
-    sets = stored(sets, "distinct-sets")
-
-    held = rows.join(sets, (rows["set"] == sets["set"]) & (rows["id"] == sets["first"])).select("id", "size", F.explode("signatures").alias("mark"))
-    shared = held.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
-    members = stored(held.join(shared, "mark"), "shared-signatures")
-    typical = members.groupBy("id").agg(F.sum("holders").alias("fame"))
-    typical = stored(typical.join(rows.groupBy("id").agg(*(F.first(k).alias(k) for k in PARITIES)), "id"), "typical-sets")
-    groups = members.select("mark", "id", "size", F.col("id").alias("root")).join(typical, "id")
-    groups = stored(groups.select("mark", "id", "size", "fame", "root", *PARITIES), "signature-groups")
-
-    roots = _connected(groups, texts, words, similarity)
+    rows = stored(_describe(texts, words), "shingle-sets")
+    sets = stored(rows.where("size > 0").groupBy("set").agg(F.min("id").alias("first")), "distinct-sets")
+    copies = stored(rows.select("id").join(sets.select(F.col("first").alias("id")), "id", "left_anti"), "copied-sets")
+    single = matching(texts, copies, "id", "left_anti")
+
+    # signatures are made twice, which is cheaper than keeping and moving them all
+    repeated = _signed(single, words, similarity).groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
+    sieve = _sieve(repeated.select("mark"))
+    members = stored(_signed(single, words, similarity, sieve).distinct(), "shared-signatures")
+    known = stored(matching(rows, stored(members.select("id").distinct(), "typical-ids"), "id").dropDuplicates(["id"]), "typical-sets")
+    roots = _connected(_groups(members, known), known, texts, words, similarity)
     of_set = sets.join(roots, sets["first"] == roots["node"], "left").select(
         F.col("set").alias("of_set"), F.coalesce("component", "first").alias("component")
     )
@@ -160,10 +218,21 @@ def similar_documents(
     )
 
 
-def _connected(groups: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Signature groups `(mark, id, size, fame, root)` with parities, from `(mark, id)`. Of the
+    groups with the same members, which similar sets leave in great number, one is kept."""
+    who = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"who{k}") for k in range(2)]
+    kinds = members.groupBy("mark").agg(F.count("*").alias("holders"), *who).where("holders > 1")
+    kinds = stored(kinds.groupBy("holders", "who0", "who1").agg(F.min("mark").alias("mark"), F.count("*").alias("times")), "signature-kinds")
+    held = stored(members.join(kinds.select("mark", (F.col("holders") * F.col("times")).alias("weight")), "mark"), "group-members")
+    famous = held.groupBy("id").agg(F.sum("weight").alias("fame")).join(sets.select("id", "size", *PARITIES), "id")
+    return stored(held.select("mark", "id").join(famous, "id").select("mark", "id", "size", "fame", F.col("id").alias("root"), *PARITIES), "signature-groups")
+
+
+def _connected(groups: DataFrame, sets: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """`(node, component)` of all sets that are similar to others in their signature groups
     `(mark, id, size, fame, root)`; `root` is the component known so far. Only pairs whose
-    sizes and parities allow the similarity are compared.
+    sizes, parities and sketches (in `sets`) allow the similarity are compared.
 
     Each pass compares every group's members with its most typical ones, its hubs: one in the
     first pass, then up to 64, 4096 and so on, and only with sets that aren't connected to them yet. Hubs leave the group, having met all members.
@@ -185,8 +254,10 @@ def _connected(groups: DataFrame, texts: DataFrame, words: int, similarity: floa
         pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        met = stored(_verified(pairs, texts, words, similarity), "compared-pairs")
-        compared = met.select("a", "b") if compared is None else compared.unionByName(met.select("a", "b"))
+        pairs = stored(pairs, "pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        likely = stored(_possible(pairs, sets, similarity), "likely-pairs")
+        met = stored(_verified(likely, texts, words, similarity), "compared-pairs")
         found = met.where("alike").select("a", "b")
         roots = components(found if links is None else links.unionByName(found))
         links = roots.select(F.col("node").alias("a"), F.col("component").alias("b"))

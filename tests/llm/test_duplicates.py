@@ -61,6 +61,13 @@ def test_similar_documents_equal_brute_force(spark):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_long_similar_documents_are_linked_across_sketch_sizes(spark):
+    base = words(5, 1100, 10**6).split()
+    texts = {1: base, 2: base[:980], 3: base[:700], 4: words(6, 600, 10**6).split() + base[:300], 5: words(7, 1050, 10**6).split()}
+    found = similar_documents(documents(spark, [(i, " ".join(t)) for i, t in texts.items()])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
+
+
 def test_suffix_arrays_equal_sorting():
     for size, kinds in ((1, 1), (300, 1), (400, 2), (500, 4)):
         text = np.random.default_rng(size).integers(97, 97 + kinds, size).astype(np.uint8)
