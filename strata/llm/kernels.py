@@ -44,13 +44,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RangeHashes:
-    """64-bit hashes of any byte ranges of one buffer, from one running sum."""
+    """64-bit hashes of any ranges of one buffer, of bytes or code points, from one running sum."""
 
     def __init__(self, data: np.ndarray):
         size = 1 << max(16, int(len(data)).bit_length())
         self._up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * self._up[: len(data)], out=self._sums[1:])
+        np.cumsum((_BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64), 31)) * self._up[: len(data)], out=self._sums[1:])
 
     def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self._sums[end] - self._sums[start]) * self._down[start]

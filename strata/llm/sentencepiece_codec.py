@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.kernels import blocks
-from strata.llm.subwords import WordCache
+from strata.llm.kernels import RangeHashes, blocks
+from strata.llm.subwords import WordCache, take_runs
 
 SPACE = "▁"  # the sign that stands for a space in pieces
 _ITSELF = "\udc00"  # stands for that sign where a text has it; no text can hold a lone surrogate
@@ -40,7 +40,7 @@ class Codec:
         count = model.get_piece_size()
         self.bytes_of = [b""] * count
         self.byte_ids = [model.unk_id()] * 256
-        self.pieces: dict[str, tuple[float, int]] = {}
+        self.pieces: dict[str, tuple[int, int]] = {}  # scores in whole millionths, so that sums and ties are exact
         usual = [i for i in range(count) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         ranked = min((model.get_score(i) for i in usual), default=0) < -1000
         for i in range(count):
@@ -49,13 +49,23 @@ class Codec:
                 self.byte_ids[value], self.bytes_of[i] = i, bytes([value])
         for i in usual:
             piece, score = model.id_to_piece(i), model.get_score(i)
-            self.pieces[piece] = (-math.log(10 - score) if ranked else score, i)
+            self.pieces[piece] = (round(1e6 * (-math.log(10 - score) if ranked else score)), i)
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.pieces), default=1)
         beginnings = {p[:k]: None for p in self.pieces for k in range(1, len(p))}
         self.search = beginnings | self.pieces  # None: the beginning of a piece, but none itself
-        self.byte_score = min(s for s, _ in self.pieces.values()) - 10 if self.pieces else -10.0
-        self.words = WordCache(lambda words: [list(self.stream(w)) for w in map(_with_signs, words)])
+        self.byte_score = min((s for s, _ in self.pieces.values()), default=0) - 10_000_000
+        # pieces by the hash of their code points, for the search in many words at once
+        every = sorted(self.pieces)
+        sizes = np.array([len(p) for p in every], np.int64)
+        hashes = RangeHashes(_code_points("".join(every))).of(np.cumsum(sizes) - sizes, np.cumsum(sizes))
+        order = np.argsort(hashes)
+        self._hashes = hashes[order]
+        self._scores = np.array([self.pieces[p][0] for p in every])[order]
+        self._numbers = np.array([self.pieces[p][1] for p in every], np.int64)[order]
+        self._slots = np.zeros(1 << 22, bool)
+        self._slots[self._hashes >> np.uint64(42)] = True
+        self.words = WordCache(self._encode_words)
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text with signs for spaces, given out as soon as they are final."""
@@ -90,6 +100,60 @@ class Codec:
                     done = meet
         yield from self._path(best, done, len(text), text)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some words and the number of ids of each. The usual words, up to four
+        piece lengths long, are searched together; longer ones are streamed."""
+        texts = [_with_signs(w) for w in words]
+        long = [i for i, t in enumerate(texts) if len(t) > 4 * self.longest]
+        short = np.delete(np.arange(len(texts)), long)
+        found, sizes = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
+        for at in range(0, len(short), 20_000):
+            some = short[at : at + 20_000]
+            ids, sizes[some] = self._search_together([texts[i] for i in some.tolist()])
+            found.append(ids)
+        for i in long:
+            found.append(np.fromiter(self.stream(texts[i]), np.int64))
+            sizes[i] = len(found[-1])
+        order = np.concatenate([short, np.array(long, np.int64)])
+        starts = np.zeros(len(texts), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return take_runs(np.concatenate(found), starts, sizes), sizes
+
+    def _search_together(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The search of `stream` on many short texts: step by step, the best way to the same
+        position in each of them."""
+        lengths = np.array([len(t) for t in texts], np.int64)
+        points = _code_points("".join(texts))
+        hashes, first = RangeHashes(points), np.cumsum(lengths) - lengths
+        best = np.full((lengths.max() + 1, len(texts)), -np.inf)
+        before, number = np.zeros(best.shape, np.int64), np.full(best.shape, -1)
+        best[0] = 0.0
+        for end in range(1, len(best)):
+            rows = np.flatnonzero(lengths >= end)
+            for start in range(max(0, end - self.longest), end):
+                h = hashes.of(first[rows] + start, first[rows] + end)
+                maybe = self._slots[h >> np.uint64(42)]
+                some, h = rows[maybe], h[maybe]
+                at = np.minimum(np.searchsorted(self._hashes, h), len(self._hashes) - 1)
+                total = best[start, some] + self._scores[at]
+                better = (self._hashes[at] == h) & (total > best[end, some])
+                some = some[better]
+                best[end, some], before[end, some], number[end, some] = total[better], start, self._numbers[at[better]]
+            bare = rows[best[end, rows] == -np.inf]
+            best[end, bare], before[end, bare] = best[end - 1, bare] + self.byte_score, end - 1
+        # back from the ends: (text, position, id), the bytes of a character in reverse
+        parts, rows, place = [], np.arange(len(texts)), lengths.copy()
+        while len(rows := rows[place[rows] > 0]):
+            end = place[rows]
+            chosen = number[end, rows]
+            parts.append(np.stack([rows[chosen >= 0], end[chosen >= 0] * 4, chosen[chosen >= 0]]))
+            for row, stop in zip(rows[chosen < 0].tolist(), end[chosen < 0].tolist(), strict=True):
+                spelt = texts[row][stop - 1].replace(_ITSELF, SPACE).encode()
+                parts.append(np.array([[row] * len(spelt), range(stop * 4, stop * 4 + len(spelt)), [self.byte_ids[b] for b in spelt]]))
+            place[rows] = before[end, rows]
+        text, position, ids = np.concatenate(parts, 1)
+        return ids[np.lexsort((position, text))], np.bincount(text, minlength=len(texts))
+
     @staticmethod
     def _meeting(best: dict, at: int, reach: int, done: int) -> int:
         """The last boundary on the best paths to all positions that can still matter."""
@@ -126,6 +190,10 @@ def _words(text: str) -> list[str]:
     return text.split(" ") if text else []
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 def _with_signs(word: str) -> str:
     return SPACE + word.replace(SPACE, _ITSELF).replace(" ", SPACE)
 

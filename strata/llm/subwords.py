@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -18,11 +19,16 @@ _SPACE_ALONE = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r"(?= \S)")
 
 
+def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs `values[starts[i]:starts[i] + sizes[i]]`, one after the other."""
+    return values[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+
+
 class WordCache:
-    """Ids of words, from `encode`, which takes a list of words and returns a list of ids for
-    each. The memory is bounded: after `limit` words it starts afresh."""
+    """Ids of words, from `encode`, which takes a list of words and returns all their ids and
+    the number of ids of each. The memory is bounded: after `limit` words it starts afresh."""
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
@@ -37,14 +43,13 @@ class WordCache:
             self._clear()
         new = [w for w in dict.fromkeys(words) if w not in self._slots]
         if new:
-            found = self._encode(new)
+            found, counts = self._encode(new)
             self._slots.update(zip(new, range(len(self._slots), len(self._slots) + len(new)), strict=True))
-            self._ids = np.concatenate([self._ids, *(np.asarray(x, np.int32) for x in found)])
-            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum([len(x) for x in found])])
+            self._ids = np.concatenate([self._ids, found.astype(np.int32)])
+            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(counts)])
         slots = np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
         starts, sizes = self._bounds[slots], self._bounds[slots + 1] - self._bounds[slots]
-        before = np.cumsum(sizes) - sizes
-        ids = self._ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
+        ids = take_runs(self._ids, starts, sizes)
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0] + [len(t) for t in texts])]
         return ids, np.diff(ends)
 
@@ -62,4 +67,9 @@ def byte_bpe(path: str) -> WordCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return WordCache(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
+
+    return WordCache(encode)

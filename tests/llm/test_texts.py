@@ -112,3 +112,11 @@ def test_language_model_counts(spark):
         expected = sum(np.log10((c + 0.5) / (total + 0.5 * 5)) for c in seen)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(seen), sum(c > 0 for c in seen), total)
         assert abs(row.base_score - expected) < 1e-9 and row.score < 0
+
+
+def test_words_searched_together_equal_the_stream():
+    codec = sentencepiece_codec.codec(tokenizer("piece_bpe_32k.model"))
+    words = [w for t in ODD for w in t.split(" ")] + ["abab&&&$$$ -- ((", "x" * 500, "éé🙂"]
+    ids, sizes = codec._encode_words(words)
+    parts = np.split(ids, np.cumsum(sizes)[:-1])
+    assert [p.tolist() for p in parts] == [list(codec.stream(sentencepiece_codec._with_signs(w))) for w in words]
