@@ -2,7 +2,8 @@
 to a smoothed unigram model of words.
 
 The attention model predicts the class of the next id from the ids before it; an id's share
-of its class comes from corpus counts. Long texts are read in overlapping windows, in which
+of its class comes from corpus counts. All training texts are learnt from: tasks adjust the
+weights on their own texts, and their average starts the next round. Long texts are read in overlapping windows, in which
 every id is scored once, with the ids of the overlap as context only.
 """
 
@@ -25,6 +26,8 @@ WINDOW, FRESH = 32, 24
 #: Words that make up more than one part in so many of the corpus go to every task; by that
 #: definition there are no more of them than this.
 FREQUENT_WORDS = 3_000_000
+#: A corpus with fewer ids is read more than once, so that its weights are adjusted often enough.
+FEW_IDS = 2_000_000
 
 
 @dataclass
@@ -38,114 +41,225 @@ class AttentionModel:
     end: int
 
     def forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Class logits after each position of windows of ids, and the layers on the way."""
+        """The hidden layer after each position of windows of ids, and the layers on the way."""
         w = self.weights
         x = w["embed"][ids] + w["place"][: ids.shape[1]]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+        q, k, v = _times(x, w["query"]), _times(x, w["key"]), _times(x, w["value"])
         seen = q @ k.transpose(0, 2, 1) + _MASK[: ids.shape[1], : ids.shape[1]]
         np.exp(seen - seen.max(2, keepdims=True), out=seen)
         seen /= seen.sum(2, keepdims=True)
         h = x + seen @ v
-        u = np.tanh(h @ w["hidden"])
-        return u @ w["output"] + w["bias"], u, h, seen, x, q, k, v
+        return np.tanh(_times(h, w["hidden"])), h, seen, x, q, k, v
 
-    def gradients(self, ids: np.ndarray, targets: np.ndarray) -> tuple[dict[str, np.ndarray], float]:
+    def gradients(self, ids: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+        """Of the mean loss; "embed" has a row for each position of the windows."""
         w = self.weights
-        z, u, h, seen, x, q, k, v = self.forward(ids)
-        p = np.exp(z - z.max(2, keepdims=True))
-        p /= p.sum(2, keepdims=True)
-        at = np.ogrid[: len(ids), : ids.shape[1]]
-        loss = -np.log(p[at[0], at[1], targets] + 1e-12).mean()
-        p[at[0], at[1], targets] -= 1
-        p /= targets.size
+        u, h, seen, x, q, k, v = self.forward(ids)
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        du = (p @ w["output"].T) * (1 - u * u)
-        dh = du @ w["hidden"].T
+        p = flat(u) @ w["output"] + w["bias"]
+        np.exp(p - p.max(1, keepdims=True), out=p)
+        p /= p.sum(1, keepdims=True)
+        p[np.arange(len(p)), targets.ravel()] -= 1
+        p /= len(p)
+        du = (p @ w["output"].T).reshape(u.shape) * (1 - u * u)
+        dh = _times(du, w["hidden"].T)
         dv, ds = seen.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
         ds = seen * (ds - (ds * seen).sum(2, keepdims=True))
         dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-        dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, ids, dx)
+        dx = dh + _times(dq, w["query"].T) + _times(dk, w["key"].T) + _times(dv, w["value"].T)
         return {
-            "embed": embed, "place": dx.sum(0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk),
-            "value": flat(x).T @ flat(dv), "hidden": flat(h).T @ flat(du), "output": flat(u).T @ flat(p), "bias": flat(p).sum(0),
-        }, float(loss)
+            "embed": flat(dx), "place": np.pad(dx.sum(0), ((0, WINDOW - ids.shape[1]), (0, 0))), "query": flat(x).T @ flat(dq),
+            "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv), "hidden": flat(h).T @ flat(du), "output": flat(u).T @ p, "bias": p.sum(0),
+        }
 
     def scores(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """log10 probability of each text, its end included, from the ids of all texts."""
         stops = np.cumsum(sizes + 1)
-        full = np.insert(ids, np.cumsum(sizes), self.end)
-        before = np.concatenate([[self.end], full[:-1]])
+        before, full = _stream(ids, sizes, self.end)
         windows = -(-np.maximum(sizes + 1 - WINDOW, 0) // FRESH) + 1
         text = np.repeat(np.arange(len(sizes)), windows)
         number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
         start = (stops - sizes - 1)[text] + number * FRESH
         each, place = np.zeros(len(full), np.float32), np.arange(WINDOW)
-        for at in range(0, len(text), 512):
-            some = slice(at, at + 512)
+        for at in range(0, len(text), 256):
+            some = slice(at, at + 256)
             places = start[some, None] + place
             fresh = (places < stops[text[some], None]) & ((number[some, None] == 0) | (place >= WINDOW - FRESH))
-            z = self.forward(before[np.minimum(places, len(full) - 1)])[0][fresh]
+            z = self.forward(before[np.minimum(places, len(full) - 1)])[0][fresh] @ self.weights["output"] + self.weights["bias"]
             chosen = full[places[fresh]]
-            top = z.max(1)
-            each[places[fresh]] = z[np.arange(len(z)), self.classes[chosen]] - top - np.log(np.exp(z - top[:, None]).sum(1)) + self.share[chosen]
+            z -= z.max(1, keepdims=True)
+            own = z[np.arange(len(z)), self.classes[chosen]]
+            each[places[fresh]] = own - np.log(np.exp(z, out=z).sum(1)) + self.share[chosen]
         return segment_sums(each.astype(float), np.concatenate([[0], stops])) / np.log(10)
 
 
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def word_classes(ids: np.ndarray, vocabulary: int, classes: int, seed: int = 3) -> np.ndarray:
-    """Group ids that follow similar ids: k-means over what stands before each, by the most
-    frequent predecessors. Ids that don't occur join the last class."""
-    counts = np.bincount(ids, minlength=vocabulary)
-    common = np.argsort(-counts)[:256]
-    column = np.full(vocabulary, 256)
-    column[common] = np.arange(len(common))
-    rows, row_of = np.flatnonzero(counts), np.zeros(vocabulary, np.int64)
-    row_of[rows] = np.arange(len(rows))
-    table = np.bincount(row_of[ids[1:]] * 257 + column[ids[:-1]], minlength=len(rows) * 257).reshape(-1, 257)
-    table = np.sqrt(table / np.maximum(table.sum(1, keepdims=True), 1)).astype(np.float32)
-    centres = table[np.argsort(-counts[rows])[:classes]]
-    for _ in range(8):
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Product of the last axis with a matrix, as a single multiplication."""
+    return (rows.reshape(-1, rows.shape[-1]) @ matrix).reshape(*rows.shape[:-1], -1)
+
+
+def _stream(ids: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids with `end` after each text, and the id before each of them."""
+    full = np.insert(ids, np.cumsum(sizes), end)
+    return np.concatenate([[end], full[:-1]]), full
+
+
+class Learner:
+    """Fits a copy of a model's weights by Adam and counts how often each was adjusted."""
+
+    def __init__(self, model: AttentionModel, rate: float, seed: int):
+        self.model = AttentionModel({k: w.copy() for k, w in model.weights.items()}, model.classes, model.share, model.end)
+        self._mean = {k: np.zeros_like(w) for k, w in model.weights.items()}
+        self._square = {k: np.zeros_like(w) for k, w in model.weights.items()}
+        self._rate, self._random = rate, np.random.Generator(np.random.PCG64(seed))
+        self.steps, self.seen = 0, np.zeros(len(model.weights["embed"]), np.int64)
+
+    def learn(self, before: np.ndarray, full: np.ndarray, batch: int = 64) -> None:
+        """One pass over windows that cover all ids, in random order."""
+        starts = np.unique(np.append(np.arange(0, len(full) - WINDOW + 1, WINDOW), max(0, len(full) - WINDOW)))
+        places = np.arange(min(WINDOW, len(full)))
+        for some in np.array_split(self._random.permutation(starts), -(-len(starts) // batch)):
+            at = some[:, None] + places
+            found = self.model.gradients(before[at], self.model.classes[full[at]])
+            rows, row_of = np.unique(before[at], return_inverse=True)
+            embed = np.zeros((len(rows), found["embed"].shape[1]), np.float32)
+            np.add.at(embed, row_of.ravel(), found["embed"])
+            self.steps += 1
+            self.seen[rows] += 1
+            now = self._rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+            for k, g in (found | {"embed": embed}).items():
+                of = rows if k == "embed" else slice(None)
+                mean = self._mean[k][of] * 0.9 + 0.1 * g
+                square = self._square[k][of] * 0.99 + 0.01 * g * g
+                self._mean[k][of], self._square[k][of] = mean, square
+                self.model.weights[k][of] -= (now * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+
+
+def word_classes(table: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
+    """Group ids that follow similar ids: k-means over how often (`table`) each of the most
+    frequent ids stands before them. Ids that don't occur join the last class."""
+    rows = np.flatnonzero(counts)
+    table = table[rows]
+    table /= np.maximum(table.sum(1, keepdims=True), 1)
+    np.sqrt(table, out=table)
+    centres = table[np.argsort(-counts[rows], kind="stable")[:classes]]
+    weight = counts[rows].astype(np.float32)
+    nearest = np.zeros(0, np.int64)
+    for _ in range(8 if len(rows) else 0):
         nearest = np.argmax(table @ centres.T - (centres**2).sum(1) / 2, 1)
-        weight = counts[rows].astype(np.float32)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, table * weight[:, None])
         total = np.bincount(nearest, weight, len(centres))
         centres = np.where(total[:, None] > 0, sums / np.maximum(total, 1)[:, None], centres).astype(np.float32)
-    out = np.full(vocabulary, len(centres) - 1)
+    out = np.full(len(counts), classes - 1)
     out[rows] = nearest
     return out
 
 
-def fit(ids: np.ndarray, counts: np.ndarray, end: int, classes: int = 64, width: int = 16, steps: int = 800,
-        batch: int = 64, rate: float = 0.01, seed: int = 3) -> AttentionModel:
-    """Train on a sample of ids by Adam; `counts` are those of the whole training corpus."""
-    random = np.random.Generator(np.random.PCG64(seed))
-    normal = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-    of = word_classes(ids, len(counts), classes)
+def _ids(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of some texts, stored as bytes, and how many each text has."""
+    texts = Texts.of(column)
+    return texts.data.view(kind).astype(np.int64), np.diff(texts.offsets) // kind.itemsize
+
+
+def _id_counts(texts: DataFrame, vocabulary: int, kind: np.dtype) -> np.ndarray:
+    """How often each id occurs in `texts` (column `ids`), the ends of texts included."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary, np.int64)
+        for batch in blocks(batches, 0):
+            total += np.bincount(_stream(*_ids(batch.column(0), kind), vocabulary - 1)[1], minlength=vocabulary)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["item", "n"])
+
+    found = texts.select("ids").mapInArrow(task, "item long, n long").groupBy("item").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(vocabulary)
+    out[found["item"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _followers(texts: DataFrame, counts: np.ndarray, kind: np.dtype) -> np.ndarray:
+    """How often each id follows each of the 256 most frequent ids, and any other (last column)."""
+    vocabulary = len(counts)
+    common = np.argsort(-counts, kind="stable")[:256]
+    column = np.full(vocabulary, 256)
+    column[common] = np.arange(len(common))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary * 257, np.int32)
+        for batch in blocks(batches, 0):
+            before, full = _stream(*_ids(batch.column(0), kind), vocabulary - 1)
+            cells, n = np.unique(full * 257 + column[before], return_counts=True)
+            total[cells] += n.astype(np.int32)
+        some = np.flatnonzero(total)
+        for part in np.array_split(some, len(some) // 1_000_000 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part].astype(np.int64))], names=["cell", "n"])
+
+    found = texts.select("ids").mapInArrow(task, "cell int, n long").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    out = np.zeros(vocabulary * 257, np.float32)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return out.reshape(-1, 257)
+
+
+def _averaged(texts: DataFrame, model: AttentionModel, rate: float, repeats: int, kind: np.dtype, seed: int) -> AttentionModel:
+    """Let each task learn from all of its texts, and average what the tasks have learnt: an
+    embedding by how often a task adjusted it, other weights by the task's steps.
+
+    Weights travel as rows of one width. They are added as whole numbers, so that the order
+    in which tasks finish doesn't change the result."""
+    width, unit = model.weights["embed"].shape[1], float(1 << 20)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    names = [f"w{i}" for i in range(width)]
+
+    def as_rows(weights: dict[str, np.ndarray]) -> np.ndarray:
+        return np.concatenate([np.append(w.ravel(), np.zeros(-w.size % width, w.dtype)).reshape(-1, width) for w in weights.values()])
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(shared.value, rate, seed)
+        for batch in blocks(batches, 0):
+            stream = _stream(*_ids(batch.column(0), kind), learner.model.end)
+            for _ in range(repeats):
+                learner.learn(*stream)
+        if learner.steps:
+            rows = as_rows(learner.model.weights)
+            times = np.append(learner.seen, np.full(len(rows) - len(learner.seen), learner.steps))
+            some = np.flatnonzero(times)
+            sums = np.rint(rows[some] * (times[some, None] * unit)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(times[some]), *(pa.array(c) for c in sums.T)], names=["at", "n", *names])
+
+    found = texts.select("ids").mapInArrow(task, "at long, n long, " + ", ".join(f"{c} long" for c in names))
+    found = found.groupBy("at").agg(*(F.sum(c).alias(c) for c in ["n", *names])).toArrow()
+    rows = as_rows(model.weights)
+    rows[found["at"].to_numpy()] = np.stack([found[c].to_numpy() for c in names], 1) / (found["n"].to_numpy()[:, None] * unit)
+    weights, at = {}, 0
+    for k, w in model.weights.items():
+        size = -(-w.size // width)
+        weights[k], at = rows[at : at + size].ravel()[: w.size].reshape(w.shape), at + size
+    return AttentionModel(weights, model.classes, model.share, model.end)
+
+
+def fit(texts: DataFrame, vocabulary: int, kind: np.dtype, classes: int = 64, width: int = 16, rounds: int = 4, rate: float = 0.01, seed: int = 3) -> AttentionModel:
+    """Learn from every row of `texts` (columns `row` and `ids`). Each round takes another share
+    of the rows, at a falling rate. Few texts are read several times."""
+    counts = _id_counts(texts, vocabulary, kind)
+    of = word_classes(_followers(texts, counts, kind), counts, classes)
     smooth = counts + 0.01
     share = np.log(smooth / np.bincount(of, smooth, classes)[of]).astype(np.float32)
     first = np.log(np.bincount(of, smooth, classes) / smooth.sum() + 1e-9).astype(np.float32)
-    weights = {
-        "embed": (random.standard_normal((len(counts), width)) * 0.3).astype(np.float32), "place": normal(WINDOW, width) * 0.1,
+    random = np.random.Generator(np.random.PCG64(seed))
+    normal = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
+    model = AttentionModel({
+        "embed": (random.standard_normal((vocabulary, width)) * 0.3).astype(np.float32), "place": normal(WINDOW, width) * 0.1,
         "query": normal(width, width), "key": normal(width, width), "value": normal(width, width) * 0.3,
         "hidden": normal(width, 2 * width), "output": normal(2 * width, classes) * 0.1, "bias": first,
-    }
-    model = AttentionModel(weights, of, share, end)
-    mean = {k: np.zeros_like(v) for k, v in weights.items()}
-    square = {k: np.zeros_like(v) for k, v in weights.items()}
-    for step in range(1, steps + 1 if len(ids) > WINDOW + 1 else 1):
-        at = random.integers(0, len(ids) - WINDOW, batch)[:, None] + np.arange(WINDOW + 1)
-        chosen = ids[np.minimum(at, len(ids) - 1)]
-        found, _ = model.gradients(chosen[:, :-1], of[chosen[:, 1:]])
-        now = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for k, g in found.items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            weights[k] -= (now * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
+    }, of, share, vocabulary - 1)
+    repeats = int(np.clip(FEW_IDS / max(1, counts.sum()), 1, 16))
+    for k in range(rounds if counts.any() else 0):
+        some = texts.where(F.pmod(F.xxhash64("row"), F.lit(rounds)) == k)
+        model = _averaged(some, model, rate * (1 - k / rounds), repeats, kind, seed + k)
     return model
 
 
@@ -157,59 +271,41 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), words.first
 
 
-def _corpus_counts(rows: DataFrame, tokenizer: str, vocabulary: int) -> DataFrame:
-    """How often each word (`kind` 0, by hash) and each subword id (`kind` 1) occurs."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs, by its hash."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, total = byte_bpe(tokenizer), np.zeros(vocabulary, np.int64)
         for batch in blocks(batches, 0, 4 * BLOCK_BYTES):
             words, counts = np.unique(_words(Texts.of(batch.column(0)))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(words), np.int32)), pa.array(words), pa.array(counts)], names=["kind", "item", "n"])
-            for part in blocks([batch], 0):
-                total += np.bincount(subwords.ids([byte_bpe_words(t or "") for t in part.column(0).to_pylist()])[0], minlength=vocabulary)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(some), np.int32)), pa.array(some), pa.array(total[some])], names=["kind", "item", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], names=["item", "n"])
 
-    return rows.mapInArrow(task, "kind int, item long, n long").groupBy("kind", "item").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(task, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
 
 
-def score(docs: DataFrame, tokenizer: str, training: Column | None = None, sample: int = 3000, vocabulary: int = 50_257,
+def score(docs: DataFrame, tokenizer: str, training: Column | None = None, vocabulary: int = 50_257,
           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every row of `docs`, learning from the rows where `training` holds (all of them
     by default): id, `n_tokens` (words and the end), `n_known` (those seen in training),
     `train_tokens`, `base_score` (unigram words, add 0.5) and `score` (attention model), both
     log10 probabilities of the whole text.
 
-    Counts cover all training rows; the attention weights are fitted on about `sample` of them,
-    chosen by hash, which bounds the driver's memory. `tokenizer` is a `tokenizers` file that all
-    executors can read. NULL and empty texts consist of the end alone. Repeated rows count and
-    are scored each for itself. Without training rows every word is unknown."""
-    spark, end = docs.sparkSession, vocabulary - 1
+    Counts, classes and attention weights come from all training rows. `tokenizer` is a
+    `tokenizers` file that all executors can read. NULL and empty texts consist of the end
+    alone. Repeated rows count and are scored each for itself. Without training rows every word
+    is unknown."""
+    spark, kind = docs.sparkSession, np.dtype(np.min_scalar_type(vocabulary - 1))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training if training is not None else F.lit(True), F.lit(False)).alias("train"))
-    learnt = rows.where("train").select("text")
-    counts = stored(_corpus_counts(learnt, tokenizer, vocabulary), "corpus-counts")
+    words = stored(_word_counts(rows.where("train").select("text")), "word-counts")
     texts = rows.where("train").count()
-    words = counts.where("kind = 0")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + texts, distinct + (texts > 0)
     frequent_from = total / FREQUENT_WORDS
-
-    seen = np.zeros(vocabulary)
-    subwords = counts.where("kind = 1").select("item", "n").toArrow()
-    seen[subwords["item"].to_numpy()] = subwords["n"].to_numpy()
-    seen[end] += texts
-    chosen = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < int(1e6 * min(1.0, sample / max(1, texts)))
-    some = rows.where("train").where(chosen).select("text").toArrow()["text"].to_pylist()
-    ids, sizes = byte_bpe(tokenizer).ids([byte_bpe_words(t or "") for t in some])
-    model = fit(np.insert(ids, np.cumsum(sizes), end), seen, end)
-
     frequent = words.where(F.col("n") >= frequent_from).select("item", "n").toArrow().sort_by("item")
-    known = frequent["item"].to_numpy(), frequent["n"].to_numpy()
-    shared = spark.sparkContext.broadcast((model, known))
+    known = spark.sparkContext.broadcast((frequent["item"].to_numpy(), frequent["n"].to_numpy()))
     floor = total + 0.5 * (distinct + 1)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (model, (items, numbers)), subwords = shared.value, byte_bpe(tokenizer)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (items, numbers), subwords = known.value, byte_bpe(tokenizer)
         row = TaskContext.get().partitionId() << 40
         for batch in blocks(batches):
             hashes, first = _words(Texts.of(batch.column(1)))
@@ -217,18 +313,28 @@ def score(docs: DataFrame, tokenizer: str, training: Column | None = None, sampl
             common = items[at] == hashes if len(items) else np.zeros(len(hashes), bool)
             logs = np.where(common, np.log10((numbers[at] if len(items) else 0) + 0.5), 0.0)
             ids, sizes = subwords.ids([byte_bpe_words(t or "") for t in batch.column(1).to_pylist()])
+            ends = np.concatenate([[0], np.cumsum(sizes * kind.itemsize)]).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(kind))])
             rest = np.concatenate([[0], np.cumsum(~common)])[first].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(batch.num_rows)), batch.column(0), pa.array(np.diff(first)), pa.array(segment_sums(common.astype(np.int64), first)),
-                 pa.array(segment_sums(logs, first)), pa.array(model.scores(ids, sizes)), pa.ListArray.from_arrays(rest, pa.array(hashes[~common]))],
-                names=["row", "id", "words", "common", "logs", "score", "rare"],
+                [pa.array(row + np.arange(batch.num_rows)), batch.column(0), batch.column(2), pa.array(np.diff(first)), pa.array(segment_sums(common.astype(np.int64), first)),
+                 pa.array(segment_sums(logs, first)), packed, pa.ListArray.from_arrays(rest, pa.array(hashes[~common]))],
+                names=["row", "id", "train", "words", "common", "logs", "ids", "rare"],
             )
             row += batch.num_rows
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    scored = stored(rows.select("id", "text").mapInArrow(task, f"row long, id {kind}, words long, common long, logs double, score double, rare array<long>"), "scored-texts")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    encoded = stored(rows.mapInArrow(encode, f"row long, id {id_type}, train boolean, words long, common long, logs double, ids binary, rare array<long>"), "encoded-texts")
+    shared = spark.sparkContext.broadcast(fit(encoded.where("train").select("row", "ids"), vocabulary, kind))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, 0):
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(shared.value.scores(*_ids(batch.column(0), kind)))], names=[*columns, "score"])
+
+    columns = ["row", "id", "words", "common", "logs"]
+    scored = stored(encoded.select("ids", *columns).mapInArrow(judge, f"row long, id {id_type}, words long, common long, logs double, score double"), "scored-texts")
     # the other words meet their counts in a join
-    rare = scored.select("row", F.explode("rare").alias("word"))
+    rare = encoded.select("row", F.explode("rare").alias("word"))
     rare = rare.join(words.where(F.col("n") < frequent_from).select("item", "n"), F.col("word") == F.col("item"), "left").groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("n").alias("rare_known"))
     none = F.lit(0)

@@ -114,6 +114,16 @@ def test_language_model_counts(spark):
         assert abs(row.base_score - expected) < 1e-9 and row.score < 0
 
 
+def test_language_model_learns_words_that_few_texts_hold(spark):
+    path = tokenizer("byte_bpe_50k.json")
+    words = sorted(w[1:] for w in Tokenizer.from_file(path).get_vocab() if w[0] == "Ġ" and w[1:].isascii() and w[1:].isalpha() and len(w) > 5)[:8000]
+    texts = [f"{('left', 'right')[i % 2]} {w}" for i, w in enumerate(words)] * 2
+    swapped = [f"{('right', 'left')[i % 2]} {w}" for i, w in enumerate(words)]
+    docs = spark.createDataFrame([*enumerate(texts + swapped)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in lm_scoring.score(docs, path, docs.doc_id < len(texts)).collect()}
+    assert np.mean([found[i] > found[len(texts) + i] + 0.3 for i in range(len(words))]) > 0.95
+
+
 def test_words_searched_together_equal_the_stream():
     codec = sentencepiece_codec.codec(tokenizer("piece_bpe_32k.model"))
     words = [w for t in ODD for w in t.split(" ")] + ["abab&&&$$$ -- ((", "x" * 500, "éé🙂"]
