@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.kernels import BLOCK_BYTES, RangeHashes, Texts, Words, blocks, segment_sums
+from strata.llm.kernels import BLOCK_BYTES, RangeHashes, Texts, Words, blocks
 from strata.llm.storage import stored
+from strata.llm.subwords import take_runs
 
 #: Benchmark text that is sent to all tasks at once; a larger benchmark takes several passes.
 PART_BYTES = 1_000_000
@@ -29,7 +30,8 @@ class Rules:
     """When a window matches a passage.
 
     stride: words between the starts of two document windows, which are twice as long.
-    weight: least TF-IDF weight of a window for a candidate, as a share of the lightest passage.
+    weight: least TF-IDF weight of a window for a candidate, as a share of what the
+        heaviest window of a copy holds at least, for any passage.
     cosine: least cosine in the latent space for a candidate.
     verbatim: share of a passage's words found in order that is enough by itself.
     paraphrase: share that is enough when the answer is there too.
@@ -138,7 +140,7 @@ def latent_basis(passages: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, r
 class Passages:
     """Some benchmark passages in the latent space, with their words and answers."""
 
-    def __init__(self, ids: list, texts: list[str], answers: list[str], vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray):
+    def __init__(self, ids: list, texts: list[str], answers: list[str], vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, stride: int):
         self.ids, self.vocabulary = ids, vocabulary
         self.words = [t.lower().split() for t in texts]
         self.answers = [a.lower().split() for a in answers]
@@ -146,8 +148,15 @@ class Passages:
         self.weights = np.append(idf**2, 0).astype(np.float32)
         self.terms = np.vstack([basis * idf[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
         terms, weights, first = _vectors(texts, vocabulary, idf)
-        self.least = segment_sums(weights**2, first).min()
-        self.latent = _unit(np.add.reduceat(self.terms[terms], first[:-1]))
+        self.least = min(_held(w, stride) for w in np.split(weights**2, first[1:-1]))
+        # a window is alike to a stretch of a long passage, not to all of it
+        pieces = [np.arange(a, b - stride, stride) if b - a > 4 * stride else [a] for a, b in zip(first[:-1], first[1:], strict=True)]
+        self.pieces = np.cumsum([0, *map(len, pieces)])[:-1]
+        begin = np.concatenate(pieces).astype(np.int64)
+        passage_end = np.repeat(first[1:], [len(p) for p in pieces])
+        long = np.repeat(np.diff(first) > 4 * stride, [len(p) for p in pieces])
+        sizes = np.where(long, np.minimum(begin + 2 * stride, passage_end), passage_end) - begin
+        self.latent = _unit(np.add.reduceat(self.terms[take_runs(terms, begin, sizes)], np.cumsum(sizes) - sizes))
 
     def matches(self, texts: Texts, rules: Rules) -> Iterator[tuple[int, int, float, float, float]]:
         """(document, passage, cosine, share of the passage, share of its answer)."""
@@ -169,10 +178,10 @@ class Passages:
         sizes = np.append(begin[1:], len(at))[near] - begin[near]
         bounds = np.cumsum(sizes) - sizes
         part[near] = np.add.reduceat(self.terms[at[np.arange(sizes.sum()) + np.repeat(begin[near] - bounds, sizes)]], bounds)
-        cosines = _unit(part[heavy] + part[heavy + 1] * follows[heavy, None]) @ self.latent.T
+        windows = _unit(part[heavy] + part[heavy + 1] * follows[heavy, None])
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for k, p in zip(*np.nonzero(cosines >= rules.cosine), strict=True):
-            w, size = heavy[k], len(self.words[p])
+        for w, p, cosine in self._alike(heavy, windows, rules.cosine):
+            size = len(self.words[p])
             d = int(document[w])
             low, high = max(words.first[d], begin[w] - size), min(words.first[d + 1], begin[w] + 2 * rules.stride + size)
             around = bytes(texts.data[words.starts[low] : words.ends[high - 1]]).decode("utf-8", "replace").lower().split()
@@ -181,10 +190,27 @@ class Passages:
                 continue
             answer = common_subsequence(self.answers[p], around) / max(1, len(self.answers[p]))
             if share >= rules.verbatim or answer >= rules.answer:
-                best[d, int(p)] = max(best.get((d, int(p)), (0, 0, 0)), (share, answer, float(cosines[k, p])))
+                best[d, int(p)] = max(best.get((d, int(p)), (0, 0, 0)), (share, answer, cosine))
         for (d, p), (share, answer, cosine) in best.items():
             yield d, p, cosine, share, answer
 
+    def _alike(self, windows: np.ndarray, latent: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
+        """Windows and passages with a high cosine, the highest one of the passage's stretches."""
+        for at in range(0, len(windows), 1000):
+            cosines = latent[at : at + 1000] @ self.latent.T
+            if len(self.pieces) < len(self.latent):
+                cosines = np.maximum.reduceat(cosines, self.pieces, 1)
+            for k, p in zip(*np.nonzero(cosines >= least), strict=True):
+                yield windows[at + k], p, float(cosines[k, p])
+
+
+def _held(weights: np.ndarray, stride: int) -> float:
+    """Weight of a passage's words in the window that holds most of it, where the passage lies
+    worst to the windows."""
+    total = np.cumsum(np.pad(weights, (2 * stride, 4 * stride)))
+    held = total[2 * stride :] - total[: -2 * stride]
+    return held[: len(held) // stride * stride].reshape(-1, stride).max(0).min()
+
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
@@ -220,7 +246,7 @@ def contaminated(
         idf = (np.log((1 + max(docs.count(), seen.max())) / (1 + seen)) + 0.1) ** 2
         basis = latent_basis(part.select("text"), vocabulary, idf, rules.rank)
         answers = [r["answer"] or [s for s in re.split(r"(?<=[.!?])\s+", r["text"]) if s.strip()][-1] for r in rows]
-        shared = spark.sparkContext.broadcast(Passages([r["item"] for r in rows], [r["text"] for r in rows], answers, vocabulary, idf, basis))
+        shared = spark.sparkContext.broadcast(Passages([r["item"] for r in rows], [r["text"] for r in rows], answers, vocabulary, idf, basis, rules.stride))
 
         def task(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in blocks(batches, size=BLOCK_BYTES // 4):

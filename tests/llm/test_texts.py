@@ -103,6 +103,16 @@ def test_benchmark_passages_and_paraphrases_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {*((100 + i, i) for i in range(8)), (200, 0)}
 
 
+def test_long_benchmark_passages_are_found(spark):
+    dice = random.Random(2)
+    text = lambda size: " ".join(f"t{dice.randrange(20000)}" for _ in range(size))
+    passages = [text(size) for size in (120, 150, 300, 700)]
+    docs = [(i, text(400)) for i in range(60)] + [(100 + i, f"{text(37)} {p} {text(50)}") for i, p in enumerate(passages)]
+    items = spark.createDataFrame([*enumerate(passages)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(100 + i, i) for i in range(4)}
+
+
 def test_language_model_counts(spark):
     docs = spark.createDataFrame([(1, "a b a"), (2, "A c"), (3, None), (4, "b d d")], "doc_id long, text string")
     rows = lm_scoring.score(docs, tokenizer("byte_bpe_50k.json"), docs.doc_id != 4).collect()
