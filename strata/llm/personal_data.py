@@ -118,7 +118,7 @@ def personal_data(
     told = entities.select("id", "value").distinct()
     told = told.join(F.broadcast(terms) if terms.count() <= BROADCAST_KEYS else terms, "value").groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     told = stored(told, "documents-with-terms")
-    pattern = F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.concat_ws("|", "terms"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.concat_ws("|", "terms"), F.lit(r")(?!\p{L})"))
     marked = matching(texts, told, "id").join(told, "id").groupBy("id").agg(
         F.first(find_spans(F.col("text"), pattern, "term", len(PATTERNS))).alias("more"))
     none = F.array().cast(_SPAN)

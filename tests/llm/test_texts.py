@@ -35,6 +35,15 @@ def test_words_that_disclose_an_entity_are_found(spark):
     assert "Zebediah" in [s.value for s in found.spans if s.kind == "term"]
 
 
+def test_disclosing_names_are_marked_in_any_script(spark):
+    # made-up people and addresses
+    names = ["Élodie", "MÜLLER", "Николай"]
+    rows = [(10 * k + i, f"call {name} number {i} at p{k}@example.org now") for k, name in enumerate(names) for i in range(5)]
+    rows += [(100 + i, f"call a number now and then {i}") for i in range(60)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100").collect()
+    assert all([s.value for s in r.spans if s.kind == "term"] == [names[r.doc_id // 10]] for r in found)
+
+
 def labelled(bad, count=600):
     dice = random.Random(4)
     texts, labels = [], []
