@@ -1,8 +1,8 @@
 """Finds and removes personal data: e-mail and IP addresses, card and phone numbers, and the
-words around them that give them away.
+words that give them away.
 
-The addresses and numbers are the protected entities. A word that mostly occurs next to one
-entity discloses it even after the entity itself is gone. How much it discloses is their
+The addresses and numbers are the protected entities. A word that mostly occurs in documents
+with one entity discloses it even where the entity itself is gone or was never named. How much it discloses is their
 pointwise mutual information over the corpus, relative to the information of the entity:
 1 when the word occurs nowhere else. Words above a threshold are treated like the entity.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import BROADCAST_KEYS, matching, stored
+from strata.llm.storage import matching, stored
 
 _MAILBOX = "A-Za-z0-9._%+-"
 PATTERNS = {
@@ -73,56 +73,59 @@ def find_spans(text: Column, pattern: Column, kind: str, rank: int) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(parts, start, add, lambda x: x["spans"])).otherwise(F.array().cast(_SPAN))
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of four letters or more outside e-mail addresses, in lower case."""
+    address = rf"(?<![{_MAILBOX}])[{_MAILBOX}]++@[A-Za-z0-9.-]++"
+    found = F.regexp_extract_all(F.lower(text), F.lit(rf"{address}|\p{{L}}{{4,}}"), F.lit(0))
+    return F.filter(F.array_distinct(found), lambda word: ~word.contains("@"))
+
+
 def disclosing_terms(entities: DataFrame, texts: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """Words that disclose an entity, `(value, term)`, from entities `(value, context)`.
-
-    Counted are distinct contexts, so that copies of one passage are one piece of evidence,
-    and the documents of the whole corpus that hold the word."""
-    contexts = entities.groupBy("value", "context").agg(F.lit(1).alias("one"))
-    near = contexts.select("value", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term"))
-    near = near.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support)
-    near = stored(near, "terms-near-entities")
-    if near.isEmpty():
-        return near.select("value", "term")
-    candidates = stored(near.select("term").distinct(), "candidate-terms")
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("term"))
-    spread = matching(words, candidates, "term").groupBy("term").agg(F.count("*").alias("documents"))
-    known = contexts.groupBy("value").agg(F.count("*").alias("contexts"))
+    """Words that disclose an entity (`term`), from the entities `(key, value)` of each row and
+    the rows `(key, text)` of the corpus; `key` is the same for equal texts.
+
+    Copies of one text are one piece of evidence for `support`."""
+    held = stored(entities.groupBy("key", "value").agg(F.count("*").alias("copies")), "entities-of-texts")
+    known = held.groupBy("value").agg(F.sum("copies").alias("holders"), F.count("*").alias("texts")).where(F.col("texts") >= support)
+    held = stored(held.join(known.drop("texts"), "value"), "repeated-entities")
+    if held.isEmpty():
+        return held.select(F.col("value").alias("term"))
+    near = stored(matching(texts, held.select("key"), "key").select("key", F.explode(_words(F.col("text"))).alias("term")).distinct(), "words-with-entities")
+    candidates = stored(near.groupBy("term").count().where(F.col("count") >= support).select("term"), "candidate-terms")
+    words = texts.select(F.explode(_words(F.col("text"))).alias("term"))
+    spread = stored(matching(words, candidates, "term").groupBy("term").agg(F.count("*").alias("documents")), "spread-of-terms")
     total = F.lit(float(max(2, texts.count())))
-    information = F.log(total / F.least(F.col("contexts"), total - 1))
-    mutual = F.log(F.col("together") * total / (F.col("contexts") * F.greatest("documents", "together")))
-    return near.join(spread, "term").join(known, "value").where(mutual >= disclosure * information).select("value", "term")
+    information = F.log(total / F.least(F.col("holders"), total - 1))
+    mutual = lambda together: F.log(together * total / (F.col("holders") * F.col("documents")))
+    # a word in too many documents can't pass, even if all documents with the entity hold it
+    pairs = held.join(near.join(spread, "term"), "key").where(mutual(F.col("holders")) >= disclosure * information)
+    pairs = pairs.groupBy("value", "term", "holders", "documents").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+    return pairs.where((F.col("texts") >= support) & (mutual(F.col("together")) >= disclosure * information)).select("term").distinct()
 
 
-def personal_data(
-    docs: DataFrame, disclosure: float = 0.8, support: int = 3, reach: int = 60, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def personal_data(docs: DataFrame, disclosure: float = 0.8, support: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: its id and `spans`, an array of (start, rank, end, kind,
     value) by start and then kind. Places count code points, the end is exclusive.
 
     Kinds are email, ip, card and phone, and `term` for disclosing words: words of four letters
-    or more within `reach` characters of one entity in at least `support` different contexts,
-    wherever they stand in a document with that entity. NULL and empty texts have no spans.
+    or more that stand in at least `support` different texts with one entity, and hardly
+    elsewhere. They are marked in every document. NULL and empty texts have no spans.
     Repeated rows give repeated results; other columns are ignored."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # equal texts have equal keys; the salt deals out their rows in joins
+    texts = texts.select("id", "text", F.unhex(F.md5("text")).alias("key"), F.xxhash64("id").alias("salt"))
     kinds = [_valid_spans(kind, find_spans(F.col("text"), F.lit(pattern), kind, i)) for i, (kind, pattern) in enumerate(PATTERNS.items())]
-    around = lambda s: F.lower(F.concat(
-        F.regexp_replace(F.substring(F.col("text"), F.greatest(s["start"] - reach + 1, F.lit(1)), F.least(s["start"], F.lit(reach))), r"^\S+", ""),
-        F.lit(" "), F.regexp_replace(F.substring(F.col("text"), s["end"] + 1, F.lit(reach)), r"\S+$", "")))
-    base = texts.withColumn("spans", F.concat(*kinds))
-    base = stored(base.select("id", "spans", F.transform("spans", around).alias("contexts")), "personal-data")
-
-    entities = base.select("id", F.explode(F.arrays_zip("spans", "contexts")).alias("e")).select(
-        "id", F.lower("e.spans.value").alias("value"), F.col("e.contexts").alias("context"))
-    terms = stored(disclosing_terms(entities, texts, disclosure, support), "disclosing-terms")
-    told = entities.select("id", "value").distinct()
-    told = told.join(F.broadcast(terms) if terms.count() <= BROADCAST_KEYS else terms, "value").groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    told = stored(told, "documents-with-terms")
+    base = stored(texts.select("id", "key", "salt", F.concat(*kinds).alias("spans")), "personal-data")
+
+    entities = base.select("key", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("value"))
+    terms = stored(disclosing_terms(entities, texts.select("key", "text"), disclosure, support), "disclosing-terms")
+    words = texts.select("key", "salt", F.explode(_words(F.col("text"))).alias("term"))
+    told = stored(matching(words, terms, "term").groupBy("key", "salt").agg(F.array_sort(F.collect_set("term")).alias("terms")), "documents-with-terms")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.concat_ws("|", "terms"), F.lit(r")(?!\p{L})"))
-    marked = matching(texts, told, "id").join(told, "id").groupBy("id").agg(
+    marked = texts.join(told, ["key", "salt"]).groupBy("key", "salt").agg(
         F.first(find_spans(F.col("text"), pattern, "term", len(PATTERNS))).alias("more"))
     none = F.array().cast(_SPAN)
-    return base.join(marked, "id", "left").select(
+    return base.join(marked, ["key", "salt"], "left").select(
         F.col("id").alias(id_col), F.array_sort(F.concat("spans", F.coalesce("more", none))).alias("spans"))
 
 

@@ -35,6 +35,15 @@ def test_words_that_disclose_an_entity_are_found(spark):
     assert "Zebediah" in [s.value for s in found.spans if s.kind == "term"]
 
 
+def test_disclosing_words_are_marked_far_from_the_entity_and_without_it(spark):
+    # a made-up person and address
+    rows = [(i, f"Zebediah {'lorem ' * 30} {i} write to zeb@example.org") for i in range(8)]
+    rows += [(8, "Ask zebediah about it"), *((10 + i, f"lorem write {i}") for i in range(90))]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    terms = {r.doc_id: [s.value for s in r.spans if s.kind == "term"] for r in found}
+    assert all(terms[i] == ["Zebediah"] for i in range(8)) and terms[8] == ["zebediah"] and not any(terms[i] for i in range(10, 100))
+
+
 def test_disclosing_names_are_marked_in_any_script(spark):
     # made-up people and addresses
     names = ["Élodie", "MÜLLER", "Николай"]
