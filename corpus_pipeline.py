@@ -7,7 +7,7 @@ and returns documents with their columns; the last one returns their SentencePie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontamination, exact_dedup, jaccard_join, sentencepiece_codec, toxicity
@@ -18,29 +18,47 @@ from strata.llm.storage import matching, stored
 TOXIC_FROM = 0.7
 
 
+def _identity() -> Column:
+    """Tells documents apart that share an id or have none; sorts like the id."""
+    return F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their identity as a short text."""
+    return docs.withColumn("_document", F.md5(F.to_json(_identity())))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn from all labelled documents, and drop those that score as toxic."""
     model = toxicity.train(docs, table(spark, data_dir, "labels"))
-    toxic = stored(toxicity.score(docs, model).where(F.col("score") >= TOXIC_FROM).select("doc_id"), "toxic-documents")
-    return matching(docs, toxic, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    toxic = toxicity.score(keyed, model, "_document").where(F.col("score") >= TOXIC_FROM).select("_document")
+    return matching(keyed, stored(toxic, "toxic-documents"), "_document", "left_anti").drop("_document")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with equal text."""
-    return exact_dedup.drop_exact_duplicates(docs)
+    return exact_dedup.drop_exact_duplicates(docs.withColumn("_document", _identity()), "_document").drop("_document")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group linked by a similarity of 0.8 of 5-word shingles."""
-    groups = jaccard_join.similar_documents(docs)
-    later = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return matching(docs, later, "doc_id", "left_anti")
+    # the groups need whole numbers as ids
+    numbered = docs.withColumn("_document", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
+    groups = stored(jaccard_join.similar_documents(numbered, id_col="_document").where("n_shingles > 0").select("_document", "component_id"), "near-groups")
+    shared = groups.distinct().groupBy("component_id").count().where("count > 1").select("component_id")
+    members = groups.join(shared, "component_id").distinct()
+    members = stored(numbered.select("_document", _identity().alias("who")).join(members, "_document"), "near-members")
+    first = members.groupBy("component_id").agg(F.min("who").alias("first"))
+    later = stored(members.join(first, "component_id").where(~F.col("who").eqNullSafe(F.col("first"))).select("_document"), "near-copies")
+    return matching(numbered, later, "_document", "left_anti").drop("_document")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold or paraphrase a passage of the benchmark."""
-    leaks = decontamination.contaminated(docs, table(spark, data_dir, "benchmark"))
-    return matching(docs, stored(leaks.select("doc_id"), "leaking-documents"), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    leaks = decontamination.contaminated(keyed, table(spark, data_dir, "benchmark"), id_col="_document")
+    return matching(keyed, stored(leaks.select("_document"), "leaking-documents"), "_document", "left_anti").drop("_document")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
