@@ -35,27 +35,36 @@ class Grammar:
     first: int
 
     @classmethod
-    def of(cls, ids: np.ndarray, first: int, end: int, rounds: int = 4, least: int = 8) -> Grammar:
+    def of(cls, ids: np.ndarray, first: int, end: int, least: int = 8) -> Grammar:
         """Compress ids below `first`. A round replaces every pair that occurs `least` times
-        or more, the more frequent one where two overlap, but never the id `end`."""
+        or more, the more frequent one where two overlap, but never the id `end`. Rounds go on
+        until no pair is left to replace."""
         x = ids.astype(np.int64)
         lengths, rules = np.ones(first, np.int64), [np.zeros((0, 2), np.int64)]
-        for _ in range(rounds):
-            if len(x) < 2:
-                break
+        sort = False
+        while len(x) > 1:
             pair = x[:-1] << 32 | x[1:]
-            slot = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int64)
-            holder = np.zeros(1 << _SLOTS, np.int64)
-            holder[slot] = pair  # one pair per slot; another one gets its turn in a later round
+            if sort:
+                holder, slot = np.unique(pair, return_inverse=True)
+            else:
+                slot = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+                holder = np.zeros(1 << _SLOTS, np.int64)
+                holder[slot] = pair  # one pair per slot; the others get their turn when pairs are sorted
             counted = (holder[slot] == pair) & (x[:-1] != end) & (x[1:] != end)
-            often = np.bincount(slot[counted], minlength=1 << _SLOTS)
+            often = np.bincount(slot[counted], minlength=len(holder))
             weight = np.where(counted, often[slot], 0)
             weight[weight < least] = 0
-            taken = (weight > 0) & (weight >= np.append(weight[1:], 0)) & (weight > np.append(0, weight[:-1]))
-            used = np.flatnonzero(np.bincount(slot[taken], minlength=1 << _SLOTS) >= least)
+            before, place = np.append(0, weight[:-1]), np.arange(len(weight))
+            # of neighbours that are equally frequent, every other one
+            even = (place - np.maximum.accumulate(np.where(weight != before, place, 0))) % 2 == 0
+            taken = (weight > 0) & (weight >= np.append(weight[1:], 0)) & (weight >= before) & even
+            used = np.flatnonzero(np.bincount(slot[taken], minlength=len(holder)) >= least)
             if not len(used):
-                break
-            number = np.full(1 << _SLOTS, -1)
+                if sort:
+                    break
+                sort = True
+                continue
+            number = np.full(len(holder), -1)
             number[used] = len(lengths) + np.arange(len(used))
             taken &= number[slot] >= 0
             added = np.stack([holder[used] >> 32, holder[used] & 0xFFFFFFFF], 1)

@@ -109,6 +109,13 @@ def test_token_shards_round_trip(spark, scratch):
         start += len(ids)
 
 
+def test_copies_of_a_long_text_become_few_symbols():
+    text = np.random.default_rng(7).integers(1, 50_000, 500)
+    ids = np.concatenate([np.append(text, 0)] * 40 + [np.full(1000, 9)])
+    grammar = token_store.Grammar.of(ids, 65_536, 0)
+    assert len(grammar.symbols) < 40 * 4 + 20 and (grammar.expand(grammar.symbols) == ids).all()
+
+
 def test_benchmark_passages_and_paraphrases_are_found(spark):
     dice = random.Random(1)
     word = lambda: f"t{dice.randrange(5000)}"
