@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    decontamination, exact_dedup, jaccard_join, lm_scoring, personal_data, quality, sentencepiece_codec, suffix_dedup, token_store, toxicity,
+    decontamination, exact_dedup, jaccard_join, lm_scoring, mixing, personal_data, quality, sentencepiece_codec, suffix_dedup, token_store, toxicity,
 )
 from strata.session import fresh_scratch
 
@@ -91,3 +91,9 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal text but for white space, and which one stays."""
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 1, 2 and 3 in turn."""
+    docs = table(spark, data_dir, "documents")
+    return mixing.mix(docs, mixing.rotating_weights(docs))
