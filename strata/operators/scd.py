@@ -89,10 +89,11 @@ def _next_key(dim: DataFrame, sk: str) -> Column:
     return dim.agg(F.greatest(F.coalesce(F.max(sk), F.lit(0)), F.lit(0)).cast("long") + 1).scalar()
 
 
-def number_new_rows(new_rows: DataFrame, dim: DataFrame, sk: str, key: str) -> DataFrame:
+def number_new_rows(new_rows: DataFrame, dim: DataFrame, sk: str, key: str, start: int | None = None) -> DataFrame:
     """Give new rows surrogate keys max(existing, 0) + 1, + 2, ... in business-key
-    order; existing keys never change."""
-    start = _next_key(dim, sk)
+    order; existing keys never change. ``start`` is the next key where ``dim`` holds
+    only part of the dimension."""
+    start = _next_key(dim, sk) if start is None else start
     numbered = global_row_number(new_rows, [F.col(key).asc()], sk, start=start)
     return numbered
 
@@ -158,12 +159,13 @@ def scd2_expire(dim: DataFrame, source: DataFrame, key: str, tracked: Sequence[s
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], load_ts: Column,
-               sk: str, null_safe: bool = True) -> DataFrame:
+               sk: str, null_safe: bool = True, start: int | None = None) -> DataFrame:
     """A full versioned load. A new key, a key whose current version differs, or a
     key with only closed versions gets a new current version from the load time;
     the changed key's previous version is closed at that time. History, unchanged
     keys and keys missing from the source keep their rows. ``dim`` holds real
-    members only."""
+    members only; current versions are enough if ``start``, the next surrogate key,
+    is given."""
     s = source.select(key, *tracked)
     current = dim.where(F.col("is_current") == 1)
     c_, s_ = current.alias("c"), s.alias("s")
@@ -182,7 +184,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, key: str, tracked: Sequence[st
         load_ts.cast(types["loaded_at"]).alias("loaded_at"),
         F.lit(None).cast(types["updated_at"]).alias("updated_at"),
     )
-    numbered = number_new_rows(inserts, dim, sk, key)
+    numbered = number_new_rows(inserts, dim, sk, key, start)
     return expired.unionByName(numbered.select(*dim.columns))
 
 

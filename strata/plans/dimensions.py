@@ -120,7 +120,7 @@ def load_employee_extract(dim: DataFrame, staged_extract: DataFrame, t: dt.datet
     set aside, then added back only if absent)."""
     real = dim.where(F.col("employee_sk") > 0)
     special = dim.where(F.col("employee_sk") <= 0)
-    merged = scd.scd1_merge(real, staged_extract, "employee_id", EMPLOYEE_TRACKED, ts_literal(t), "employee_sk")
+    merged = scd.scd1_merge(real, staged_extract, "employee_id", EMPLOYEE_TRACKED, at_time(t), "employee_sk")
     return merged.unionByName(special)
 
 
@@ -137,9 +137,13 @@ def build_employee_dimension_by_loads(spark: SparkSession, raw: DataFrame) -> Da
 
 
 def build_employee_dimension(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """The same dimension from the whole extract history in one pass (a backfill):
-    one shuffle on the key and one numbering instead of one merge per extract."""
-    staged, _ = stage_staff(raw)
+    """The same dimension from the raw extracts in one pass."""
+    return employees_of(spark, stage_staff(raw)[0], raw)
+
+
+def employees_of(spark: SparkSession, staged: DataFrame, raw: DataFrame) -> DataFrame:
+    """The dimension from the whole staged history in one pass (a backfill): one shuffle
+    on the key and one numbering instead of one merge per extract."""
     first = raw.agg(F.min("snapshot_at")).scalar()
     dim = scd.scd1_replay(staged, "snapshot_at", "employee_id", EMPLOYEE_TRACKED, "employee_sk")
     members = spark.createDataFrame(
@@ -152,17 +156,6 @@ def build_employee_dimension(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return dim.select(*EMPLOYEE_DIM.fieldNames()).unionByName(members)
 
 
-def employee_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee dimension after loading every extract in time order."""
-    return build_employee_dimension(spark, read_table(spark, data_dir, "staff_snapshots"))
-
-
-def employee_member_history(spark: SparkSession, data_dir: str, employee_id: int = 1) -> DataFrame:
-    """The stored row of one employee after all loads (the overwrite dimension
-    keeps one row per employee)."""
-    return employee_dim_load(spark, data_dir).where(F.col("employee_id") == employee_id)
-
-
 def employee_dim_scd1_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension built from the first extract, updated (not extended) with the
     second."""
@@ -171,9 +164,9 @@ def employee_dim_scd1_update(spark: SparkSession, data_dir: str) -> DataFrame:
     t1, t2 = first_two(extract_times(raw))
     empty = spark.createDataFrame([], EMPLOYEE_DIM)
     first = _cut(scd.scd1_merge(empty, staged.where(F.col("snapshot_at") == at_time(t1)), "employee_id",
-                                EMPLOYEE_TRACKED, ts_literal(t1), "employee_sk"))
+                                EMPLOYEE_TRACKED, at_time(t1), "employee_sk"))
     second = staged.where(F.col("snapshot_at") == at_time(t2))
-    return scd.scd1_update(first, second, "employee_id", EMPLOYEE_TRACKED, ts_literal(t2))
+    return scd.scd1_update(first, second, "employee_id", EMPLOYEE_TRACKED, at_time(t2))
 
 
 # ---------------------------------------------------------------- products
@@ -203,7 +196,7 @@ def product_source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def load_product_extract(dim: DataFrame, flat_extract: DataFrame, t: dt.datetime) -> DataFrame:
     real = dim.where(F.col("product_sk") > 0)
     special = dim.where(F.col("product_sk") <= 0)
-    merged = scd.scd2_merge(real, flat_extract, "product_id", PRODUCT_TRACKED, ts_literal(t), "product_sk")
+    merged = scd.scd2_merge(real, flat_extract, "product_id", PRODUCT_TRACKED, at_time(t), "product_sk")
     return merged.unionByName(special)
 
 
@@ -233,40 +226,29 @@ def build_product_dimension(spark: SparkSession, raw: DataFrame, flat: DataFrame
     return dim.select(*PRODUCT_DIM.fieldNames()).unionByName(members)
 
 
-def product_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every product after loading every extract in time order."""
-    raw, flat = product_source(spark, data_dir)
-    return build_product_dimension(spark, raw, flat)
-
-
 def _first_product_load(spark: SparkSession, data_dir: str):
     raw, flat = product_source(spark, data_dir)
     t1, t2 = first_two(extract_times(raw))
     empty = spark.createDataFrame([], PRODUCT_DIM)
     first = _cut(scd.scd2_merge(empty, flat.where(F.col("snapshot_at") == at_time(t1)), "product_id",
-                                PRODUCT_TRACKED, ts_literal(t1), "product_sk"))
+                                PRODUCT_TRACKED, at_time(t1), "product_sk"))
     return first, flat.where(F.col("snapshot_at") == at_time(t2)), t2
 
 
 def product_dim_expire(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first extract's versions, with those changed in the second closed."""
     first, second, t2 = _first_product_load(spark, data_dir)
-    return scd.scd2_expire(first, second, "product_id", PRODUCT_TRACKED, ts_literal(t2))
+    return scd.scd2_expire(first, second, "product_id", PRODUCT_TRACKED, at_time(t2))
 
 
 def product_keys_to_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the expire step, second-extract products whose every version is closed,
     with the values their new version must carry."""
     first, second, t2 = _first_product_load(spark, data_dir)
-    expired = _cut(scd.scd2_expire(first, second, "product_id", PRODUCT_TRACKED, ts_literal(t2)))
+    expired = _cut(scd.scd2_expire(first, second, "product_id", PRODUCT_TRACKED, at_time(t2)))
     return scd.keys_to_reopen(expired, second, "product_id").select("product_id", *PRODUCT_TRACKED)
 
 
-def product_member_history(spark: SparkSession, data_dir: str, product_id: int = 1000) -> DataFrame:
-    """Every stored version of one product."""
-    return product_dim_load(spark, data_dir).where(F.col("product_id") == product_id)
-
-
 # ---------------------------------------------------------------- dates
 
 
@@ -298,22 +280,18 @@ def build_date_dimension(spark: SparkSession, headers: DataFrame, load_ts: dt.da
     return scd.add_special_members(dim, date_special_members(spark, load_ts), "date_sk")
 
 
-def date_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_date_dimension(spark, read_table(spark, data_dir, "po_headers"))
-
-
 # ---------------------------------------------------------------- members
 
 
-def dimension_special_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The placeholder members found in the three loaded dimensions."""
-    emp = employee_dim_load(spark, data_dir).where(F.col("employee_sk") < 0).select(
+def special_members_of(employees: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """The placeholder members found in three loaded dimensions."""
+    emp = employees.where(F.col("employee_sk") < 0).select(
         F.lit("employee").alias("dimension"), F.col("employee_sk").alias("member_key"),
         F.lit(None).cast("date").alias("member_date"), F.col("title").alias("label"))
-    prod = product_dim_load(spark, data_dir).where(F.col("product_sk") < 0).select(
+    prod = products.where(F.col("product_sk") < 0).select(
         F.lit("product").alias("dimension"), F.col("product_sk").alias("member_key"),
         F.lit(None).cast("date").alias("member_date"), F.col("name").alias("label"))
-    dates = date_dim_load(spark, data_dir).where(F.col("day") < 0).select(
+    placeholders = dates.where(F.col("day") < 0).select(
         F.lit("date").alias("dimension"), F.col("day").cast("long").alias("member_key"),
         F.col("date_sk").alias("member_date"), F.lit(None).cast("string").alias("label"))
-    return emp.unionByName(prod).unionByName(dates)
+    return emp.unionByName(prod).unionByName(placeholders)

@@ -19,10 +19,6 @@ from strata.operators.lookups import dimension_is_small, lookup_key, lookup_vers
 from strata.plans.dimensions import (
     DATE_NOT_REGISTERED,
     DEFAULT_LOAD_TS,
-    build_date_dimension,
-    build_employee_dimension,
-    build_product_dimension,
-    product_source,
     ts_literal,
 )
 from strata.sources.tables import read_table
@@ -71,78 +67,6 @@ def resolve_lines(joined: DataFrame, employees: DataFrame, products: DataFrame,
     )
 
 
-class WarehouseInputs:
-    """The landed extracts and the dimensions built from them, computed once per
-    job and shared by the fact, the audit and the views."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-        self._employees = None
-        self._products = None
-        self._dates = None
-        self._small: dict[str, bool] = {}
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
-
-    @property
-    def employees(self) -> DataFrame:
-        if self._employees is None:
-            self._employees = build_employee_dimension(self.spark, self.table("staff_snapshots"))
-        return self._employees
-
-    @property
-    def products(self) -> DataFrame:
-        if self._products is None:
-            raw, flat = product_source(self.spark, self.data_dir)
-            self._products = build_product_dimension(self.spark, raw, flat)
-        return self._products
-
-    @property
-    def dates(self) -> DataFrame:
-        if self._dates is None:
-            self._dates = build_date_dimension(self.spark, self.table("po_headers"))
-        return self._dates
-
-    def is_small(self, name: str) -> bool:
-        """Size check of one dimension ('employees', 'products', 'dates'), made once."""
-        if name not in self._small:
-            self._small[name] = dimension_is_small(getattr(self, name))
-        return self._small[name]
-
-    @property
-    def small_dims(self) -> tuple[bool, bool, bool]:
-        return self.is_small("employees"), self.is_small("products"), self.is_small("dates")
-
-    def resolved(self, policy: str = "as_of", product_id: int | None = None) -> DataFrame:
-        """Resolved lines, of one product only when it is given (its filter reaches the scan)."""
-        lines = self.table("po_lines")
-        if product_id is not None:
-            lines = lines.where(F.col("product_id") == product_id)
-        joined = order_lines(lines, self.table("po_headers"))
-        small = (self.is_small("employees"), self.is_small("products"))
-        return resolve_lines(joined, self.employees, self.products, policy, small_dims=small)
-
-    def fact(self, policy: str = "as_of", product_id: int | None = None) -> DataFrame:
-        return self.resolved(policy, product_id).select(*FACT_COLUMNS)
-
-
-def sales_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line points to the product version valid at its order date."""
-    return WarehouseInputs(spark, data_dir).fact("as_of")
-
-
-def sales_fact_load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line points to its product's current version."""
-    return WarehouseInputs(spark, data_dir).fact("current")
-
-
-def sales_fact_load_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line repeated once per version of its product (the original load)."""
-    return WarehouseInputs(spark, data_dir).fact("all_versions")
-
-
 def orphan_audit(resolved: DataFrame) -> DataFrame:
     """Fact lines whose employee, product or date did not resolve."""
     flags = resolved.select(
@@ -154,10 +78,6 @@ def orphan_audit(resolved: DataFrame) -> DataFrame:
     return flags.where(F.col("missing_employee") | F.col("missing_product") | F.col("missing_date"))
 
 
-def fact_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orphan_audit(WarehouseInputs(spark, data_dir).resolved("as_of"))
-
-
 def version_trace(fact: DataFrame, products: DataFrame, product_id: int) -> DataFrame:
     """One product's fact lines with the version each points to. The product's
     versions (one per load at most) are broadcast."""
@@ -169,11 +89,6 @@ def version_trace(fact: DataFrame, products: DataFrame, product_id: int) -> Data
     )
 
 
-def fact_version_trace(spark: SparkSession, data_dir: str, product_id: int = 1000) -> DataFrame:
-    w = WarehouseInputs(spark, data_dir)
-    return version_trace(w.fact("as_of", product_id), w.products, product_id)
-
-
 def star_view(fact: DataFrame, employees: DataFrame, products: DataFrame, dates: DataFrame,
               small_dims: tuple[bool, bool, bool] | None = None) -> DataFrame:
     """One wide row per fact line with business keys and descriptions. Each
@@ -185,9 +100,11 @@ def star_view(fact: DataFrame, employees: DataFrame, products: DataFrame, dates:
 
     e = side(employees.select("employee_sk", "employee_id", "title"), small[0])
     p = side(products.select("product_sk", "product_id", "name", "model", "category", "subcategory"), small[1])
-    d = side(dates.select("date_sk", "year", "month"), small[2])
+    # a fact stored by month is joined on the month too: conditions on the date then select its partitions
+    month = ["order_month"] if "order_month" in fact.columns else []
+    d = side(dates.select("date_sk", "year", "month", *(F.trunc("date_sk", "month").alias(m) for m in month)), small[2])
     return (
-        fact.join(e, "employee_sk").join(p, "product_sk").join(d, "date_sk")
+        fact.join(e, "employee_sk").join(p, "product_sk").join(d, ["date_sk", *month])
         .select(
             "line_id", F.col("date_sk").alias("order_date"), "year", "month", "employee_id", "title",
             "product_id", "name", "model", "category", "subcategory", "quantity", "unit_price",
@@ -195,15 +112,6 @@ def star_view(fact: DataFrame, employees: DataFrame, products: DataFrame, dates:
     )
 
 
-def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = WarehouseInputs(spark, data_dir)
-    return star_view(w.fact("as_of"), w.employees, w.products, w.dates, w.small_dims)
-
-
-def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_star(spark, data_dir)
-
-
 def order_calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order dates rendered for reports, with the rounded order total."""
     h = read_table(spark, data_dir, "po_headers")

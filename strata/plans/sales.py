@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans.dimensions import DATE_NOT_REGISTERED
-from strata.plans.facts import sales_star
+from strata.plans.warehouse import sales_star
 from strata.session import checkpoint_dir
 
 TIME_GRAINS = ["year", "month", "day"]

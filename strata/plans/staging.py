@@ -135,30 +135,3 @@ def product_extract_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFr
     from strata.session import scratch_path
 
     return product_extract_roundtrip(spark, data_dir, scratch_path(spark, f"product-text-{uuid.uuid4().hex}"))
-
-
-def stage_and_write(staged: DataFrame, quarantined: DataFrame, root: str) -> DataFrame:
-    """Write an extract history's staging: the quarantined keys with their
-    extract time (a side table), the staged history, and the staging table
-    holding the latest extract; return the staged history as written. Every
-    folder is new."""
-    quarantined.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    staged.write.mode("errorifexists").parquet(f"{root}/history")
-    history = staged.sparkSession.read.parquet(f"{root}/history")
-    latest = history.agg(F.max("snapshot_at")).scalar()
-    history.where(F.col("snapshot_at") == latest).write.mode("errorifexists").parquet(f"{root}/latest")
-    return history
-
-
-def staff_staging_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    from strata.session import fresh_scratch
-
-    staged, quarantined = stage_staff(read_table(spark, data_dir, "staff_snapshots"))
-    return stage_and_write(staged, quarantined, root or fresh_scratch(spark, "stg-staff"))
-
-
-def product_staging_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    from strata.session import fresh_scratch
-
-    staged, quarantined = stage_products(read_table(spark, data_dir, "product_snapshots"))
-    return stage_and_write(staged, quarantined, root or fresh_scratch(spark, "stg-product"))

@@ -1,12 +1,12 @@
-"""Jobs that write: the warehouse refresh (including a stop and restart), the
-incident CSV job, the sentiment export; and plan shape checks."""
+"""Jobs that write: the incident CSV job, the sentiment export; and plan shape checks."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import dimensions, facts, incidents, posts, warehouse
+from strata.plans import incidents, posts, warehouse
+from strata.plans.facts import FACT_COLUMNS
 from tests.conftest import data_root
 
 
@@ -19,36 +19,6 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-class _Stop(Exception):
-    pass
-
-
-def test_refresh_resumes_after_a_stop(spark, sf001, scratch):
-    root = os.path.join(scratch, "wh")
-    steps = {"n": 0}
-    original = warehouse.Refresh.step
-
-    def stopping_step(self, name, build, fmt="orc", bucket_by=None):
-        steps["n"] += 1
-        if steps["n"] == 9:
-            raise _Stop(name)
-        return original(self, name, build, fmt, bucket_by)
-
-    warehouse.Refresh.step = stopping_step
-    try:
-        with pytest.raises(_Stop):
-            warehouse.refresh(spark, sf001, root, database="dw_stop")
-    finally:
-        warehouse.Refresh.step = original
-    first = {r.table_name: r.row_count for r in warehouse.refresh(spark, sf001, root, database="dw_stop").collect()}
-    again = {r.table_name: r.row_count for r in warehouse.refresh(spark, sf001, root, database="dw_stop").collect()}
-    assert first == again
-    assert _rows(spark.table("dw_stop.fact_sales")) == _rows(facts.sales_fact_load(spark, sf001))
-    assert _rows(spark.table("dw_stop.dim_product")) == _rows(dimensions.product_dim_load(spark, sf001))
-    assert _rows(spark.table("dw_stop.dim_employee")) == _rows(dimensions.employee_dim_load(spark, sf001))
-    assert first["dim_date"] == dimensions.date_dim_load(spark, sf001).count()
-
-
 def test_clean_incident_file_round_trip(spark, sf001, scratch):
     raw = spark.read.parquet(os.path.join(sf001, "bus_incidents.parquet"))
     # the file's own header names differ from ours; columns bind by position
@@ -76,8 +46,8 @@ def test_custom_labeler_runs_on_executors_and_passes_null(spark):
 
 
 @pytest.mark.parametrize("job", [
-    incidents.incident_value_counts, posts.post_polarity, posts.term_tfidf, facts.sales_fact_load,
-    dimensions.product_dim_load,
+    incidents.incident_value_counts, posts.post_polarity, posts.term_tfidf, warehouse.sales_fact_current,
+    warehouse.product_dimension,
 ])
 def test_no_python_in_native_jobs(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
@@ -100,7 +70,7 @@ def test_incident_export_keeps_empty_labels(spark, scratch):
 def test_fact_is_the_same_with_salted_shuffle_joins(spark, sf001, monkeypatch):
     from strata.operators import keys, lookups
 
-    broadcast = _rows(facts.sales_fact_load(spark, sf001))
+    broadcast = _rows(warehouse.sales_fact(spark, sf001))
     monkeypatch.setattr(lookups, "BROADCAST_DIMENSION_ROWS", 0)
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
@@ -108,8 +78,8 @@ def test_fact_is_the_same_with_salted_shuffle_joins(spark, sf001, monkeypatch):
         lines = spark.read.parquet(os.path.join(sf001, "po_lines.parquet"))
         hot = {r["product_id"]: r["__salts"] for r in keys.hot_keys(lines, "product_id").collect()}
         assert 1000 in hot and hot[1000] > 1
-        salted = facts.sales_fact_load(spark, sf001)
-        assert _rows(salted) == broadcast
+        salted = warehouse.Warehouse(spark, sf001).resolved("as_of")
+        assert _rows(salted.select(*FACT_COLUMNS)) == broadcast
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
@@ -140,19 +110,7 @@ def test_tfidf_is_the_same_with_salted_join(spark, sf001, monkeypatch):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_writing_jobs_return_what_the_pure_queries_return(spark, folder):
-    from strata.plans import staging
-
     d = os.path.join(data_root(), folder)
     assert _rows(incidents.clean_incidents_exported(spark, d)) == _rows(incidents.clean_incidents(spark, d))
-    assert _rows(staging.staff_staging_job(spark, d)) == _rows(staging.staff_snapshot_staging(spark, d))
-    assert _rows(staging.product_staging_job(spark, d)) == _rows(staging.product_snapshot_staging(spark, d))
     assert _rows(posts.posts_ingest_table(spark, d)) == _rows(posts.posts_ingest(spark, d))
     assert _rows(posts.sentiment_distribution_exported(spark, d)) == _rows(posts.sentiment_distribution(spark, d))
-
-
-def test_refresh_keeps_inputs_apart(spark, scratch):
-    root = os.path.join(scratch, "wh")
-    small = {r.table_name: r.row_count for r in warehouse.refresh(spark, os.path.join(data_root(), "sf0.001"), root, "dw_a").collect()}
-    other = {r.table_name: r.row_count for r in warehouse.refresh(spark, os.path.join(data_root(), "odd"), root, "dw_a").collect()}
-    assert small != other
-    assert other["fact_sales"] == facts.sales_fact_load(spark, os.path.join(data_root(), "odd")).count()
