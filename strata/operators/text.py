@@ -1,11 +1,10 @@
 """Text operators over token arrays: stop-word removal, lemmatisation, lexicon
 polarity, suffix stemming and term weights.
 
-Dictionaries are DataFrames the caller supplies. A dictionary whose size has been
-checked is shipped to the tasks once, as a scalar subquery holding a set or a
-map, and tokens are looked up inside the task without any shuffle. A larger
-dictionary is joined instead: tokens are exploded with their positions, joined on
-the key and regrouped per document in position order.
+Dictionaries are DataFrames the caller supplies, of any size. Each distinct token is
+looked up once, in all dictionaries a job needs; the answers then go back to the places
+where the token stands. Adaptive execution broadcasts the answers when they turn out to
+be small, and splits frequent tokens over several tasks when they don't.
 """
 
 from __future__ import annotations
@@ -18,10 +17,6 @@ from pyspark.sql import functions as F
 from strata.functions.text import token_key
 from strata.operators.keys import has_at_most, salted_left_join
 
-# Dictionaries up to this many entries are shipped to tasks (a shipped map is
-# searched linearly); larger ones are joined.
-SHIPPED_DICTIONARY_ROWS = 512
-
 # Suffix rules of the light English stemmer, suffix -> replacement. The longest
 # matching suffix applies, and only when at least three characters precede it.
 SUFFIX_RULES = [
@@ -39,47 +34,45 @@ MIN_STEM = 3
 BROADCAST_VOCABULARY_ROWS = 2_000_000
 
 
+# Lexicon values: the product of two of them is exact in SCORE, so its sign is too.
+ENTRY, SCORE = "decimal(18,16)", "decimal(38,32)"
+
+
 def annotate_tokens(
     df: DataFrame,
     id_col: str,
     tokens_col: str,
-    dictionary: DataFrame,
-    key: str,
-    value: Column,
     out_col: str,
-    key_fn: Callable[[Column], Column] | None = None,
-    shipped_rows: int = SHIPPED_DICTIONARY_ROWS,
+    stop_words: DataFrame | None = None,
+    lemmas: DataFrame | None = None,
+    lexicon: DataFrame | None = None,
+    key_fn: Callable[[Column], Column] = token_key,
 ) -> DataFrame:
-    """Add ``out_col``: an array of (t, v) pairs aligned with ``tokens_col``, where
-    t is the token and v the dictionary value of its key (``key_fn(token)``, or
-    the token itself), or NULL. ``dictionary`` must hold each key once.
-
-    Downstream code reads the pairs in one pass (``transform``, ``filter``,
-    ``aggregate``); indexing the array from inside a lambda would re-evaluate it
-    per element once the optimizer inlines the projection.
+    """Add ``out_col``: for each token, in order, a struct of ``token``, ``stop`` (whether
+    it is a stop word), ``lemma`` (the token itself if it has none; the smallest of
+    several), and the ``polarity`` and ``factor`` of ``key_fn(lemma)``. Dictionaries that
+    aren't given know no word. ``id_col`` must tell the rows of ``df`` apart.
     """
-    keyed = key_fn or (lambda t: t)
-    entries = dictionary.select(F.col(key).alias("k"), value.alias("v")).where(F.col("k").isNotNull())
-    vtype = entries.schema["v"].dataType
-    if has_at_most(entries, shipped_rows):
-        mapping = entries.select(F.map_from_entries(F.collect_list(F.struct("k", "v")))).scalar()
-        # Subqueries cannot sit inside a lambda, so the map is projected first.
-        shipped = df.withColumn("__dict", mapping)
-        pairs = F.transform(
-            F.col(tokens_col),
-            lambda t: F.struct(t.alias("t"), F.try_element_at(F.col("__dict"), keyed(t)).alias("v")),
-        )
-        return shipped.withColumn(out_col, pairs).drop("__dict")
-    exploded = df.select(id_col, F.posexplode(tokens_col).alias("__pos", "__tok")).withColumn("k", keyed(F.col("__tok")))
-    joined = exploded.join(entries, "k", "left")
-    regrouped = joined.groupBy(id_col).agg(
-        F.sort_array(F.collect_list(F.struct("__pos", "__tok", "v"))).alias("__vals")
-    )
-    aligned = F.coalesce(
-        F.transform("__vals", lambda s: F.struct(s["__tok"].alias("t"), s["v"].alias("v"))),
-        F.transform(F.col(tokens_col), lambda t: F.struct(t.alias("t"), F.lit(None).cast(vtype).alias("v"))),
-    )
-    return df.join(regrouped, id_col, "left").withColumn(out_col, aligned).drop("__vals")
+    places = df.select(id_col, F.posexplode(tokens_col).alias("__at", "token"))
+    words = places.select("token").distinct().withColumn("stop", F.lit(False)).withColumn("lemma", F.col("token"))
+    if stop_words is not None:
+        listed = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("__stop")).distinct()
+        words = words.join(listed, "token", "left").withColumn("stop", F.col("__stop").isNotNull()).drop("__stop")
+    if lemmas is not None:
+        forms = lemmas.groupBy(F.col("form").alias("token")).agg(F.min("lemma").alias("__lemma"))
+        words = words.join(forms, "token", "left").withColumn("lemma", F.coalesce("__lemma", "token")).drop("__lemma")
+    if lexicon is not None:
+        entry = lambda c: F.first(c, ignorenulls=True).cast("string").cast(ENTRY).alias(c)
+        entries = lexicon.groupBy(F.col("word").alias("__key")).agg(entry("polarity"), entry("factor"))
+        words = words.withColumn("__key", key_fn(F.col("lemma"))).join(entries, "__key", "left").drop("__key")
+    else:
+        words = words.select("*", *(F.lit(None).cast(ENTRY).alias(c) for c in ("polarity", "factor")))
+    told = words.where("stop OR lemma <> token OR polarity IS NOT NULL OR factor IS NOT NULL")
+    word = F.struct("__at", "token", F.coalesce("stop", F.lit(False)).alias("stop"), F.coalesce("lemma", "token").alias("lemma"), "polarity", "factor")
+    found = places.join(told, "token", "left").groupBy(id_col).agg(F.sort_array(F.collect_list(word)).alias(out_col))
+    # blank texts have no tokens, NULL texts no array
+    none = F.when(F.col(tokens_col).isNotNull(), F.array().cast(found.schema[out_col].dataType))
+    return df.join(found.withColumnRenamed(out_col, "__found"), id_col, "left").withColumn(out_col, F.coalesce("__found", none)).drop("__found")
 
 
 def join_tokens(tokens: Column) -> Column:
@@ -87,80 +80,75 @@ def join_tokens(tokens: Column) -> Column:
     return F.array_join(tokens, " ")
 
 
-def remove_stop_words(df: DataFrame, id_col: str, tokens_col: str, stop_words: DataFrame, out_col: str,
-                      word: str = "word") -> DataFrame:
+def _kept(words: str, part: str) -> Column:
+    return F.transform(F.filter(words, lambda w: ~w["stop"]), lambda w: w[part])
+
+
+def remove_stop_words(df: DataFrame, id_col: str, tokens_col: str, stop_words: DataFrame, out_col: str) -> DataFrame:
     """Drop tokens exactly equal (case-sensitive) to a listed word; the others keep
     their order and repeats."""
-    words = stop_words.select(word).where(F.col(word).isNotNull()).distinct()
-    flagged = annotate_tokens(df, id_col, tokens_col, words, word, F.lit(True), "__stop")
-    kept = F.transform(F.filter(F.col("__stop"), lambda p: p["v"].isNull()), lambda p: p["t"])
-    return flagged.withColumn(out_col, kept).drop("__stop")
+    looked = annotate_tokens(df, id_col, tokens_col, "__words", stop_words=stop_words)
+    return looked.withColumn(out_col, _kept("__words", "token")).drop("__words")
 
 
-def lemmatize(df: DataFrame, id_col: str, tokens_col: str, lemmas: DataFrame, out_col: str,
-              form: str = "form", lemma: str = "lemma") -> DataFrame:
-    """Replace each token equal to a listed form by its lemma (the smallest when a
-    form has several)."""
-    single = lemmas.groupBy(form).agg(F.min(lemma).alias(lemma))
-    looked = annotate_tokens(df, id_col, tokens_col, single, form, F.col(lemma), "__lemma")
-    replaced = F.transform(F.col("__lemma"), lambda p: F.coalesce(p["v"], p["t"]))
-    return looked.withColumn(out_col, replaced).drop("__lemma")
+def lemmatize(df: DataFrame, id_col: str, tokens_col: str, lemmas: DataFrame, out_col: str) -> DataFrame:
+    """Replace each token equal to a listed form by its lemma."""
+    looked = annotate_tokens(df, id_col, tokens_col, "__words", lemmas=lemmas)
+    return looked.withColumn(out_col, _kept("__words", "lemma")).drop("__words")
 
 
-def modifiers(lexicon: DataFrame) -> DataFrame:
-    """Lexicon words that modify the next word (negators and intensifiers)."""
-    return lexicon.where(F.col("factor").isNotNull()).select("word")
+def preprocess(df: DataFrame, id_col: str, tokens_col: str, stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame,
+               out_col: str, text_col: str | None = None) -> DataFrame:
+    """Tokens without stop words, lemmatised. Negators and intensifiers stay although they
+    may be listed as stop words, as they change the next word's score. With ``text_col``,
+    also the ``polarity`` and ``sentiment`` of what is left."""
+    modifiers = lexicon.where(F.col("factor").isNotNull()).select("word")
+    stops = stop_words.join(modifiers, "word", "left_anti")
+    looked = annotate_tokens(df, id_col, tokens_col, "__words", stops, lemmas, lexicon if text_col else None)
+    out = looked.withColumn(out_col, _kept("__words", "lemma"))
+    if text_col:
+        out = _scored(out.withColumn("__words", F.filter("__words", lambda w: ~w["stop"])), "__words", text_col)
+    return out.drop("__words")
 
 
-def polarity(df: DataFrame, id_col: str, tokens_col: str, lexicon: DataFrame, text_col: str) -> DataFrame:
+def polarity(df: DataFrame, id_col: str, tokens_col: str, lexicon: DataFrame, text_col: str,
+             key_fn: Callable[[Column], Column] = token_key) -> DataFrame:
     """Add ``polarity`` (mean token score in [-1, 1]) and ``sentiment``.
 
-    A token scores when its key (lowercased, outer non-alphanumerics trimmed) has
-    a polarity p: p, or p times the previous token's factor, clamped to [-1, 1],
-    when the previous token is a modifier. Scores are summed as decimals so
-    scores that cancel give exactly zero; no scoring token gives 0 and NULL text
-    gives NULL. One left-to-right fold carries the sum, the count and the
-    previous token's factor.
+    A token scores when its key (lowercased, outer non-alphanumerics trimmed, unless
+    ``key_fn`` says otherwise) has a polarity p: p, or p times the previous token's factor,
+    clamped to [-1, 1], when the previous token is a modifier. No scoring token gives 0 and
+    NULL text gives NULL.
     """
-    entries = lexicon.groupBy("word").agg(
-        F.first("polarity", ignorenulls=True).alias("polarity"), F.first("factor", ignorenulls=True).alias("factor")
-    )
-    # the product of two numbers with 16 decimals is exact in 32, so its sign is too
-    entry, dec = "decimal(18,16)", "decimal(38,32)"
-    value = F.struct(
-        F.col("polarity").cast("string").cast(entry).alias("p"),
-        F.col("factor").cast("string").cast(entry).alias("f"),
-    )
-    looked = annotate_tokens(df, id_col, tokens_col, entries, "word", value, "__lex", key_fn=token_key)
-    one = F.lit(1).cast(dec)
-    start = F.struct(
-        F.lit(0).cast(dec).alias("sum"), F.lit(0).alias("n"), F.lit(None).cast(entry).alias("prev")
-    )
+    looked = annotate_tokens(df, id_col, tokens_col, "__words", lexicon=lexicon, key_fn=key_fn)
+    return _scored(looked, "__words", text_col).drop("__words")
+
 
-    def step(acc: Column, pair: Column) -> Column:
-        p = pair["v"]["p"]
+def _scored(df: DataFrame, words: str, text_col: str) -> DataFrame:
+    """Polarity and sentiment of annotated tokens, by one fold from left to right. Scores
+    are summed as decimals, so that scores that cancel give exactly zero."""
+    one = F.lit(1).cast(SCORE)
+    start = F.struct(F.lit(0).cast(SCORE).alias("sum"), F.lit(0).alias("n"), F.lit(None).cast(ENTRY).alias("prev"))
+
+    def step(acc: Column, word: Column) -> Column:
+        p = word["polarity"]
         f = acc["prev"]
         # least/greatest skip NULLs, so the clamp only runs for a scoring token.
-        clamped = F.least(one, F.greatest(-one, (p * f).cast(dec)))
-        score = F.when(p.isNull(), F.lit(None)).when(f.isNotNull(), clamped).otherwise(p).cast(dec)
+        clamped = F.least(one, F.greatest(-one, (p * f).cast(SCORE)))
+        score = F.when(p.isNull(), F.lit(None)).when(f.isNotNull(), clamped).otherwise(p).cast(SCORE)
         return F.struct(
-            F.when(score.isNotNull(), (acc["sum"] + score).cast(dec)).otherwise(acc["sum"]).alias("sum"),
+            F.when(score.isNotNull(), (acc["sum"] + score).cast(SCORE)).otherwise(acc["sum"]).alias("sum"),
             (acc["n"] + F.when(score.isNotNull(), 1).otherwise(0)).alias("n"),
-            pair["v"]["f"].alias("prev"),
+            word["factor"].alias("prev"),
         )
 
-    folded = F.aggregate(F.col("__lex"), start, step)
     is_null = F.col(text_col).isNull()
+    mean = (F.col("__acc.sum") / F.col("__acc.n")).cast("double")
     return (
-        looked.withColumn("__acc", folded)
-        .withColumn(
-            "polarity",
-            F.when(is_null, F.lit(None)).when(F.col("__acc.n") == 0, F.lit(0.0)).otherwise(
-                (F.col("__acc.sum") / F.col("__acc.n")).cast("double")
-            ),
-        )
+        df.withColumn("__acc", F.aggregate(F.col(words), start, step))
+        .withColumn("polarity", F.when(is_null, F.lit(None)).when(F.col("__acc.n") == 0, F.lit(0.0)).otherwise(mean))
         .withColumn("sentiment", sentiment_label(F.col("__acc.sum"), is_null))
-        .drop("__lex", "__acc")
+        .drop("__acc")
     )
 
 

@@ -8,7 +8,7 @@ aggregates of it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import month_abbrev, parse_iso_date
@@ -343,3 +343,24 @@ def incidents_month_year_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_month(clean_incidents(spark, data_dir)).groupBy("month").agg(
         *(count(F.col("year") == y).alias(f"y{y}") for y in years), count(~F.col("year").isin(years)).alias("other_years")
     )
+
+
+# ---------------------------------------------------------------- risk
+
+RISK_FACTORS = ["route", "operator", "group_name", "garage", "borough", "event_type", "victim_category", "victim_sex", "victim_age"]
+
+
+def injury_risk(cleaned: DataFrame) -> DataFrame:
+    """How often each injury result occurs with each value of each factor, and how much more
+    often than overall (`lift`). All shares come from one count per combination."""
+    pairs = F.array(*(F.struct(F.lit(c).alias("factor"), F.col(c).alias("value")) for c in RISK_FACTORS))
+    counts = cleaned.select("injury_result", F.inline(pairs)).groupBy("factor", "value", "injury_result").agg(F.count("*").alias("n"))
+    among = lambda *keys: F.sum("n").over(Window.partitionBy(*keys))
+    share = 100 * F.col("n") / among("factor", "value")
+    overall = 100 * among("factor", "injury_result") / among("factor")
+    return counts.select("factor", "value", "injury_result", "n", share.alias("pct"), (share / overall).alias("lift"))
+
+
+def incident_injury_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which routes, operators, places, events and victims go with worse injuries."""
+    return injury_risk(clean_incidents(spark, data_dir))

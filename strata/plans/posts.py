@@ -124,23 +124,14 @@ def post_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", TX.join_tokens(F.col("lemmas")).alias("text_lemmatized"))
 
 
-def preprocess(posts: DataFrame, stops: DataFrame, lemmas: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``prepared``: tokens without stop words (modifiers such as 'not' and
-    'very' are kept, as they change the next word's score), then lemmatised."""
-    effective = stops.join(TX.modifiers(lexicon), "word", "left_anti")
-    kept = TX.remove_stop_words(with_tokens(posts), "id", "tokens", effective, "__kept")
-    return TX.lemmatize(kept, "id", "__kept", lemmas, "prepared").drop("__kept")
-
-
 def post_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = preprocess(ingested(spark, data_dir), *_dictionaries(spark, data_dir))
+    prepared = TX.preprocess(with_tokens(ingested(spark, data_dir)), "id", "tokens", *_dictionaries(spark, data_dir), "prepared")
     return prepared.select("id", TX.join_tokens(F.col("prepared")).alias("text_prepared"))
 
 
 def score_posts(posts: DataFrame, stops: DataFrame, lemmas: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Posts with ``polarity`` and ``sentiment``."""
-    prepared = preprocess(posts, stops, lemmas, lexicon)
-    return TX.polarity(prepared, "id", "prepared", lexicon, "text")
+    return TX.preprocess(with_tokens(posts), "id", "tokens", stops, lemmas, lexicon, "prepared", text_col="text")
 
 
 def post_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +157,48 @@ def posts_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy(F.to_date("created_at").alias("day"), "sentiment").agg(F.count("*").alias("n"))
 
 
+LABELS = ["positive", "negative", "neutral"]
+
+
+def compare_preparations(posts: DataFrame, stops: DataFrame, lemmas: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Score hand-labeled posts (``id``, ``text``, ``truth``) once per way to prepare their
+    text, and count per method and label how often the score is right."""
+    prepared = TX.preprocess(with_tokens(posts), "id", "tokens", stops, lemmas, lexicon, "prepared")
+    keys = lambda tokens: F.transform(tokens, TF.token_key)
+    methods = {
+        "none": keys(F.col("tokens")),
+        "stop_words_lemmas": keys(F.col("prepared")),
+        "special_chars": keys(TF.tokens(TF.clean_special_chars(F.col("text")))),
+        "emoji": keys(TF.tokens(TF.remove_emoji(F.col("text")))),
+        "stemming": F.transform(keys(F.col("tokens")), lambda key: TX.stem(key)),
+    }
+    ways = F.explode(F.array(*(F.struct(F.lit(m).alias("method"), k.alias("keys")) for m, k in methods.items())))
+    tried = prepared.select("id", "text", "truth", ways.alias("way")).select(
+        F.concat_ws(":", "way.method", "id").alias("trial"), "way.method", "way.keys", "text", "truth")
+    scored = TX.polarity(tried, "trial", "keys", lexicon, "text", key_fn=lambda key: key)
+    # a post counts once under its true label and once under the one it was given
+    roles = F.array(
+        F.struct(F.col("truth").alias("label"), F.lit(1).alias("annotated"), F.lit(0).alias("predicted"), F.lit(0).alias("hit")),
+        F.struct(F.col("sentiment").alias("label"), F.lit(0).alias("annotated"), F.lit(1).alias("predicted"), (F.col("truth") == F.col("sentiment")).cast("int").alias("hit")),
+    )
+    every = F.array(*(F.struct(F.lit(m).alias("method"), F.lit(x).alias("label")) for m in methods for x in LABELS))
+    frame = posts.sparkSession.range(1).select(F.inline(every))
+    counts = scored.select("method", F.inline(roles)).groupBy("method", "label").agg(
+        *(F.sum(c).alias(c) for c in ("annotated", "predicted", "hit")))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return frame.join(counts, ["method", "label"], "left").select(
+        "method", "label", number("annotated").alias("annotated"), number("predicted").alias("predicted"), number("hit").alias("hits"),
+        F.try_divide("hit", "predicted").alias("precision"), F.try_divide("hit", "annotated").alias("recall"))
+
+
+def sentiment_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and misses of five ways to prepare posts for sentiment scoring. The true label is
+    the one on a post's latest fetch."""
+    posts = ingested(spark, data_dir).withColumnRenamed("annotated_sentiment", "truth")
+    labeled = posts.where(F.col("truth").isin(LABELS) & F.col("text").isNotNull())
+    return compare_preparations(labeled, *_dictionaries(spark, data_dir))
+
+
 def export_labeled_posts(scored: DataFrame, path: str) -> None:
     """Write (id, text, sentiment) as CSV with a header; texts are quoted so commas,
     quotes and newlines survive, and empty text stays distinct from NULL."""
