@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.kernels import BLOCK_BYTES, RangeHashes, Texts, Words, blocks
+from strata.llm.kernels import BLOCK_BYTES, Texts, Words, blocks
 from strata.llm.storage import stored
 from strata.llm.subwords import take_runs
 
@@ -60,11 +60,8 @@ def common_subsequence(a: list, b: list) -> int:
 
 def _hashed(texts: Texts) -> tuple[np.ndarray, Words]:
     """Hash of every word, A-Z in lower case."""
-    lower = texts.lower()
-    words = lower.words()
-    if not len(words):
-        return np.zeros(0, np.uint64), words
-    return RangeHashes(lower.data).of(words.starts, words.ends), words
+    words = texts.lower().words()
+    return words.hashes(), words
 
 
 class Vocabulary:
@@ -230,7 +227,7 @@ def contaminated(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     items = benchmark.select(F.col(passage_col).alias("text"), F.col(item_col).alias("item"), answer.alias("answer"))
-    items = items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    items = items.where(F.col("text").rlike(r"(?U)\S"))
     kinds = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, {item_col} {benchmark.schema[item_col].dataType.simpleString()}"
     schema = f"{kinds}, cosine double, passage_share double, answer_share double"
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
@@ -245,7 +242,7 @@ def contaminated(
         # squared, so that the words of everyday sentences don't make passages alike
         idf = (np.log((1 + max(docs.count(), seen.max())) / (1 + seen)) + 0.1) ** 2
         basis = latent_basis(part.select("text"), vocabulary, idf, rules.rank)
-        answers = [r["answer"] or [s for s in re.split(r"(?<=[.!?])\s+", r["text"]) if s.strip()][-1] for r in rows]
+        answers = [r["answer"] or ([s for s in re.split(r"(?<=[.!?])\s+", r["text"]) if s.strip()] or [r["text"]])[-1] for r in rows]
         shared = spark.sparkContext.broadcast(Passages([r["item"] for r in rows], [r["text"] for r in rows], answers, vocabulary, idf, basis, rules.stride))
 
         def task(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.graphs import components
-from strata.llm.kernels import RangeHashes, Texts, blocks, mix
+from strata.llm.kernels import Texts, blocks, mix
 from strata.llm.storage import matching, stored
 
 _BAND_GROWTH = 1.4
@@ -34,11 +34,10 @@ _SIEVE_WORDS = 1 << 21  # of 64 bits
 def shingles(texts: Texts, words: int) -> list[np.ndarray]:
     """Per document the sorted distinct 64-bit hashes of its word n-grams, A-Z in lower
     case. A document with fewer words has one feature, its whole sequence; without words none."""
-    lower = texts.lower()
-    found = lower.words()
+    found = texts.lower().words()
     if not len(found):
         return [np.zeros(0, np.uint64)] * (len(found.first) - 1)
-    each = RangeHashes(lower.data).of(found.starts, found.ends)
+    each = found.hashes()
     grams = np.zeros(max(0, len(each) - words + 1), np.uint64)
     for k in range(words):
         grams = mix(grams * np.uint64(3) + each[k : k + len(grams)], k)

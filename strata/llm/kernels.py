@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,10 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 2_000_000
 
+#: Running sums modulo 2**64 can't tell some patterns of 1,024 letters apart. Words from this
+#: length on are hashed one by one.
+LONG_WORD = 512
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -32,7 +37,6 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     out = []
@@ -43,12 +47,16 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+#: Kept for buffers as large as a block; those of a very long text are made when it comes.
+_block_powers = lru_cache(maxsize=1)(_powers)
+
+
 class RangeHashes:
     """64-bit hashes of any ranges of one buffer, of bytes or code points, from one running sum."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, int(len(data)).bit_length())
-        self._up, self._down = _powers(size)
+        size = 1 << BLOCK_BYTES.bit_length()
+        self._up, self._down = _block_powers(size) if len(data) < size else _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((_BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64), 31)) * self._up[: len(data)], out=self._sums[1:])
 
@@ -103,6 +111,17 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        if not len(self):
+            return np.zeros(0, np.uint64)
+        data = self.texts.data
+        out = RangeHashes(data).of(self.starts, self.ends)
+        for i in np.flatnonzero(self.ends - self.starts >= LONG_WORD):
+            word = data[self.starts[i] : self.ends[i]].tobytes()
+            out[i] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return out
+
     def document(self) -> np.ndarray:
         """The document index of each word."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.kernels import BLOCK_BYTES, RangeHashes, Texts, blocks, segment_sums
+from strata.llm.kernels import Texts, blocks, segment_sums
 from strata.llm.storage import stored
 from strata.llm.subwords import byte_bpe, byte_bpe_words
 
@@ -265,17 +265,15 @@ def fit(texts: DataFrame, vocabulary: int, kind: np.dtype, classes: int = 64, wi
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, A-Z in lower case, and the bounds of the texts' words."""
-    lower = texts.lower()
-    words = lower.words()
-    hashes = RangeHashes(lower.data).of(words.starts, words.ends) if len(words) else np.zeros(0, np.uint64)
-    return hashes.view(np.int64), words.first
+    words = texts.lower().words()
+    return words.hashes().view(np.int64), words.first
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs, by its hash."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 0, 4 * BLOCK_BYTES):
+        for batch in blocks(batches, 0):
             words, counts = np.unique(_words(Texts.of(batch.column(0)))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], names=["item", "n"])
 

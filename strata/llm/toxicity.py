@@ -126,25 +126,45 @@ def fit(texts: list[str], labels: np.ndarray, buckets: int = 1 << 18, evidence:
     return ToxicityModel(weights.astype(np.float32), float(bias))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, documents: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> tuple[list[str], np.ndarray]:
-    """Texts and labels of about `documents` labelled rows, chosen by a hash of their ids."""
+def _sample(docs: DataFrame, labels: DataFrame, label: str, documents: int, id_col: str, text_col: str) -> DataFrame:
+    """Id, `_text` and `_label` of about `documents` labelled rows, chosen by a hash of their ids."""
     known = labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label).alias("_label"))
     share = min(1.0, documents / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
     texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    sample = texts.join(F.broadcast(chosen), id_col).select(id_col, "_text", "_label").toArrow().sort_by(id_col)
+    return texts.join(F.broadcast(chosen), id_col).select(id_col, "_text", "_label")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, documents: int, id_col: str = "doc_id",
+                    text_col: str = "text") -> tuple[list[str], np.ndarray]:
+    """Texts and labels of about `documents` labelled rows."""
+    sample = _sample(docs, labels, label, documents, id_col, text_col).toArrow().sort_by(id_col)
     return sample["_text"].to_pylist(), sample["_label"].to_numpy().astype(float)
 
 
 def train(docs: DataFrame, labels: DataFrame, documents: int = 8000, id_col: str = "doc_id", text_col: str = "text",
           label: str = "toxic") -> ToxicityModel:
-    """Learn from about `documents` labelled documents, which bounds what the driver holds.
-    Labels of one class only, or none, give a model that always answers that class."""
-    texts, marks = labelled_sample(docs, labels, label, documents, id_col, text_col)
-    if len(set(marks)) < 2:
-        return ToxicityModel(np.zeros(1, np.float32), 30.0 if len(marks) and marks[0] else -30.0)
-    return fit(texts, marks)
+    """Learn from about `documents` labelled documents. That bounds the task that holds them;
+    the driver gets the weights only. Labels of one class only, or none, give a model that
+    always answers that class."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if not rows:
+            return
+        sample = pa.Table.from_batches(rows).sort_by(id_col)
+        marks = sample["_label"].to_numpy().astype(float)
+        if len(set(marks)) < 2:
+            model = ToxicityModel(np.zeros(1, np.float32), 30.0 if len(marks) and marks[0] else -30.0)
+        else:
+            model = fit(sample["_text"].to_pylist(), marks)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], names=["weights", "bias"])
+
+    sample = _sample(docs, labels, label, documents, id_col, text_col)
+    found = sample.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    if found is None:
+        return ToxicityModel(np.zeros(1, np.float32), -30.0)
+    return ToxicityModel(np.frombuffer(found.weights, np.float32), found.bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

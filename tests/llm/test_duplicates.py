@@ -100,3 +100,11 @@ def test_empty_tables(spark):
     none = documents(spark, [])
     for out in (exact_duplicates(none), similar_documents(none), remove_repeated_passages(none)):
         assert out.count() == 0
+
+
+def test_patterned_long_words_are_told_apart(spark):
+    """Two words of 1,024 letters whose letters alternate by the parity of their places' bits."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    two = "".join("ba"[i.bit_count() % 2] for i in range(1024))
+    found = similar_documents(documents(spark, [(1, one), (2, two), (3, one.upper()), (3, one)]), 3, 0.9).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 1}

@@ -123,7 +123,7 @@ def test_benchmark_passages_and_paraphrases_are_found(spark):
     docs = [(i, " ".join(word() for _ in range(200))) for i in range(60)]
     docs += [(100 + i, " ".join([word() for _ in range(40)] + p + [word() for _ in range(25)])) for i, p in enumerate(passages)]
     docs += [(200, " ".join(w for k, w in enumerate(passages[0]) if k % 6)), (201, None), (202, "")]
-    items = spark.createDataFrame([*enumerate(" ".join(p) for p in passages), (99, None)], "item_id long, text string")
+    items = spark.createDataFrame([*enumerate(" ".join(p) for p in passages), (98, "\u00a0"), (99, None)], "item_id long, text string")
     found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {*((100 + i, i) for i in range(8)), (200, 0)}
 
