@@ -43,8 +43,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group linked by a similarity of 0.8 of 5-word shingles."""
-    # the groups need whole numbers as ids
-    numbered = docs.withColumn("_document", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
+    # the groups need whole numbers as ids; once written, they stay
+    numbered = stored(docs.withColumn("_document", F.monotonically_increasing_id()), "numbered-documents")
     groups = stored(jaccard_join.similar_documents(numbered, id_col="_document").where("n_shingles > 0").select("_document", "component_id"), "near-groups")
     shared = groups.distinct().groupBy("component_id").count().where("count > 1").select("component_id")
     members = groups.join(shared, "component_id").distinct()
