@@ -1,14 +1,16 @@
 """SentencePiece encoding and decoding with a streaming Viterbi search.
 
-The best segmentation of a text is found left to right. Only the positions within one
-maximal piece length can still be extended, so only they are kept; whenever the best paths
-to all of them pass through one boundary, everything before it is final and its ids are
-given out. Memory doesn't grow with the text.
+A model of the BPE kind joins neighbouring symbols, the best ranked pair first, until no
+pair is a piece. Two facts turn this into a search from left to right. Dropping the last
+piece of an encoding leaves the encoding of the shorter text, so each position has one right
+last piece: the backpointer. And a piece may follow another exactly if joining the symbols
+of just these two would keep them apart. Only the positions within one maximal piece length
+can still be extended; whenever the paths to all of them pass through one boundary,
+everything before it is final and its ids are given out. Memory doesn't grow with the text.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.kernels import RangeHashes, blocks
-from strata.llm.subwords import WordCache, take_runs
+from strata.llm.kernels import blocks
+from strata.llm.subwords import WordCache
 
 SPACE = "▁"  # the sign that stands for a space in pieces
 _ITSELF = "\udc00"  # stands for that sign where a text has it; no text can hold a lone surrogate
@@ -27,11 +29,11 @@ _SPACES_START = re.compile(r"(?<! )(?= )")
 
 
 class Codec:
-    """Pieces of a SentencePiece model with their log-probabilities.
+    """Pieces of a SentencePiece model of the BPE kind, numbered by rank.
 
-    Models of the unigram kind bring these. BPE models only rank their pieces; their
-    probabilities then follow Zipf's law, 1 / (rank + 10). Characters without a piece
-    are spelled in bytes, as is the space sign itself, so decoding restores every text."""
+    The ids are those of the SentencePiece library, with one exception: where a text has the
+    space sign itself, it is spelled in bytes, like any character without a piece, so that
+    decoding restores every text."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -40,138 +42,111 @@ class Codec:
         count = model.get_piece_size()
         self.bytes_of = [b""] * count
         self.byte_ids = [model.unk_id()] * 256
-        self.pieces: dict[str, tuple[int, int]] = {}  # scores in whole millionths, so that sums and ties are exact
-        usual = [i for i in range(count) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        ranked = min((model.get_score(i) for i in usual), default=0) < -1000
+        scores: dict[str, tuple[float, int]] = {}
         for i in range(count):
+            piece = model.id_to_piece(i)
             if model.is_byte(i):
-                value = int(model.id_to_piece(i)[1:-1], 16)
+                value = int(piece[1:-1], 16)
                 self.byte_ids[value], self.bytes_of[i] = i, bytes([value])
-        for i in usual:
-            piece, score = model.id_to_piece(i), model.get_score(i)
-            self.pieces[piece] = (round(1e6 * (-math.log(10 - score) if ranked else score)), i)
-            self.bytes_of[i] = piece.replace(SPACE, " ").encode()
-        self.longest = max(map(len, self.pieces), default=1)
-        beginnings = {p[:k]: None for p in self.pieces for k in range(1, len(p))}
-        self.search = beginnings | self.pieces  # None: the beginning of a piece, but none itself
-        self.byte_score = min((s for s, _ in self.pieces.values()), default=0) - 10_000_000
-        # pieces by the hash of their code points, for the search in many words at once
-        every = sorted(self.pieces)
-        sizes = np.array([len(p) for p in every], np.int64)
-        hashes = RangeHashes(_code_points("".join(every))).of(np.cumsum(sizes) - sizes, np.cumsum(sizes))
-        order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._scores = np.array([self.pieces[p][0] for p in every])[order]
-        self._numbers = np.array([self.pieces[p][1] for p in every], np.int64)[order]
-        self._slots = np.zeros(1 << 22, bool)
-        self._slots[self._hashes >> np.uint64(42)] = True
+            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+                scores[piece] = (-model.get_score(i), i)
+                self.bytes_of[i] = piece.replace(SPACE, " ").encode()
+        if any(score != round(score) for score, _ in scores.values()):
+            raise ValueError(f"{path} is not a model of the BPE kind: its scores are not ranks")
+
+        self.longest = max(map(len, scores), default=1)
+        ordered = sorted(scores, key=lambda p: (len(p) > 1, scores[p][0], len(p)))
+        numbers = {p: n for n, p in enumerate(ordered)}
+        self.ids = [scores[p][1] for p in ordered]
+        self.widths = [*map(len, ordered), 1]
+        self.bare = len(ordered)  # the number of any character without a piece
+        self.search = {p[:k]: None for p in ordered for k in range(1, len(p))} | numbers  # None: only the beginning of pieces
+        self._learn_joins(ordered, numbers, [scores[p][0] for p in ordered])
+        self.follows = lru_cache(1 << 18)(lambda left, right: self._apart(left, right, self._never))
         self.words = WordCache(self._encode_words)
 
+    def _learn_joins(self, ordered: list[str], numbers: dict[str, int], scores: list[float]) -> None:
+        """Which two pieces make up another one, and from which two each piece is really made."""
+        self._ranks = [int(s) if len(p) > 1 else -1 for p, s in zip(ordered, scores, strict=True)] + [-1]
+        self._never = max(self._ranks) + 2
+        self._left, self._right = [self.bare] * len(ordered), [self.bare] * len(ordered)
+        self._joined: dict[int, int] = {}
+        halves = {
+            n: [(numbers[p[:k]], numbers[p[k:]]) for k in range(1, len(p)) if p[:k] in numbers and p[k:] in numbers]
+            for p, n in numbers.items()
+        }
+        for n, pairs in halves.items():
+            self._joined.update((a << 32 | b, self._ranks[n]) for a, b in pairs)
+        for n, pairs in halves.items():
+            for a, b in pairs:
+                if a < n and b < n and self._apart(a, b, self._ranks[n]):
+                    self._left[n], self._right[n] = a, b
+
+    def _apart(self, left: int, right: int, limit: int) -> bool:
+        """Whether two neighbouring pieces come about without a join across their boundary that
+        ranks before `limit`. Undoes their joins, the latest first; of equal ranks, the left
+        one was joined first."""
+        ranks, joined, never = self._ranks, self._joined, self._never
+        while joined.get(left << 32 | right, never) >= limit:
+            if ranks[left] > ranks[right]:
+                limit, left = ranks[left], self._right[left]
+            elif ranks[right] >= 0:
+                limit, right = ranks[right] + 1, self._left[right]
+            else:
+                return True
+        return False
+
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text with signs for spaces, given out as soon as they are final."""
-        best: dict[int, tuple[float, int, int]] = {0: (0.0, 0, -1)}  # position: score, previous, id
-        done = reach = at = 0
-        search, size, nothing = self.search, len(text), ()
-        while at < size:
-            score = best[at][0]
-            if at == reach and at > done:  # no piece spans this boundary
-                yield from self._path(best, done, at, text)
-                best, done, score = {at: (0.0, at, -1)}, at, 0.0
+        search, follows, longest, size = self.search, self.follows, self.longest, len(text)
+        last = [self.bare] + [None] * longest  # the last piece up to each position, from `done` on
+        done, nothing = 0, ()
+        for at in range(size):
+            before = last[at - done]
             for end in range(at + 1, size + 1):
-                found = search.get(text[at:end], nothing)
-                if found:
-                    total = score + found[0]
-                    if end not in best or best[end][0] < total:
-                        best[end] = (total, at, found[1])
-                        if end > reach:
-                            reach = end
-                elif found is nothing:
+                piece = search.get(text[at:end], nothing)
+                if piece is nothing:
                     break
-            at += 1
-            if at not in best:
-                best[at] = (score + self.byte_score, at - 1, -1)
-                if at > reach:
-                    reach = at
-            if at - done >= 4 * self.longest:
-                meet = self._meeting(best, at, reach, done)
-                if meet > done:
-                    yield from self._path(best, done, meet, text)
-                    best = {k: v for k, v in best.items() if k >= meet}
-                    done = meet
-        yield from self._path(best, done, len(text), text)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some words and the number of ids of each. The usual words, up to four
-        piece lengths long, are searched together; longer ones are streamed."""
-        texts = [_with_signs(w) for w in words]
-        long = [i for i, t in enumerate(texts) if len(t) > 4 * self.longest]
-        short = np.delete(np.arange(len(texts)), long)
-        found, sizes = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
-        for at in range(0, len(short), 20_000):
-            some = short[at : at + 20_000]
-            ids, sizes[some] = self._search_together([texts[i] for i in some.tolist()])
-            found.append(ids)
-        for i in long:
-            found.append(np.fromiter(self.stream(texts[i]), np.int64))
-            sizes[i] = len(found[-1])
-        order = np.concatenate([short, np.array(long, np.int64)])
-        starts = np.zeros(len(texts), np.int64)
-        starts[order] = np.cumsum(sizes[order]) - sizes[order]
-        return take_runs(np.concatenate(found), starts, sizes), sizes
-
-    def _search_together(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The search of `stream` on many short texts: step by step, the best way to the same
-        position in each of them."""
-        lengths = np.array([len(t) for t in texts], np.int64)
-        points = _code_points("".join(texts))
-        hashes, first = RangeHashes(points), np.cumsum(lengths) - lengths
-        best = np.full((lengths.max() + 1, len(texts)), -np.inf)
-        before, number = np.zeros(best.shape, np.int64), np.full(best.shape, -1)
-        best[0] = 0.0
-        for end in range(1, len(best)):
-            rows = np.flatnonzero(lengths >= end)
-            for start in range(max(0, end - self.longest), end):
-                h = hashes.of(first[rows] + start, first[rows] + end)
-                maybe = self._slots[h >> np.uint64(42)]
-                some, h = rows[maybe], h[maybe]
-                at = np.minimum(np.searchsorted(self._hashes, h), len(self._hashes) - 1)
-                total = best[start, some] + self._scores[at]
-                better = (self._hashes[at] == h) & (total > best[end, some])
-                some = some[better]
-                best[end, some], before[end, some], number[end, some] = total[better], start, self._numbers[at[better]]
-            bare = rows[best[end, rows] == -np.inf]
-            best[end, bare], before[end, bare] = best[end - 1, bare] + self.byte_score, end - 1
-        # back from the ends: (text, position, id), the bytes of a character in reverse
-        parts, rows, place = [], np.arange(len(texts)), lengths.copy()
-        while len(rows := rows[place[rows] > 0]):
-            end = place[rows]
-            chosen = number[end, rows]
-            parts.append(np.stack([rows[chosen >= 0], end[chosen >= 0] * 4, chosen[chosen >= 0]]))
-            for row, stop in zip(rows[chosen < 0].tolist(), end[chosen < 0].tolist(), strict=True):
-                spelt = texts[row][stop - 1].replace(_ITSELF, SPACE).encode()
-                parts.append(np.array([[row] * len(spelt), range(stop * 4, stop * 4 + len(spelt)), [self.byte_ids[b] for b in spelt]]))
-            place[rows] = before[end, rows]
-        text, position, ids = np.concatenate(parts, 1)
-        return ids[np.lexsort((position, text))], np.bincount(text, minlength=len(texts))
-
-    @staticmethod
-    def _meeting(best: dict, at: int, reach: int, done: int) -> int:
-        """The last boundary on the best paths to all positions that can still matter."""
-        ends = {k for k in range(at, reach + 1) if k in best}
+                if piece is not None and last[end - done] is None and (at == 0 or follows(before, piece)):
+                    last[end - done] = piece
+            if last[at + 1 - done] is None:
+                last[at + 1 - done] = self.bare
+            last.append(None)
+            if (at + 1 - done) % (4 * longest) == 0:
+                meet = self._meeting(last, at + 1 - done)
+                yield from self._path(last, meet, text, done)
+                last, done = last[meet:], done + meet
+        yield from self._path(last, size - done, text, done)
+
+    def _meeting(self, last: list[int | None], at: int) -> int:
+        """The last boundary on the paths to all positions from `at` on."""
+        ends = {k for k in range(at, len(last)) if last[k] is not None}
         while len(ends) > 1:
-            last = max(ends)
-            ends.remove(last)
-            ends.add(max(done, best[last][1]))
-        return min(ends.pop(), at)
+            end = max(ends)
+            ends.remove(end)
+            ends.add(end - self.widths[last[end]])
+        return ends.pop()
 
-    def _path(self, best: dict, start: int, end: int, text: str) -> list[int]:
+    def _path(self, last: list[int | None], end: int, text: str, offset: int) -> list[int]:
         out: list[int] = []
-        while end > start:
-            _, previous, piece = best[end]
-            out += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[previous:end].replace(_ITSELF, SPACE).encode())]
-            end = previous
+        while end > 0:
+            piece = last[end]
+            if piece == self.bare:
+                out += [self.byte_ids[b] for b in reversed(text[offset + end - 1].replace(_ITSELF, SPACE).encode())]
+            else:
+                out.append(self.ids[piece])
+            end -= self.widths[piece]
         return out[::-1]
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some words and the number of ids of each."""
+        ids: list[int] = []
+        ends = [0]
+        for word in words:
+            ids.extend(self.stream(_with_signs(word)))
+            ends.append(len(ids))
+        return np.array(ids, np.int64), np.diff(ends)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, and the number of ids of each. Like SentencePiece, a space
         is put before the first word. No piece has a letter before a space, so a text may be
@@ -190,10 +165,6 @@ def _words(text: str) -> list[str]:
     return text.split(" ") if text else []
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-
-
 def _with_signs(word: str) -> str:
     return SPACE + word.replace(SPACE, _ITSELF).replace(" ", SPACE)
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from strata.llm import decontamination, lm_scoring, personal_data, quality, sentencepiece_codec, token_store, toxicity
@@ -159,9 +160,37 @@ def test_language_model_learns_words_that_few_texts_hold(spark):
     assert np.mean([found[i] > found[len(texts) + i] + 0.3 for i in range(len(words))]) > 0.95
 
 
-def test_words_searched_together_equal_the_stream():
+def test_sentencepiece_ids_are_those_of_the_library():
+    path = tokenizer("piece_bpe_32k.model")
+    codec, library = sentencepiece_codec.codec(path), SentencePieceProcessor(model_file=path)
+    pick = random.Random(5)
+    pieces = [library.id_to_piece(i).replace(sentencepiece_codec.SPACE, " ") for i in range(300, library.get_piece_size())]
+    texts = [t for t in ODD if sentencepiece_codec.SPACE not in t] + ["x" * 500, " " * 999, "ab" * 3000, "=" * 3001, "a①b"]
+    texts += ["".join(pick.choices(pieces, k=pick.randint(1, 12))) for _ in range(3000)]
+    texts += ["".join(pick.choices(letters, k=pick.randint(1, 300))) for letters in ("aab  b①e\n", "etaoins") for _ in range(300)]
+    ids, sizes = codec.encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == library.encode(texts)
+
+
+def test_sentencepiece_gives_ids_out_before_the_text_ends():
     codec = sentencepiece_codec.codec(tokenizer("piece_bpe_32k.model"))
-    words = [w for t in ODD for w in t.split(" ")] + ["abab&&&$$$ -- ((", "x" * 500, "éé🙂"]
-    ids, sizes = codec._encode_words(words)
-    parts = np.split(ids, np.cumsum(sizes)[:-1])
-    assert [p.tolist() for p in parts] == [list(codec.stream(sentencepiece_codec._with_signs(w))) for w in words]
+
+    class Watched(str):
+        """Remembers how far it was read."""
+        read = 0
+
+        def __getitem__(self, part):
+            self.read = max(self.read, part.stop if isinstance(part, slice) else part)
+            return str.__getitem__(self, part)
+
+    text = Watched("undergroundrailwaystation" * 400)
+    next(codec.stream(text))
+    assert text.read <= 6 * codec.longest
+
+
+def test_sentencepiece_takes_empty_tables_and_other_columns(spark):
+    path = tokenizer("piece_bpe_32k.model")
+    docs = spark.createDataFrame([(1, "a b", 5, "z")] * 2, "doc_id long, text string, n_pieces int, id string")
+    first, second = sentencepiece_codec.encode_documents(docs, path).collect()
+    assert first == second and first.restored and first.n_pieces == 2
+    assert sentencepiece_codec.encode_documents(docs.limit(0), path).count() == 0
