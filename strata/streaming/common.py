@@ -39,26 +39,21 @@ def ensure_sink(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], COMMIT).write.mode("append").parquet(_commits(path))
 
 
-def committed_paths(spark: SparkSession, sink: str, before: int | None = None) -> list[str]:
-    """The folder of the latest commit of each batch (one path per batch)."""
-    log = spark.read.schema(COMMIT).parquet(_commits(sink))
-    if before is not None:
-        log = log.where(F.col(BATCH_COL) < before)
-    latest = log.groupBy(BATCH_COL).agg(F.max_by("path", "committed_at").alias("path"))
-    return [r.path for r in latest.collect()]
-
-
-def read_sink(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches, each from the folder of its latest commit."""
+    log = spark.read.schema(COMMIT).parquet(_commits(path))
+    paths = [r.path for r in log.groupBy(BATCH_COL).agg(F.max_by("path", "committed_at").alias("path")).collect()]
     full = _with_batch(schema)
-    paths = committed_paths(spark, path, before)
-    if not paths:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(*paths)
+    return spark.read.schema(full).parquet(*paths) if paths else spark.createDataFrame([], full)
 
 
-def emitted_before(spark: SparkSession, path: str, schema: T.StructType, key: str, batch_id: int) -> DataFrame:
-    """Keys committed by batches before ``batch_id``."""
-    return read_sink(spark, path, schema, before=batch_id).select(key)
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of the latest committed batch (before batch ``before``); none without one."""
+    log = spark.read.schema(COMMIT).parquet(_commits(path))
+    if before is not None:
+        log = log.where(F.col(BATCH_COL) < before)
+    last = log.orderBy(F.desc(BATCH_COL), F.desc("committed_at")).first()
+    return spark.read.schema(schema).parquet(last.path) if last else spark.createDataFrame([], schema)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
@@ -71,10 +66,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
     return folder
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, in micro-batches, then stop."""
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Process everything available now, in micro-batches, then stop. What the stream has to
+    remember between batches and runs is in Spark's state store, in the checkpoint folder."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,10 +1,9 @@
 """Streams of post fetches: pass on each post's first fetch, and keep hourly
 sentiment counts that count each post once.
 
-Within a micro-batch the first fetch of a post is its smallest fetched_at (a
-partially aggregated minimum); posts emitted by earlier batches are excluded by
-an anti-join against the sink. No watermark drops rows, so a post arriving days
-after it was created still counts.
+The first fetch of a post is the one with the smallest fetched_at in the first
+micro-batch that has the post; Spark's state store remembers it. No watermark drops
+rows, so a post arriving days after it was created still counts.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 
 from strata.plans.posts import score_posts
 from strata.sources.schemas import POST
-from strata.streaming.common import emitted_before, ensure_sink, read_sink, run_to_end, write_batch
+from strata.streaming.common import ensure_sink, read_latest, read_sink, run_to_end, write_batch
 
 WINDOW_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
@@ -30,17 +29,19 @@ def read_fetch_stream(spark: SparkSession, landing: str, files_per_batch: int =
     return spark.readStream.schema(POST).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def first_fetches(batch: DataFrame) -> DataFrame:
-    """Each post's earliest fetch within a batch, all columns unchanged."""
-    first = F.min(F.struct(*[F.col(c) for c in ["fetched_at", *[c for c in POST.fieldNames() if c not in ("post_id", "fetched_at")]]]))
-    return batch.groupBy("post_id").agg(first.alias("f")).select(
-        *[F.col("post_id") if c == "post_id" else F.col(f"f.{c}").alias(c) for c in POST.fieldNames()]
-    )
-
+def first_fetches(fetches: DataFrame) -> DataFrame:
+    """Each post's first fetch, all columns unchanged, in the batch in which the post first
+    arrives. For streams in update mode.
 
-def new_first_fetches(spark: SparkSession, batch: DataFrame, sink: str, batch_id: int) -> DataFrame:
-    seen = emitted_before(spark, sink, POST, "post_id", batch_id)
-    return first_fetches(batch).join(seen, "post_id", "left_anti")
+    All rows of a batch have its time as current time, also if the batch is repeated. A post
+    is thus new as long as its earliest and latest arrival are the same."""
+    others = [c for c in POST.fieldNames() if c not in ("post_id", "fetched_at")]
+    posts = fetches.withColumn("arrived", F.current_timestamp()).groupBy("post_id").agg(
+        F.min(F.struct("arrived", "fetched_at", *others)).alias("first"), F.max("arrived").alias("latest")
+    )
+    return posts.where(F.col("first.arrived") == F.col("latest")).select(
+        *[F.col(c if c == "post_id" else f"first.{c}").alias(c) for c in POST.fieldNames()]
+    )
 
 
 def dedup_posts(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,28 +49,24 @@ def dedup_posts(spark: SparkSession, landing: str, sink: str, checkpoint: str, f
     ensure_sink(spark, sink, POST)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_first_fetches(spark, batch, sink, batch_id), sink, batch_id)
+        write_batch(batch, sink, batch_id)
 
-    run_to_end(read_fetch_stream(spark, landing, files_per_batch), handle, checkpoint)
+    run_to_end(first_fetches(read_fetch_stream(spark, landing, files_per_batch)), handle, checkpoint, "update")
     return read_sink(spark, sink, POST).drop("batch_id")
 
 
 def sentiment_window_counts(spark: SparkSession, landing: str, seen_sink: str, counts_sink: str, checkpoint: str,
                             stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame,
                             files_per_batch: int = 1) -> DataFrame:
-    """Count posts per hour of creation and sentiment as fetches stream in. Each
-    batch scores its new first fetches, commits its count increments, then
-    commits the updated counts of every window (a small table: windows times
-    labels) to ``counts_sink``/current, the table readers query."""
-    current_sink = f"{counts_sink.rstrip('/')}/current"
+    """Count posts per hour of creation and sentiment as fetches stream in. Each batch
+    stores its new posts in ``seen_sink``, scores them, and commits the updated counts of
+    every window to ``counts_sink``: those of the batch before plus its own. That table
+    is small (windows times labels); readers take its latest batch."""
     ensure_sink(spark, seen_sink, POST)
     ensure_sink(spark, counts_sink, WINDOW_COUNTS)
-    ensure_sink(spark, current_sink, WINDOW_COUNTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = new_first_fetches(spark, batch, seen_sink, batch_id)
-        folder = write_batch(firsts, seen_sink, batch_id)
-        fresh = spark.read.parquet(folder)
+        fresh = spark.read.parquet(write_batch(batch, seen_sink, batch_id))
         shaped = fresh.where(F.col("full_text").isNotNull()).select(
             F.col("post_id").alias("id"), "created_at", F.col("full_text").alias("text")
         )
@@ -81,25 +78,14 @@ def sentiment_window_counts(spark: SparkSession, landing: str, seen_sink: str, c
             F.col("w.end").cast("timestamp_ntz").alias("window_end"),
             "sentiment", "n",
         )
-        write_batch(counts, counts_sink, batch_id)
-        totals = read_sink(spark, counts_sink, WINDOW_COUNTS, before=batch_id + 1)
-        write_batch(summed_counts(totals), current_sink, batch_id)
-
-    run_to_end(read_fetch_stream(spark, landing, files_per_batch), handle, checkpoint)
-    return latest_window_counts(spark, current_sink)
-
-
-def summed_counts(increments: DataFrame) -> DataFrame:
-    return increments.groupBy("window_start", "window_end", "sentiment").agg(F.sum("n").cast("long").alias("n"))
-
+        before = current_window_counts(spark, counts_sink, batch_id)
+        totals = before.unionByName(counts).groupBy("window_start", "window_end", "sentiment").agg(F.sum("n").alias("n"))
+        write_batch(totals, counts_sink, batch_id)
 
-def latest_window_counts(spark: SparkSession, current_sink: str) -> DataFrame:
-    """The counts committed by the latest batch."""
-    snapshots = read_sink(spark, current_sink, WINDOW_COUNTS)
-    last = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == last).drop("batch_id")
+    run_to_end(first_fetches(read_fetch_stream(spark, landing, files_per_batch)), handle, checkpoint, "update")
+    return current_window_counts(spark, counts_sink)
 
 
-def current_window_counts(spark: SparkSession, counts_sink: str) -> DataFrame:
-    """Counts per (hour window, sentiment) summed over all committed increments."""
-    return summed_counts(read_sink(spark, counts_sink, WINDOW_COUNTS))
+def current_window_counts(spark: SparkSession, counts_sink: str, before: int | None = None) -> DataFrame:
+    """Posts per hour window and sentiment, as of the latest batch (before batch ``before``)."""
+    return read_latest(spark, counts_sink, WINDOW_COUNTS, before)

@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from strata.sources.schemas import POST
+from strata.sources.schemas import PO_HEADER, PO_LINE, POST
+from strata.streaming import facts as stream_facts
 from strata.streaming import posts as stream_posts
 
 T0 = dt.datetime(2023, 1, 1, 10, 0)
@@ -49,3 +50,34 @@ def test_window_counts_count_each_post_once(spark, scratch):
     got = sorted((r.window_start, r.sentiment, r.n) for r in out.collect())
     assert got == [(T0, "negative", 1), (T0, "neutral", 1), (T0, "positive", 1)]
     assert out.agg(F.sum("n")).first()[0] == 3
+
+
+def test_order_lines_wait_for_their_header(spark, scratch):
+    lines, headers, sink, ckpt = (os.path.join(scratch, x) for x in ("lines", "headers", "sink", "ckpt"))
+    employees = spark.createDataFrame([(7, 70)], "employee_sk long, employee_id long")
+    products = spark.createDataFrame([(5, 50, dt.datetime(2000, 1, 1), None, 1)],
+                                     "product_sk long, product_id long, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current int")
+
+    def land(schema, folder, *rows):  # made-up orders
+        full = [tuple(row.get(c) for c in schema.fieldNames()) for row in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(folder)
+
+    def line(number, order):
+        return {"purchase_order_id": order, "purchase_order_detail_id": number, "product_id": 50, "order_qty": 2}
+
+    def header(order):
+        return {"purchase_order_id": order, "employee_id": 70, "order_date": dt.datetime(2014, 1, order)}
+
+    def fact():
+        out = stream_facts.append_fact_stream(spark, lines, headers, sink, ckpt, employees, products)
+        return sorted((r.line_id, r.order_id, r.employee_sk, r.product_sk, r.date_sk.day) for r in out.collect())
+
+    land(PO_LINE, lines, line(1, 1), line(2, 2))
+    land(PO_HEADER, headers, header(1))
+    assert fact() == [(1, 1, 7, 5, 1)]
+    # the header of line 2 lands after it; line 1 and the first header land again
+    land(PO_LINE, lines, line(1, 1), line(3, 1))
+    land(PO_HEADER, headers, header(1), header(2))
+    everything = [(1, 1, 7, 5, 1), (2, 2, 7, 5, 2), (3, 1, 7, 5, 1)]
+    assert fact() == everything
+    assert fact() == everything
