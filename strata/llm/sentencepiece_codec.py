@@ -60,7 +60,10 @@ class Codec:
         self.ids = [scores[p][1] for p in ordered]
         self.widths = [*map(len, ordered), 1]
         self.bare = len(ordered)  # the number of any character without a piece
-        self.search = {p[:k]: None for p in ordered for k in range(1, len(p))} | numbers  # None: only the beginning of pieces
+        self.beginnings: dict[str, tuple] = {}  # by next character: the piece that ends there, if any, and how it can go on
+        known = {"": (None, self.beginnings)}
+        for part in sorted({p[:k] for p in ordered for k in range(1, len(p) + 1)}, key=len):
+            known[part] = known[part[:-1]][1][part[-1]] = (numbers.get(part), {})
         self._learn_joins(ordered, numbers, [scores[p][0] for p in ordered])
         self.follows = lru_cache(1 << 18)(lambda left, right: self._apart(left, right, self._never))
         self.words = WordCache(self._encode_words)
@@ -98,17 +101,19 @@ class Codec:
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text with signs for spaces, given out as soon as they are final."""
-        search, follows, longest, size = self.search, self.follows, self.longest, len(text)
+        beginnings, follows, longest, size = self.beginnings, self.follows, self.longest, len(text)
         last = [self.bare] + [None] * longest  # the last piece up to each position, from `done` on
-        done, nothing = 0, ()
+        done = 0
         for at in range(size):
-            before = last[at - done]
-            for end in range(at + 1, size + 1):
-                piece = search.get(text[at:end], nothing)
-                if piece is nothing:
+            end, before, found = at - done, last[at - done], beginnings
+            for character in text[at : at + longest]:
+                found = found.get(character)
+                if found is None:
                     break
-                if piece is not None and last[end - done] is None and (at == 0 or follows(before, piece)):
-                    last[end - done] = piece
+                piece, found = found
+                end += 1
+                if piece is not None and last[end] is None and (at == 0 or follows(before, piece)):
+                    last[end] = piece
             if last[at + 1 - done] is None:
                 last[at + 1 - done] = self.bare
             last.append(None)
