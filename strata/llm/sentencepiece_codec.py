@@ -65,7 +65,7 @@ class Codec:
         for part in sorted({p[:k] for p in ordered for k in range(1, len(p) + 1)}, key=len):
             known[part] = known[part[:-1]][1][part[-1]] = (numbers.get(part), {})
         self._learn_joins(ordered, numbers, [scores[p][0] for p in ordered])
-        self.follows = lru_cache(1 << 18)(lambda left, right: self._apart(left, right, self._never))
+        self.follows = lru_cache(1 << 19)(lambda left, right: self._apart(left, right, self._never))
         self.words = WordCache(self._encode_words)
 
     def _learn_joins(self, ordered: list[str], numbers: dict[str, int], scores: list[float]) -> None:
@@ -79,7 +79,7 @@ class Codec:
             for p, n in numbers.items()
         }
         for n, pairs in halves.items():
-            self._joined.update((a << 32 | b, self._ranks[n]) for a, b in pairs)
+            self._joined.update((a * len(self.widths) + b, self._ranks[n]) for a, b in pairs)
         for n, pairs in halves.items():
             for a, b in pairs:
                 if a < n and b < n and self._apart(a, b, self._ranks[n]):
@@ -89,12 +89,16 @@ class Codec:
         """Whether two neighbouring pieces come about without a join across their boundary that
         ranks before `limit`. Undoes their joins, the latest first; of equal ranks, the left
         one was joined first."""
-        ranks, joined, never = self._ranks, self._joined, self._never
-        while joined.get(left << 32 | right, never) >= limit:
-            if ranks[left] > ranks[right]:
-                limit, left = ranks[left], self._right[left]
-            elif ranks[right] >= 0:
-                limit, right = ranks[right] + 1, self._left[right]
+        ranks, rank_of, never, count = self._ranks, self._joined.get, self._never, len(self.widths)
+        lefts, rights = self._left, self._right
+        a, b = ranks[left], ranks[right]
+        while rank_of(left * count + right, never) >= limit:
+            if a > b:
+                limit, left = a, rights[left]
+                a = ranks[left]
+            elif b >= 0:
+                limit, right = b + 1, lefts[right]
+                b = ranks[right]
             else:
                 return True
         return False
