@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from strata.llm.graphs import components
 from strata.llm.kernels import Texts, blocks, mix
-from strata.llm.storage import matching, stored
+from strata.llm.storage import matching, passes, sieve, stored
 
 _BAND_GROWTH = 1.4
 PARITIES = [f"odd{k}" for k in range(4)]
-_SIEVE_WORDS = 1 << 21  # of 64 bits
 
 
 def shingles(texts: Texts, words: int) -> list[np.ndarray]:
@@ -124,7 +123,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(task, f"id long, size long, set binary, {' long, '.join(PARITIES)} long, sketch binary")
 
 
-def _signed(docs: DataFrame, words: int, similarity: float, sieve: Broadcast | None = None) -> DataFrame:
+def _signed(docs: DataFrame, words: int, similarity: float, shared: Broadcast | None = None) -> DataFrame:
     """`(mark, id)` for every signature of every text. A sieve leaves out most marks that
     only one set has, before they reach a shuffle."""
 
@@ -134,24 +133,14 @@ def _signed(docs: DataFrame, words: int, similarity: float, sieve: Broadcast | N
             marks = [signatures(s, similarity) >> np.uint64(16) for s in shingles(Texts.of(batch.column(1)), words)]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(m) for m in marks])
             found = np.concatenate(marks).view(np.int64)
-            if sieve is not None:
-                held = sieve.value[found % _SIEVE_WORDS] >> (found // _SIEVE_WORDS % 64) & 1 == 1
+            if shared is not None:
+                held = passes(shared, found)
                 ids, found = ids[held], found[held]
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(ids, pa.int64())], names=["mark", "id"])
 
     return docs.mapInArrow(task, "mark long, id long")
 
 
-def _sieve(marks: DataFrame) -> Broadcast:
-    """A bitmap of the slots of some marks. It takes 16 MB however many marks there are; with
-    very many it lets more of the others through, but it never holds back one of its own."""
-    bit = F.expr(f"shiftleft(1L, CAST(mark DIV {_SIEVE_WORDS} % 64 AS INT))")
-    words = marks.groupBy((F.col("mark") % _SIEVE_WORDS).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(_SIEVE_WORDS, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return marks.sparkSession.sparkContext.broadcast(bitmap)
-
-
 def _possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs `(a, b)` whose sketches allow the similarity."""
     most = (1 - similarity) / (1 + similarity)
@@ -204,8 +193,7 @@ def similar_documents(
 
     # signatures are made twice, which is cheaper than keeping and moving them all
     repeated = _signed(single, words, similarity).groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
-    sieve = _sieve(repeated.select("mark"))
-    members = stored(_signed(single, words, similarity, sieve).distinct(), "shared-signatures")
+    members = stored(_signed(single, words, similarity, sieve(repeated, "mark")).distinct(), "shared-signatures")
     known = stored(matching(rows, stored(members.select("id").distinct(), "typical-ids"), "id").dropDuplicates(["id"]), "typical-sets")
     roots = _connected(_groups(members, known), known, texts, words, similarity)
     of_set = sets.join(roots, sets["first"] == roots["node"], "left").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from strata.session import fresh_scratch
 #: A list of keys with at most so many rows is sent to every executor (some 50 MB there).
 BROADCAST_KEYS = 500_000
 
+#: Words of 64 bits in a sieve: 16 MB.
+SIEVE_WORDS = 1 << 21
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet into a new folder next to the checkpoints and read it
@@ -29,3 +34,20 @@ def matching(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -
     if keys.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
     return df.join(wanted, df[key].eqNullSafe(wanted["_wanted"]), how)
+
+
+def sieve(keys: DataFrame, key: str) -> Broadcast:
+    """A bitmap of some whole numbers whose lower 27 bits are evenly spread, such as hashes. It
+    takes 16 MB however many there are; with very many it lets more of the others through, but
+    it never holds back one of its own."""
+    number = F.col(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(number, 21).bitwiseAND(F.lit(63)).cast("int"))
+    words = keys.groupBy(number.bitwiseAND(F.lit(SIEVE_WORDS - 1)).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(SIEVE_WORDS, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def passes(bitmap: Broadcast, numbers: np.ndarray) -> np.ndarray:
+    """Which of some numbers a sieve lets through."""
+    return bitmap.value[numbers & (SIEVE_WORDS - 1)] >> (numbers >> 21 & 63) & 1 == 1

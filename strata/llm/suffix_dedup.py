@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.kernels import BLOCK_BYTES, RangeHashes, Texts, blocks
-from strata.llm.storage import matching, stored
+from strata.llm.storage import matching, passes, sieve, stored
 from strata.llm.suffix_arrays import common_prefixes, suffix_array
 
 #: An anchor with more different sections than this is compared by several tasks.
@@ -76,13 +77,16 @@ def _anchors(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return texts.mapInArrow(task, "anchor long, n long")
 
 
-def _places(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """All sections: anchor, content hash, document id, first string and number of strings."""
+def _places(texts: DataFrame, length: int, gram: int, shared: Broadcast) -> DataFrame:
+    """The sections whose anchors pass the sieve `shared`: anchor, content hash, document id,
+    first string and number of strings."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             t = Texts.of(batch.column(1))
-            document, first, last, anchor, content = _sections(t, length, gram)
+            found = _sections(t, length, gram)
+            held = passes(shared, found[3])
+            document, first, last, anchor, content = (column[held] for column in found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor), pa.array(content), batch.column(0).take(pa.array(document)), pa.array((first - t.offsets[document]).astype(np.int32)),
                  pa.array((last - first + 1).astype(np.int32))],
@@ -179,7 +183,8 @@ def repeated_passages(docs: DataFrame, length: int = 100, gram: int = 40, id_col
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
     anchors = _anchors(texts, length, gram).groupBy("anchor").agg(F.sum("n").alias("n"))
     shared = stored(anchors.where("n > 1").select("anchor"), "shared-anchors")
-    places = stored(matching(_places(texts, length, gram), shared, "anchor"), "shared-sections")
+    # most sections stand alone; the sieve leaves them where they are
+    places = stored(matching(_places(texts, length, gram, sieve(shared, "anchor")), shared, "anchor"), "shared-sections")
 
     first = F.min(F.struct("id", "first"))
     contents = places.groupBy("anchor", "content", "strings").agg(first.alias("at"))
