@@ -6,10 +6,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.text import join_terms, term_frequencies
+
 NULL_CATEGORY = "<null>"
 
 
@@ -41,9 +44,21 @@ def tabular_stages(numeric: Sequence[str], categorical: Sequence[str], one_hot:
     return stages
 
 
-def word_count_stages(terms_col: str, min_df: float = 1.0) -> list:
-    """Term-count vectors over the whole training vocabulary, however large it is."""
-    return [CountVectorizer(inputCol=terms_col, outputCol="features", minDF=min_df, vocabSize=2**31 - 1)]
+@F.udf(VectorUDT())
+def _counts_vector(size, entries):
+    return Vectors.sparse(size, [(e["index"], float(e["tf"])) for e in entries or []])
+
+
+def word_counts(docs: DataFrame, index: DataFrame, id_col: str, terms_col: str) -> DataFrame:
+    """Add ``features``, a sparse vector of how often each term of ``index`` (see
+    ``term_index``) occurs in a document. Terms that the index lacks are left out;
+    ``id_col`` must tell the rows of ``docs`` apart."""
+    size = index.count()
+    found = join_terms(term_frequencies(docs, id_col, terms_col), index, id_col).where(F.col("index").isNotNull())
+    entries = found.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("index", "tf"))).alias("__entries"))
+    counted = docs.join(entries, id_col, "left").withColumn("features", _counts_vector(F.lit(size), "__entries"))
+    # seeded learners draw rows by their place in a partition
+    return counted.drop("__entries").repartition(id_col).sortWithinPartitions(id_col)
 
 
 def fit(stages: list, estimator, train: DataFrame) -> PipelineModel:

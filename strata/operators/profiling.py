@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.keys import global_row_number
+from strata.session import checkpoint_dir
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -45,27 +46,54 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def quantiles(df: DataFrame, col: str, shares: Sequence[float]) -> DataFrame:
+    """(share, value): exact quantiles of a numeric column, interpolated at
+    share * (n - 1); no rows without values.
+
+    Values are counted and the counts laid out in ranges. The sizes of the ranges tell
+    which of them hold the wanted ranks, and only those are put in order, so no task
+    sees more than one range."""
+    checkpoint_dir(df.sparkSession)
+    values = df.select(F.col(col).cast("double").alias("value")).where("value IS NOT NULL")
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    ranges = counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    upto = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = ranges.groupBy("range").agg(F.sum("n").alias("size"))
+    sizes = sizes.select("range", (F.sum("size").over(upto) - F.col("size")).alias("before"), "size", F.sum("size").over(everything).alias("total"))
+    places = sizes.select("*", F.explode(F.array(*map(F.lit, shares))).alias("share")).withColumn("at", F.col("share") * (F.col("total") - 1))
+    ranks = places.select("range", "before", "size", "share", "at", F.explode(F.array(F.floor("at"), F.ceil("at"))).alias("rank"))
+    ranks = ranks.where("before <= rank AND rank < before + size").select(F.col("range").alias("in_range"), "before", "share", "at", "rank")
+
+    held = ranges.join(F.broadcast(ranks.select(F.col("in_range").alias("range")).distinct()), "range")
+    ordered = held.withColumn("upto", F.sum("n").over(Window.partitionBy("range").orderBy("value")))
+    here = (F.col("range") == F.col("in_range")) & (F.col("rank") < F.col("before") + F.col("upto")) & (F.col("rank") >= F.col("before") + F.col("upto") - F.col("n"))
+    found = ordered.join(F.broadcast(ranks), here).groupBy("share", "at").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    part = F.col("at") - F.floor("at")
+    between = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise((1 - part) * F.col("low") + part * F.col("high"))
+    return found.select("share", between.alias("value"))
+
+
 def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles interpolated at
     q*(n-1)."""
     parts = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        parts.append(
-            df.agg(
-                F.lit(c).alias("column_name"),
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"),
-                q.alias("q"),
-                F.max(x).alias("max"),
-            ).select(
-                "column_name", "count", "mean", "std", "min",
-                F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
-            )
+        moments = df.agg(
+            F.lit(c).alias("column_name"),
+            F.count(x).alias("count"),
+            F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"),
+            F.max(x).alias("max"),
+        )
+        quartile = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+        found = quantiles(df, c, list(quartile.values())).agg(
+            F.lit(c).alias("column_name"), *(F.max(F.when(F.col("share") == q, F.col("value"))).alias(name) for name, q in quartile.items())
         )
+        parts.append(moments.join(found, "column_name").select("column_name", "count", "mean", "std", "min", *quartile, "max"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import token_key
-from strata.operators.keys import has_at_most, salted_left_join
+from strata.operators.keys import global_row_number, has_at_most, salted_left_join
 
 # Suffix rules of the light English stemmer, suffix -> replacement. The longest
 # matching suffix applies, and only when at least three characters precede it.
@@ -182,6 +182,23 @@ def term_frequencies(docs: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     )
 
 
+def term_index(docs: DataFrame, terms_col: str) -> DataFrame:
+    """(term, index) of all terms, numbered from 0 on the cluster: the most frequent
+    first, ties in the order of the terms."""
+    counts = docs.select(F.explode(terms_col).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return global_row_number(counts, [F.col("n").desc(), F.col("term")], "index", start=0).select("term", "index")
+
+
+def join_terms(rows: DataFrame, vocabulary: DataFrame, id_col: str) -> DataFrame:
+    """Add the columns of a vocabulary, which has one row per ``term``, to rows with
+    terms; they are NULL for unknown terms. A vocabulary beyond the checked bound of a
+    broadcast is joined by shuffle, with hot terms spread over tasks by ``id_col``."""
+    if has_at_most(vocabulary, BROADCAST_VOCABULARY_ROWS):
+        return rows.join(F.broadcast(vocabulary), "term", "left")
+    named = vocabulary.withColumnRenamed("term", "__term")
+    return salted_left_join(rows, named, "term", "__term", salt_source=F.col(id_col)).drop("__term")
+
+
 def tfidf(docs: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     """(id, term, tf, df, tfidf) with tfidf = tf * ln((N + 1) / (df + 1)), N the
     number of documents, those without terms included.
@@ -194,11 +211,7 @@ def tfidf(docs: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     tf = term_frequencies(docs, id_col, terms_col)
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    if has_at_most(df_, BROADCAST_VOCABULARY_ROWS):
-        weighted = tf.join(F.broadcast(df_), "term")
-    else:
-        weighted = salted_left_join(tf, df_.withColumnRenamed("term", "__term"), "term", "__term",
-                                    salt_source=F.col(id_col))
+    weighted = join_terms(tf, df_, id_col)
     return weighted.select(
         id_col, "term", F.col("tf").cast("long").alias("tf"), F.col("df").cast("long").alias("df"),
         (F.col("tf") * F.ln((n_docs + 1) / (F.col("df") + 1))).alias("tfidf"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import tokens
 from strata.operators import models as M
-from strata.operators.text import term_keys
+from strata.operators.text import term_index, term_keys
 from strata.plans.posts import ingested
 
 SEED = 42
@@ -65,10 +65,10 @@ def labeled_posts(posts: DataFrame, classes: list[str] = SENTIMENTS) -> DataFram
 def _classify(spark: SparkSession, data_dir: str, estimator, classes: list[str]) -> DataFrame:
     train, test = M.split_by_id(labeled_posts(ingested(spark, data_dir), classes))
     indexer = StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    stages = [indexer, *M.word_count_stages("terms")]
-    model = M.fit(stages, estimator, train)
+    index = term_index(train, "terms")
+    model = M.fit([indexer], estimator, M.word_counts(train, index, "id", "terms"))
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return back.transform(model.transform(test)).select("id", "predicted")
+    return back.transform(model.transform(M.word_counts(test, index, "id", "terms"))).select("id", "predicted")
 
 
 def sentiment_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 import datetime as dt
 import os
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import functions as F
 
 from strata.functions.money import round_money
-from strata.operators import models, text
+from strata.operators import text
 from strata.plans.dimensions import at_time, first_two
 from strata.sources.delimited import read_delimited
 
@@ -32,9 +32,10 @@ def test_lines_with_too_many_or_too_few_fields_are_malformed(spark, scratch):
     assert bad.count() == 4
 
 
-def test_vocabulary_has_no_cap():
-    stage = models.word_count_stages("terms")[0]
-    assert isinstance(stage, CountVectorizer) and stage.getVocabSize() == 2**31 - 1
+def test_vocabulary_has_no_cap(spark):
+    terms = spark.range(300_000).select(F.array(F.concat(F.lit("t"), "id")).alias("terms"))
+    index = text.term_index(terms, "terms")
+    assert index.agg(F.count("*"), F.min("index"), F.max("index"), F.countDistinct("index")).first()[:] == (300_000, 0, 299_999, 300_000)
 
 
 def test_extract_times_keep_fractions_and_single_extracts(spark):

@@ -3,10 +3,13 @@ force in Python."""
 
 import datetime as dt
 import os
+from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import keys, profiling, scd
+from strata.operators import keys, models, profiling, scd, text
 from strata.plans import dimensions as D
 from strata.plans import staging
 
@@ -165,3 +168,36 @@ def test_table_shape_and_first_rows(spark):
     shape = {r.stage: (r.row_count, r.column_count) for r in profiling.table_shape([("raw", df), ("distinct", df.distinct())]).collect()}
     assert shape == {"raw": (4, 2), "distinct": (3, 2)}
     assert [tuple(r) for r in profiling.first_rows(df, 2, ["k", "v"]).collect()] == [(1, "a"), (2, "b")]
+
+
+def test_quantiles_equal_sorting(spark):
+    random = np.random.default_rng(3)
+    shares = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    many = [float(v) for v in random.normal(0, 1e6, 3000)]
+    for values in (many, [float(v) for v in random.integers(0, 5, 1000)] + many[:50], [7.5], [1.0, 2.0], [-0.0, 0.0, 3.0]):
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double").repartition(4)
+        found = {r.share: r.value for r in profiling.quantiles(df, "x", shares).collect()}
+        assert sorted(found) == shares
+        assert np.allclose([found[s] for s in shares], np.quantile(values, shares), rtol=1e-12, atol=1e-9)
+
+
+def test_numeric_summary_of_a_column_without_values(spark):
+    df = spark.createDataFrame([(None, 1), (None, 3)], "x int, y int")
+    found = {r.column_name: r for r in profiling.numeric_summary(df, ["x", "y"]).collect()}
+    assert found["x"]["count"] == 0 and found["x"].p50 is None
+    assert (found["y"].p25, found["y"].p50, found["y"].p75) == (1.5, 2.0, 2.5)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_word_counts_equal_counting(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(text, "BROADCAST_VOCABULARY_ROWS", broadcast_rows)
+    rows = [(1, ["b", "a", "a"]), (2, []), (3, None), (4, ["c", "a", "a", "b"]), (5, ["a"] * 40)]
+    docs = spark.createDataFrame(rows, "id long, terms array<string>")
+    index = text.term_index(docs, "terms")
+    places = {r.term: r["index"] for r in index.collect()}
+    assert places == {"a": 0, "b": 1, "c": 2}
+    new = docs.unionByName(spark.createDataFrame([(6, ["unseen", "c"])], docs.schema))
+    found = {r.id: r.features for r in models.word_counts(new, index, "id", "terms").collect()}
+    for i, terms in [*rows, (6, ["c"])]:
+        counts = Counter(terms or [])
+        assert list(found[i].toArray()) == [counts[t] for t in sorted(places, key=places.get)]
