@@ -65,7 +65,7 @@ class Codec:
         for part in sorted({p[:k] for p in ordered for k in range(1, len(p) + 1)}, key=len):
             known[part] = known[part[:-1]][1][part[-1]] = (numbers.get(part), {})
         self._learn_joins(ordered, numbers, [scores[p][0] for p in ordered])
-        self.follows = lru_cache(1 << 19)(lambda left, right: self._apart(left, right, self._never))
+        self._follows: dict[int, bool] = {}  # by pair of pieces: whether the second may follow the first
         self.words = WordCache(self._encode_words)
 
     def _learn_joins(self, ordered: list[str], numbers: dict[str, int], scores: list[float]) -> None:
@@ -103,29 +103,43 @@ class Codec:
                 return True
         return False
 
+    def _may_follow(self, left: int, right: int) -> bool:
+        """Find out about a new pair and remember it, with at most half a million others."""
+        if len(self._follows) >= 1 << 19:
+            self._follows.clear()
+        apart = self._follows[left * len(self.widths) + right] = self._apart(left, right, self._never)
+        return apart
+
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text with signs for spaces, given out as soon as they are final."""
-        beginnings, follows, longest, size = self.beginnings, self.follows, self.longest, len(text)
-        last = [self.bare] + [None] * longest  # the last piece up to each position, from `done` on
-        done = 0
-        for at in range(size):
-            end, before, found = at - done, last[at - done], beginnings
-            for character in text[at : at + longest]:
-                found = found.get(character)
-                if found is None:
-                    break
-                piece, found = found
-                end += 1
-                if piece is not None and last[end] is None and (at == 0 or follows(before, piece)):
-                    last[end] = piece
-            if last[at + 1 - done] is None:
-                last[at + 1 - done] = self.bare
-            last.append(None)
-            if (at + 1 - done) % (4 * longest) == 0:
-                meet = self._meeting(last, at + 1 - done)
-                yield from self._path(last, meet, text, done)
-                last, done = last[meet:], done + meet
-        yield from self._path(last, size - done, text, done)
+        beginnings, longest, bare, count = self.beginnings, self.longest, self.bare, len(self.widths)
+        follows, may_follow = self._follows.get, self._may_follow
+        last: list[int | None] = [bare]  # the last piece up to each position, from `done` on
+        done = first = 0
+        while True:
+            window = text[done : done + 5 * longest]
+            last += [None] * (len(window) + 1 - len(last))
+            stop = min(4 * longest, len(window))
+            for at in range(first, stop):
+                end, before, found = at, last[at], beginnings
+                for character in window[at : at + longest]:
+                    found = found.get(character)
+                    if found is None:
+                        break
+                    piece, found = found
+                    end += 1
+                    if piece is not None and last[end] is None:
+                        apart = follows(before * count + piece)
+                        if apart or apart is None and may_follow(before, piece):
+                            last[end] = piece
+                if last[at + 1] is None:
+                    last[at + 1] = bare
+            if done + stop == len(text):
+                yield from self._path(last, stop, text, done)
+                return
+            meet = self._meeting(last, stop)
+            yield from self._path(last, meet, text, done)
+            last, done, first = last[meet:], done + meet, stop - meet
 
     def _meeting(self, last: list[int | None], at: int) -> int:
         """The last boundary on the paths to all positions from `at` on."""

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 
@@ -33,7 +34,7 @@ class WordCache:
         self._clear()
 
     def _clear(self) -> None:
-        self._slots: dict[str, int] = {}
+        self._slots: dict[str, int] = defaultdict(count().__next__)  # numbers new words as they are met
         self._ids, self._bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def ids(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,13 +42,13 @@ class WordCache:
         words = [w for text in texts for w in text]
         if len(self._slots) > self._limit:
             self._clear()
-        new = [w for w in dict.fromkeys(words) if w not in self._slots]
+        known = len(self._slots)
+        slots = np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
+        new = list(islice(reversed(self._slots), len(self._slots) - known))[::-1]
         if new:
             found, counts = self._encode(new)
-            self._slots.update(zip(new, range(len(self._slots), len(self._slots) + len(new)), strict=True))
             self._ids = np.concatenate([self._ids, found.astype(np.int32)])
             self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(counts)])
-        slots = np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))
         starts, sizes = self._bounds[slots], self._bounds[slots + 1] - self._bounds[slots]
         ids = take_runs(self._ids, starts, sizes)
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0] + [len(t) for t in texts])]
