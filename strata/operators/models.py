@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.text import join_terms, term_frequencies
+from strata.session import fresh_scratch
 
 NULL_CATEGORY = "<null>"
 
@@ -62,4 +63,10 @@ def word_counts(docs: DataFrame, index: DataFrame, id_col: str, terms_col: str)
 
 
 def fit(stages: list, estimator, train: DataFrame) -> PipelineModel:
-    return Pipeline(stages=[*stages, estimator]).fit(train)
+    """Fit the stages and the estimator; the model comes back from its saved files.
+
+    A model of two classes fresh from training carries a summary that holds the session. It
+    can't be sent to tasks once the session has observed metrics; a saved model has no summary."""
+    path = fresh_scratch(train.sparkSession, "fitted-model")
+    Pipeline(stages=[*stages, estimator]).fit(train).save(path)
+    return PipelineModel.load(path)

@@ -3,8 +3,12 @@
 import os
 
 import pytest
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from strata.operators import models as M
 from strata.plans import models, posts
 from tests.conftest import data_root
 
@@ -44,3 +48,12 @@ def test_forest_is_reproducible(spark):
     a = sorted(map(tuple, models.favorites_forest_regression(spark, data_dir).collect()))
     b = sorted(map(tuple, models.favorites_forest_regression(spark, data_dir).collect()))
     assert a == b
+
+
+def test_two_classes_are_predicted_after_metrics_were_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    rows = spark.createDataFrame([(float(k % 2), Vectors.dense(k % 2 * 2.0 - 1, 1.0)) for k in range(20)], ["label", "features"])
+    scored = M.fit([], LinearSVC(maxIter=10), rows).transform(rows).select("label", "prediction").collect()
+    assert len(scored) == 20 and all(r.label == r.prediction for r in scored)
