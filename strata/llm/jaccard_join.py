@@ -6,6 +6,10 @@ differ at most once in one of them; leaving out each third of a partition in tur
 signatures of which the two sets share one. Sizes are cut into bands, since the bound
 depends on the size.
 
+Only sets that can have a partner at all leave signatures. In order of their hashes, similar
+sets share some of their first features, so a set that shares too few of these with others
+is similar to none.
+
 A group of sets that share a signature isn't expanded into pairs. Its members are compared
 with its most typical set, the one that shares most signatures with others, and then with
 what is left of the group until only sets of one component, or compared ones, remain.
@@ -19,14 +23,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.graphs import components
-from strata.llm.kernels import Texts, blocks, mix
+from strata.llm.kernels import BLOCK_BYTES, Texts, blocks, mix
 from strata.llm.storage import matching, passes, sieve, stored
 
 _BAND_GROWTH = 1.4
+
+#: Bytes of text whose sets are made at once; Python processes keep the memory of their arrays.
+_SET_BYTES = BLOCK_BYTES // 4
+
 PARITIES = [f"odd{k}" for k in range(4)]
 
 
@@ -110,7 +118,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     """Per row: id, set size, a 128-bit key of the set, its parities and its sketch."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=_SET_BYTES):
             sets = shingles(Texts.of(batch.column(1)), words)
             keys = [mix(s, 21).sum(dtype=np.uint64).tobytes() + mix(s, 22).sum(dtype=np.uint64).tobytes() for s in sets]
             odd = np.stack([parities(s).view(np.int64) for s in sets])
@@ -123,12 +131,41 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(task, f"id long, size long, set binary, {' long, '.join(PARITIES)} long, sketch binary")
 
 
+def least_common(size: int, similarity: float) -> int:
+    """How many features a set of `size` has in common with any similar one, at least."""
+    return -(-round(similarity * 1000) * size // 1000)
+
+
+def first_features(features: np.ndarray, similarity: float) -> np.ndarray:
+    """The features with the smallest hashes, so many that similar sets share at least
+    `1 + least_common(size) // 20` of them, whichever of the two has that size."""
+    size = len(features)
+    return features[: size - least_common(size, similarity) + 1 + size // 20]
+
+
+def _with_partners(docs: DataFrame, rows: DataFrame, words: int, similarity: float) -> DataFrame:
+    """The `id` of every text that can be similar to another one of `docs`; `rows` has the
+    sizes of the sets."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, size=_SET_BYTES):
+            marks = [first_features(s, similarity) >> np.uint64(16) for s in shingles(Texts.of(batch.column(1)), words)]
+            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(marks)), [len(m) for m in marks])))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(marks).view(np.int64)), ids], names=["mark", "id"])
+
+    marks = docs.mapInArrow(task, "mark long, id long")
+    shared = marks.withColumn("holders", F.count("*").over(Window.partitionBy("mark"))).where("holders > 1")
+    least = F.ceil(F.lit(round(similarity * 1000)) * F.col("size") / 1000)
+    found = rows.select("id", "size").join(shared.groupBy("id").agg(F.count("*").alias("shared")), "id")
+    return found.where(F.col("shared") >= 1 + F.floor(least / 20)).select("id").distinct()
+
+
 def _signed(docs: DataFrame, words: int, similarity: float, shared: Broadcast | None = None) -> DataFrame:
     """`(mark, id)` for every signature of every text. A sieve leaves out most marks that
     only one set has, before they reach a shuffle."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=_SET_BYTES):
             # 48 bits of a signature shuffle in fewer bytes; marks that clash only add a comparison
             marks = [signatures(s, similarity) >> np.uint64(16) for s in shingles(Texts.of(batch.column(1)), words)]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(m) for m in marks])
@@ -161,7 +198,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
     """The pairs `(a, b)` of ids that are as similar as wanted, from their whole texts."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 2):
+        for batch in blocks(batches, 2, _SET_BYTES):
             left, right = (shingles(Texts.of(batch.column(k)), words) for k in (2, 3))
             common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)])
             union = np.array([len(x) + len(y) for x, y in zip(left, right, strict=True)]) - common
@@ -190,6 +227,7 @@ def similar_documents(
     sets = stored(rows.where("size > 0").groupBy("set").agg(F.min("id").alias("first")), "distinct-sets")
     copies = stored(rows.select("id").join(sets.select(F.col("first").alias("id")), "id", "left_anti"), "copied-sets")
     single = matching(texts, copies, "id", "left_anti")
+    single = matching(single, stored(_with_partners(single, rows, words, similarity), "possible-partners"), "id")
 
     # signatures are made twice, which is cheaper than keeping and moving them all
     repeated = _signed(single, words, similarity).groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")

@@ -5,8 +5,9 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from strata.llm import jaccard_join
 from strata.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from strata.llm.jaccard_join import similar_documents
+from strata.llm.jaccard_join import first_features, least_common, similar_documents
 from strata.llm.suffix_arrays import common_prefixes, suffix_array
 from strata.llm.suffix_dedup import remove_repeated_passages
 
@@ -108,3 +109,32 @@ def test_patterned_long_words_are_told_apart(spark):
     two = "".join("ba"[i.bit_count() % 2] for i in range(1024))
     found = similar_documents(documents(spark, [(1, one), (2, two), (3, one.upper()), (3, one)]), 3, 0.9).collect()
     assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 1}
+
+
+def test_similar_sets_share_enough_of_their_first_features():
+    dice = np.random.default_rng(4)
+    for similarity in (0.8, 0.9):
+        for size in (1, 5, 19, 20, 21, 100, 399, 1000):
+            whole = np.unique(dice.integers(0, 2**63, size).astype(np.uint64))
+            most = int(len(whole) * (1 - similarity) + 1e-9)
+            # the smallest hashes are missing, which leaves the fewest first features in common
+            for part in (whole[most:], np.delete(whole, dice.permutation(len(whole))[:most])):
+                common = len(np.intersect1d(first_features(whole, similarity), first_features(part, similarity)))
+                assert common >= 1 + least_common(len(whole), similarity) // 20
+                assert common >= 1 + least_common(len(part), similarity) // 20
+
+
+def test_only_documents_with_possible_partners_leave_signatures(spark, monkeypatch):
+    signed = []
+
+    def counted(docs, *rest):
+        signed.append(sorted(r.id for r in docs.select("id").collect()))
+        return original(docs, *rest)
+
+    original = jaccard_join._signed
+    monkeypatch.setattr(jaccard_join, "_signed", counted)
+    alike = words(2, 100, 10**6)
+    texts = [(1, alike), (2, alike + " end"), *((k, words(k, 100, 10**6) + " same last words here") for k in range(3, 12))]
+    found = {r.doc_id: r.component_id for r in similar_documents(documents(spark, texts), 3, 0.8).collect()}
+    assert found == {1: 1, 2: 1, **{k: k for k in range(3, 12)}}
+    assert signed and all(ids == [1, 2] for ids in signed)
