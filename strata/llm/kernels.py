@@ -8,7 +8,6 @@ characters. Words are runs of bytes other than ASCII white space.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -37,31 +36,33 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+def _powers(base: int, size: int) -> np.ndarray:
+    """`size` powers of `base` modulo 2**64."""
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
-#: Kept for buffers as large as a block; those of a very long text are made when it comes.
-_block_powers = lru_cache(maxsize=1)(_powers)
+#: Powers of the hash base and of its inverse up to this one are kept. Any other is a product of
+#: one of them and a power of the last, so that tasks hold no tables as long as their texts.
+_STEP = 1 << 12
+_INVERSE = pow(_BASE, -1, 2**64)
+_UP, _DOWN = _powers(_BASE, _STEP), _powers(_INVERSE, _STEP)
 
 
 class RangeHashes:
     """64-bit hashes of any ranges of one buffer, of bytes or code points, from one running sum."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << BLOCK_BYTES.bit_length()
-        self._up, self._down = _block_powers(size) if len(data) < size else _powers(len(data) + 1)
+        steps = len(data) // _STEP + 1
+        self._far = _powers(pow(_INVERSE, _STEP, 2**64), steps)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((_BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64), 31)) * self._up[: len(data)], out=self._sums[1:])
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64), 31)
+        values *= np.multiply.outer(_powers(pow(_BASE, _STEP, 2**64), steps), _UP).ravel()[: len(data)]
+        np.cumsum(values, out=self._sums[1:])
 
     def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self._sums[end] - self._sums[start]) * self._down[start]
+        return (self._sums[end] - self._sums[start]) * (_DOWN[start % _STEP] * self._far[start // _STEP])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix(self.raw(start, end))

@@ -2,7 +2,11 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
+from strata.llm.storage import stored
 from tests.llm.test_texts import labelled
 
 
@@ -27,3 +31,16 @@ def test_stages_tell_documents_without_ids_apart(spark, scratch):
     spark.createDataFrame(marks, "doc_id long, quality int, toxic int").write.parquet(scratch + "/labels.parquet")
     bad, good = texts[0] + " more", texts[1] + " more"
     assert left(spark, pipeline.drop_toxic, [*enumerate(texts), (None, bad), (None, good)], scratch) == {good}
+
+
+def test_stored_rows_reach_tasks_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("made up "), 2000).alias("text"))
+    found = [r.size for r in stored(docs.mapInArrow(sizes, "size long"), "batch-sizes").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(setting) == before
