@@ -7,17 +7,23 @@ once and then copies its ids.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, count, islice
+from itertools import count, islice
 
 import numpy as np
 
 _SPACE_ALONE = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r"(?= \S)")
+#: Latin and Cyrillic letters up to an ASCII character that is none, or the end of the word.
+_LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ʯЀ-ҁҊ-ԯ]+(?![^\x00-@\[-`{-\x7f])")
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: How byte-level vocabularies spell the 256 bytes: visible ones as themselves.
+_SPELLING = "".join(chr(b) if b in _VISIBLE else chr(256 + b - sum(v < b for v in _VISIBLE)) for b in range(256))
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -63,14 +69,31 @@ def byte_bpe_words(text: str) -> list[str]:
 
 @lru_cache(maxsize=2)
 def byte_bpe(path: str) -> WordCache:
-    """The tokenizer of a `tokenizers` file with byte-level BPE, one per worker process."""
+    """The tokenizer of a `tokenizers` file with byte-level BPE, one per worker process.
+
+    Such tokenizers never join letters with what follows them. The letters that a word begins
+    with go straight to the tokenizer's model; only the rest needs its search for boundaries."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    model = tokenizer.model
+
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
+        stops = [m.end() if (m := _LETTERS.match(w)) else 0 for w in words]
+        heads, rests = defaultdict(count().__next__), defaultdict(count().__next__)
+        head = np.fromiter((heads[w[:k]] for w, k in zip(words, stops, strict=True)), np.int64, len(words))
+        rest = np.fromiter((rests[w[k:]] for w, k in zip(words, stops, strict=True)), np.int64, len(words))
+        ids, sizes = [], []
+        for w in codecs.charmap_decode("\n".join(heads).encode(), "strict", _SPELLING)[0].split(_SPELLING[10]):
+            tokens = model.tokenize(w)
+            ids += [t.id for t in tokens]
+            sizes.append(len(tokens))
+        for e in tokenizer.encode_batch_fast(list(rests), add_special_tokens=False):
+            ids += e.ids
+            sizes.append(len(e))
+        each = np.array(sizes, np.int64)
+        parts = np.stack([head, rest + len(heads)], 1)
+        return take_runs(np.array(ids, np.int32), (np.cumsum(each) - each)[parts].ravel(), each[parts].ravel()), each[parts].sum(1)
 
     return WordCache(encode)

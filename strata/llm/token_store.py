@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.kernels import blocks
-from strata.llm.subwords import byte_bpe, byte_bpe_words
+from strata.llm.subwords import byte_bpe, byte_bpe_words, take_runs
 
 _SLOTS = 18  # bits
 
@@ -39,53 +39,76 @@ class Grammar:
         """Compress ids below `first`. A round replaces every pair that occurs `least` times
         or more, the more frequent one where two overlap, but never the id `end`. Rounds go on
         until no pair is left to replace."""
-        x = ids.astype(np.int64)
+        x = ids.astype(np.int32)
         lengths, rules = np.ones(first, np.int64), [np.zeros((0, 2), np.int64)]
-        sort = False
-        while len(x) > 1:
-            pair = x[:-1] << 32 | x[1:]
-            if sort:
+        # places whose pair may occur often; a pair of old symbols never becomes more frequent
+        live = np.ones(len(x), bool)
+        exact = False
+        while True:
+            at = np.flatnonzero(live[:-1])
+            one, two = x[at], x[at + 1]
+            inside = (one != end) & (two != end)
+            live[at[~inside]] = False
+            at, pair = at[inside], one[inside].astype(np.int64) << 32 | two[inside]
+            if exact:
                 holder, slot = np.unique(pair, return_inverse=True)
             else:
                 slot = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+                often = np.bincount(slot, minlength=1 << _SLOTS)[slot] >= least
+                live[at[~often]] = False
+                at, pair, slot = at[often], pair[often], slot[often]
                 holder = np.zeros(1 << _SLOTS, np.int64)
-                holder[slot] = pair  # one pair per slot; the others get their turn when pairs are sorted
-            counted = (holder[slot] == pair) & (x[:-1] != end) & (x[1:] != end)
-            often = np.bincount(slot[counted], minlength=len(holder))
-            weight = np.where(counted, often[slot], 0)
-            weight[weight < least] = 0
-            before, place = np.append(0, weight[:-1]), np.arange(len(weight))
+                holder[slot] = pair  # one pair per slot; the others get their turn later
+            held = holder[slot] == pair
+            weight = np.where(held, np.bincount(slot[held], minlength=len(holder))[slot], 0)
+            rare = held & (weight < least)
+            live[at[rare]] = False
+            weight[rare] = 0
+            follows = np.diff(at, prepend=-2) == 1
+            before = np.where(follows, np.append(0, weight)[:-1], 0)
+            after = np.where(np.append(follows, False)[1:], np.append(weight, 0)[1:], 0)
             # of neighbours that are equally frequent, every other one
+            place = np.arange(len(at))
             even = (place - np.maximum.accumulate(np.where(weight != before, place, 0))) % 2 == 0
-            taken = (weight > 0) & (weight >= np.append(weight[1:], 0)) & (weight >= before) & even
+            taken = (weight > 0) & (weight >= after) & (weight >= before) & even
             used = np.flatnonzero(np.bincount(slot[taken], minlength=len(holder)) >= least)
             if not len(used):
-                if sort:
+                if exact:
                     break
-                sort = True
+                exact = True
                 continue
-            number = np.full(len(holder), -1)
+            number = np.full(len(holder), -1, np.int32)
             number[used] = len(lengths) + np.arange(len(used))
             taken &= number[slot] >= 0
             added = np.stack([holder[used] >> 32, holder[used] & 0xFFFFFFFF], 1)
             rules.append(added)
             lengths = np.concatenate([lengths, lengths[added].sum(1)])
-            at = np.flatnonzero(taken)
-            x[at] = number[slot[at]]
+            gone = at[taken]
+            x[gone] = number[slot[taken]]
+            live[gone] = True
+            live[np.maximum(gone - 1, 0)] = True
             keep = np.ones(len(x), bool)
-            keep[at + 1] = False
-            x = x[keep]
-        return cls(x.astype(np.int32), np.concatenate(rules).astype(np.int32), lengths[first:].astype(np.int32), first)
+            keep[gone + 1] = False
+            x, live = x[keep], live[keep]
+        return cls(x, np.concatenate(rules).astype(np.int32), lengths[first:].astype(np.int32), first)
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that some symbols stand for."""
-        while (compound := symbols >= self.first).any():
-            at = np.cumsum(compound + 1) - compound - 1
-            out = np.empty(len(symbols) + int(compound.sum()), np.int32)
-            out[at] = np.where(compound, self.rules[np.where(compound, symbols - self.first, 0), 0], symbols) if len(self.rules) else symbols
-            out[at[compound] + 1] = self.rules[symbols[compound] - self.first, 1]
-            symbols = out
-        return symbols
+        sizes = self.sizes(np.arange(self.first + len(self.rules))).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        table = np.zeros(int(sizes.sum()), np.int32)
+        table[: self.first] = np.arange(self.first)
+        at = 0
+        while at < len(self.rules):
+            # rules that only use symbols spelled out before
+            ready = self.rules[at:].max(1) < self.first + at
+            some = np.arange(at, len(self.rules) if ready.all() else at + int(np.argmin(ready)))
+            parts = self.rules[some].ravel()
+            begin = starts[self.first + at]
+            found = take_runs(table, starts[parts], sizes[parts])
+            table[begin : begin + len(found)] = found
+            at += len(some)
+        return take_runs(table, starts[symbols], sizes[symbols])
 
     def sizes(self, symbols: np.ndarray) -> np.ndarray:
         """How many ids each symbol stands for."""

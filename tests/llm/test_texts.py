@@ -117,6 +117,21 @@ def test_copies_of_a_long_text_become_few_symbols():
     assert len(grammar.symbols) < 40 * 4 + 20 and (grammar.expand(grammar.symbols) == ids).all()
 
 
+def test_pairs_found_to_be_rare_are_not_counted_again(monkeypatch):
+    ids = np.random.default_rng(8).integers(1, 50_000, 200_000)
+    sorted_ids, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda x, **options: sorted_ids.append(len(x)) or unique(x, **options))
+    grammar = token_store.Grammar.of(ids, 65_536, 0)
+    assert (grammar.expand(grammar.symbols) == ids).all() and sum(sorted_ids) < len(ids) // 4
+
+
+def test_letters_and_what_follows_them_are_encoded_like_whole_texts():
+    path = tokenizer("byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path)
+    for text in ("It's don't we'll", "über, Straße.\nNeu", "naïve<|endoftext|>x", "да\u0301 нет, ԯԱ", "a1b2 ªº x\u0301y", "ab\u4e2dc d\x85e", " lead", "x  y \t z "):
+        assert byte_bpe(path).ids([byte_bpe_words(text)])[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_benchmark_passages_and_paraphrases_are_found(spark):
     dice = random.Random(1)
     word = lambda: f"t{dice.randrange(5000)}"
