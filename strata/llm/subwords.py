@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 
@@ -45,7 +45,7 @@ class WordCache:
 
     def ids(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts given as words, and the number of ids of each text."""
-        words = [w for text in texts for w in text]
+        words = list(chain.from_iterable(texts))
         if len(self._slots) > self._limit:
             self._clear()
         known = len(self._slots)
@@ -64,7 +64,9 @@ class WordCache:
 def byte_bpe_words(text: str) -> list[str]:
     """Cut a text before each space that a word follows. Byte-level BPE starts a token at
     exactly these places, so the ids of the parts are the ids of the text."""
-    return _WORD_START.split(text) if _SPACE_ALONE.search(text) else [w if i == 0 else " " + w for i, w in enumerate(text.split(" "))]
+    if "\0" in text or _SPACE_ALONE.search(text):
+        return _WORD_START.split(text)
+    return text.replace(" ", "\0 ").split("\0")
 
 
 @lru_cache(maxsize=2)

@@ -59,18 +59,19 @@ class Grammar:
                 at, pair, slot = at[often], pair[often], slot[often]
                 holder = np.zeros(1 << _SLOTS, np.int64)
                 holder[slot] = pair  # one pair per slot; the others get their turn later
-            held = holder[slot] == pair
-            weight = np.where(held, np.bincount(slot[held], minlength=len(holder))[slot], 0)
-            rare = held & (weight < least)
-            live[at[rare]] = False
-            weight[rare] = 0
+            held = np.flatnonzero(holder[slot] == pair)
+            at, slot = at[held], slot[held]
+            weight = np.bincount(slot, minlength=len(holder))[slot]
+            often = weight >= least
+            live[at[~often]] = False
+            at, slot, weight = at[often], slot[often], weight[often]
             follows = np.diff(at, prepend=-2) == 1
             before = np.where(follows, np.append(0, weight)[:-1], 0)
             after = np.where(np.append(follows, False)[1:], np.append(weight, 0)[1:], 0)
             # of neighbours that are equally frequent, every other one
             place = np.arange(len(at))
             even = (place - np.maximum.accumulate(np.where(weight != before, place, 0))) % 2 == 0
-            taken = (weight > 0) & (weight >= after) & (weight >= before) & even
+            taken = (weight >= after) & (weight >= before) & even
             used = np.flatnonzero(np.bincount(slot[taken], minlength=len(holder)) >= least)
             if not len(used):
                 if exact:
